@@ -39,7 +39,7 @@ def failures(pings: DataFrame, timeout_ms: int = 3000) -> DataFrame:
     The previous probe comes from a bucketed as-of join, so a long-lived
     instance's probes spread over many tasks.
     """
-    probes = pings.select(*INSTANCE, "ts", timed_out(timeout_ms).alias("down"))
+    probes = pings.select(*INSTANCE, "ts", timed_out(timeout_ms).alias("down")).dropDuplicates()
     prev = asof_join(
         probes.where("down"), probes, INSTANCE, "ts", "ts",
         F.struct(F.unix_micros("ts").alias("t"), F.col("down")), "prev",
@@ -47,7 +47,7 @@ def failures(pings: DataFrame, timeout_ms: int = 3000) -> DataFrame:
     )
     return prev.where(F.col("prev").isNull() | ~F.col("prev.down")).select(
         *INSTANCE, F.col("ts").alias("failed_ts")
-    )
+    ).distinct()
 
 
 def first_failures(pings: DataFrame, timeout_ms: int = 3000) -> DataFrame:
