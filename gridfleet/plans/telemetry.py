@@ -140,7 +140,7 @@ def _hourly_sql(p: float) -> str:
     return f"""
 WITH d AS (SELECT DISTINCT fleet_id, instance_id, ts, cpu FROM cpu_samples WHERE cpu IS NOT NULL)
 SELECT fleet_id, instance_id, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour,
-       list_sort(list(cpu))[CAST(ceil({p!r} * count(*)) AS INTEGER)] AS value
+       list_sort(list(cpu))[CAST(ceil(CAST({p!r} AS DOUBLE) * count(*)) AS INTEGER)] AS value
 FROM d GROUP BY 1, 2, 3
 """
 
