@@ -33,7 +33,7 @@ def box_side(n: Column) -> Column:
 def admission_error(p: Column, board: Column) -> Column:
     """First failing admission rule, in the service's order; null when admitted.
 
-    ``p`` is the struct from ``parse_query``; ``board`` the parsed grid.
+    ``p`` is the struct from ``add_query_params``; ``board`` the parsed grid.
     """
     n = F.size(board)
     first = F.size(F.get(board, 0))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridfleet.functions.opcodes import is_allocation, is_branch, is_load_store, weighted
-from gridfleet.functions.query_string import parse_query
+from gridfleet.functions.query_string import add_query_params
 from gridfleet.operators.requests import distinct_requests, with_params
 from gridfleet.operators.sequences import asof_join
 
@@ -126,16 +126,24 @@ def next_cost_after(requests: DataFrame, cost_log: DataFrame) -> DataFrame:
 def request_features(requests: DataFrame) -> DataFrame:
     """Distinct requests whose query parses with a strategy: (request_id, ts, query, strategy, un, n1, n2)."""
     return (
-        with_params(distinct_requests(requests))
+        with_params(requests)
         .where(F.col("p.ok") & F.col("p.strategy").isNotNull())
         .select("request_id", "ts", "query", F.col("p.strategy").alias("strategy"),
                 F.col("p.un").alias("un"), F.col("p.n1").alias("n1"), F.col("p.n2").alias("n2"))
     )
 
 
-def cost_by_puzzle_size(table: DataFrame) -> DataFrame:
-    """Current cost table summarised by strategy and declared board size."""
-    parsed = table.withColumn("p", parse_query("query")).where("p.ok")
+def cost_by_puzzle_size(cost_log: DataFrame) -> DataFrame:
+    """Current cost table summarised by strategy and declared board size.
+
+    Queries are parsed on the log rows, below the latest-per-query aggregate,
+    so the filter on the parse result stays above that aggregate.
+    """
+    latest = F.max_by(F.struct("cost", "p"), F.struct("ts", "seq"))
+    parsed = (
+        add_query_params(cost_log).groupBy("query").agg(latest.alias("r"))
+        .select("query", "r.cost", "r.p").where("p.ok")
+    )
     return parsed.groupBy(
         F.col("p.strategy").alias("strategy"), F.col("p.n1").alias("n1"), F.col("p.n2").alias("n2")
     ).agg(

@@ -1,9 +1,9 @@
 """Puzzle tables: cells, checks, candidates and the exact-cover relation.
 
-Puzzles are rows (puzzle_id, strategy, n, board). Per-board work - unnesting,
-checking, candidate digits - runs as array expressions inside each task with
-no shuffle; the exact-cover relation and its tightest constraint are long-form
-tables built with explode, joins and grouping.
+Puzzles are rows (puzzle_id, strategy, n, board). Boards are unnested into
+long-form cells, and everything else - unit masks, candidate digits, repeats,
+the exact-cover relation and its tightest constraint - is explode, grouping
+and equi-joins over those cells, all in generated code.
 
 Digits in a unit are tracked as bit masks (bit d set when digit d is present),
 which fits every size up to 36 x 36 in one 64-bit integer.
@@ -21,6 +21,11 @@ def _bsz(n: Column) -> Column:
     return box_side(n)
 
 
+def pow2(d: Column) -> Column:
+    """2^d as a 64-bit integer (exact for d <= 62)."""
+    return F.pow(F.lit(2.0), d).cast("bigint")
+
+
 def board_cells(puzzles: DataFrame) -> DataFrame:
     """One row per cell: (puzzle_id, n, r, c, box, digit), 0 for a blank."""
     b = _bsz(F.col("n"))
@@ -51,115 +56,63 @@ def assemble_boards(cells: DataFrame) -> DataFrame:
     return grouped.select("puzzle_id", rows.alias("board"))
 
 
-def unit_masks(flat: str = "flat", n: str = "n") -> dict[str, Column]:
-    """Row, column and box digit masks of a flat board (index r * n + c)."""
-    N = F.col(n)
-    B = _bsz(N)
-    cells = F.col(flat)
-
-    def bit(d: Column) -> Column:
-        return F.shiftleft(F.lit(1).cast("bigint"), d)
-
-    def or_over(index) -> Column:
-        return lambda u: F.aggregate(
-            F.sequence(F.lit(0), N - 1), F.lit(0).cast("bigint"),
-            lambda acc, k: acc.bitwiseOR(bit(F.get(cells, index(u, k)))),
-        )
-
-    rows = F.transform(F.sequence(F.lit(0), N - 1), or_over(lambda u, k: u * N + k))
-    cols = F.transform(F.sequence(F.lit(0), N - 1), or_over(lambda u, k: k * N + u))
-    boxes = F.transform(
-        F.sequence(F.lit(0), N - 1),
-        or_over(lambda u, k: ((u / B).cast("int") * B + (k / B).cast("int")) * N
-                + (u % B) * B + (k % B)),
-    )
-    return {"rm": rows, "cm": cols, "xm": boxes}
-
+UNITS = ("r", "c", "box")
 
-def with_candidates(puzzles: DataFrame) -> DataFrame:
-    """Add ``flat`` (cells) and ``cand``: per cell, the mask of digits absent from its units (0 for clues)."""
-    df = puzzles.withColumn("flat", F.flatten("board"))
-    masks = unit_masks()
-    for k, v in masks.items():
-        df = df.withColumn(k, v)
-    N = F.col("n")
-    B = _bsz(N)
-    full = F.shiftleft(F.lit(1).cast("bigint"), N + 1) - 2
 
-    def cand(d: Column, i: Column) -> Column:
-        r = (i / N).cast("int")
-        c = i % N
-        box = (r / B).cast("int") * B + (c / B).cast("int")
-        used = F.get(F.col("rm"), r).bitwiseOR(F.get(F.col("cm"), c)).bitwiseOR(F.get(F.col("xm"), box))
-        return F.when(d == 0, full.bitwiseAND(~used)).otherwise(F.lit(0).cast("bigint"))
+def candidate_masks(puzzles: DataFrame) -> DataFrame:
+    """Per blank cell: (puzzle_id, n, r, c, box, cand) with cand the mask of digits absent from its units.
 
-    return df.withColumn("cand", F.transform("flat", cand)).drop("rm", "cm", "xm")
+    Unit masks are ``bit_or`` aggregates of the clues per (puzzle, row), (puzzle,
+    column) and (puzzle, box), joined back to the blanks: plain aggregations
+    and equi-joins that run in generated code.
+    """
+    cells = board_cells(puzzles).withColumn(
+        "bit", F.when(F.col("digit") > 0, pow2(F.col("digit"))).otherwise(F.lit(0).cast("bigint")))
+    blanks = cells.where(F.col("digit") == 0)
+    for u in UNITS:
+        mask = cells.groupBy("puzzle_id", u).agg(F.bit_or("bit").alias(f"m_{u}"))
+        blanks = blanks.join(mask, ["puzzle_id", u])
+    full = pow2(F.col("n") + 1) - 2
+    used = F.col("m_r").bitwiseOR(F.col("m_c")).bitwiseOR(F.col("m_box"))
+    return blanks.select("puzzle_id", "n", "r", "c", "box",
+                         full.bitwiseAND(F.bitwise_not(used)).alias("cand"))
 
 
 def cell_candidates(puzzles: DataFrame) -> DataFrame:
     """One row per (blank cell, digit) where the digit is absent from the cell's row, column and box."""
-    df = with_candidates(puzzles)
-    cells = df.select("puzzle_id", "n", F.posexplode("cand").alias("pos", "mask")).where(F.col("mask") != 0)
-    digits = F.filter(
-        F.sequence(F.lit(1), F.col("n")),
-        lambda d: F.shiftright(F.col("mask"), d).bitwiseAND(F.lit(1)) == 1,
-    )
-    return cells.select(
-        "puzzle_id",
-        (F.col("pos") / F.col("n")).cast("int").alias("r"),
-        (F.col("pos") % F.col("n")).cast("int").alias("c"),
-        F.explode(digits).alias("digit"),
-    )
+    opts = candidate_masks(puzzles).select(
+        "puzzle_id", "r", "c", "cand", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("digit"))
+    return opts.where(F.col("cand").bitwiseAND(pow2(F.col("digit"))) != 0).select("puzzle_id", "r", "c", "digit")
 
 
 def forced_cells(puzzles: DataFrame) -> DataFrame:
     """Blanks with exactly one candidate digit, and that digit."""
-    df = with_candidates(puzzles)
-    cells = df.select("puzzle_id", "n", F.posexplode("cand").alias("pos", "mask"))
-    one = (F.col("mask") != 0) & (F.col("mask").bitwiseAND(F.col("mask") - 1) == 0)
-    return cells.where(one).select(
-        "puzzle_id",
-        (F.col("pos") / F.col("n")).cast("int").alias("r"),
-        (F.col("pos") % F.col("n")).cast("int").alias("c"),
-        F.round(F.log2(F.col("mask").cast("double"))).cast("int").alias("digit"),
-    )
-
-
-def _units(board: Column, n: Column) -> Column:
-    """All 3n units (rows, columns, boxes) of a grid as arrays of digits."""
-    B = _bsz(n)
-    idx = F.sequence(F.lit(0), n - 1)
-    cols = F.transform(idx, lambda c: F.transform(board, lambda row: F.get(row, c)))
-    boxes = F.transform(
-        idx,
-        lambda k: F.transform(
-            idx,
-            lambda j: F.get(
-                F.get(board, (k / B).cast("int") * B + (j / B).cast("int")),
-                (k % B) * B + (j % B),
-            ),
-        ),
+    m = F.col("cand")
+    one = (m != 0) & (m.bitwiseAND(m - 1) == 0)
+    return candidate_masks(puzzles).where(one).select(
+        "puzzle_id", "r", "c", F.round(F.log2(m.cast("double"))).cast("int").alias("digit"))
+
+
+def conflicted(puzzles: DataFrame) -> DataFrame:
+    """Puzzle ids where a non-zero digit repeats within a row, column or box."""
+    cells = board_cells(puzzles).where(F.col("digit") != 0)
+    per_unit = cells.select(
+        "puzzle_id", "digit",
+        F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(u).alias("idx"))
+                            for i, u in enumerate(UNITS)])).alias("unit"),
     )
-    return F.concat(board, cols, boxes)
-
-
-def conflict_expr(board: Column, n: Column) -> Column:
-    """True when a non-zero digit repeats within a row, column or box."""
-    def repeats(u: Column) -> Column:
-        filled = F.filter(u, lambda x: x != 0)
-        return F.size(filled) != F.size(F.array_distinct(filled))
-
-    return F.exists(_units(board, n), repeats)
+    return (per_unit.groupBy("puzzle_id", "unit", "digit").count().where(F.col("count") > 1)
+            .select("puzzle_id").distinct())
 
 
 def check_boards(puzzles: DataFrame) -> DataFrame:
     """valid: complete with no repeats; has_conflict: some clue repeats in a unit."""
-    conflict = conflict_expr(F.col("board"), F.col("n"))
-    blank = F.exists(F.flatten("board"), lambda x: x == 0)
-    return puzzles.select(
-        F.col("puzzle_id").alias("request_id"), (~blank & ~conflict).alias("valid"),
-        conflict.alias("has_conflict"),
-    )
+    blanks = board_cells(puzzles).groupBy("puzzle_id").agg(F.max(F.col("digit") == 0).alias("blank"))
+    bad = conflicted(puzzles).withColumn("has_conflict", F.lit(True))
+    out = blanks.join(bad, "puzzle_id", "left").select(
+        "puzzle_id", "blank", F.coalesce("has_conflict", F.lit(False)).alias("has_conflict"))
+    return out.select(F.col("puzzle_id").alias("request_id"),
+                      (~F.col("blank") & ~F.col("has_conflict")).alias("valid"), "has_conflict")
 
 
 def _choice_rows(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridfleet.functions.boards import admission_error, board_json, parse_board
 from gridfleet.functions.metrics import nearest_rank
-from gridfleet.functions.query_string import parse_query
+from gridfleet.functions.query_string import add_query_params
 from gridfleet.functions.timeutil import millis_between, utc_day
 
 
@@ -22,38 +22,42 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def with_params(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("p", parse_query("query"))
+    """Distinct requests with the parameter struct ``p``.
+
+    Parsing runs before the de-duplication, so later filters on ``p`` stay above
+    that aggregate and the parse is computed once per row.
+    """
+    return distinct_requests(add_query_params(requests))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Typed parameters per request; malformed query strings get ok = false and a reason."""
-    return with_params(distinct_requests(requests)).select(
+    return with_params(requests).select(
         "request_id", "p.ok", "p.strategy", "p.un", "p.n1", "p.n2", "p.puzzle_name", "p.error"
     )
 
 
 def parse_boards(requests: DataFrame) -> DataFrame:
     """The decoded grid and its row count per request (null when not a grid of integers)."""
-    return distinct_requests(requests).select(
-        "request_id", parse_board("board_json").alias("board")
-    ).select("request_id", "board", F.size("board").alias("n")).withColumn(
-        "n", F.when(F.col("board").isNotNull(), F.col("n"))
-    )
+    parsed = requests.withColumn("board", parse_board("board_json"))
+    return distinct_requests(parsed).select(
+        "request_id", "board", F.when(F.col("board").isNotNull(), F.size("board")).alias("n"))
 
 
 def admitted(requests: DataFrame) -> DataFrame:
     """Distinct requests with parameters, board, admission error and N.
 
     Columns: the request's own, plus p (parameter struct), board, error, ok, n.
+    Every expensive column is its own projection, computed before the
+    de-duplication that ends the plan.
     """
-    board = parse_board("board_json")
-    return (
-        with_params(distinct_requests(requests))
-        .withColumn("board", board)
+    staged = (
+        add_query_params(requests)
+        .withColumn("board", parse_board("board_json"))
         .withColumn("error", admission_error(F.col("p"), F.col("board")))
-        .withColumn("ok", F.col("error").isNull())
-        .withColumn("n", F.when(F.col("board").isNotNull(), F.size("board")))
     )
+    return distinct_requests(staged).withColumn("ok", F.col("error").isNull()).withColumn(
+        "n", F.when(F.col("board").isNotNull(), F.size("board")))
 
 
 def validate_puzzles(requests: DataFrame) -> DataFrame:

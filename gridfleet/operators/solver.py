@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfleet.operators.puzzles import conflict_expr
+from gridfleet.operators.puzzles import conflicted
 from gridfleet.session import cut_lineage
 
 NODE_SCHEMA = "puzzle_id BIGINT, n INT, b ARRAY<INT>, complete BOOLEAN"
@@ -133,10 +133,11 @@ def solve_boards(
 ) -> DataFrame:
     """(puzzle_id, strategy, n, board) -> (puzzle_id, strategy, status, solution)."""
     column_major = F.col("strategy") == "CP"
+    bad = conflicted(puzzles).withColumn("conflict", F.lit(True))
     prepared = cut_lineage(
-        puzzles.select(
+        puzzles.join(bad, "puzzle_id", "left").select(
             "puzzle_id", "strategy", "n", "board",
-            conflict_expr(F.col("board"), F.col("n")).alias("conflict"),
+            F.coalesce("conflict", F.lit(False)).alias("conflict"),
             F.flatten(F.when(column_major, _transpose(F.col("board"))).otherwise(F.col("board"))).alias("b"),
         )
     )

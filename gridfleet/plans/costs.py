@@ -89,7 +89,7 @@ def estimate_error_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cost_by_puzzle_size(spark: SparkSession, root: str) -> DataFrame:
-    return co.cost_by_puzzle_size(co.cost_table(_log(spark, root)))
+    return co.cost_by_puzzle_size(_log(spark, root))
 
 
 def upsert_costs(spark: SparkSession, root: str, split="2026-03-09 00:00:00",

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from gridfleet.functions.query_string import parse_query
+from gridfleet.functions.query_string import add_query_params
 from gridfleet.operators import cost_model as cm
 from gridfleet.operators import costs as co
 from gridfleet.operators import requests as rq
@@ -53,7 +53,7 @@ def test_distinct_queries_within_five_percent(spark, sf001):
 
 
 def _parse(spark, q):
-    return spark.createDataFrame([(q,)], "query STRING").select(parse_query("query").alias("p")).first()["p"]
+    return add_query_params(spark.createDataFrame([(q,)], "query STRING")).first()["p"]
 
 
 @pytest.mark.parametrize(
