@@ -49,3 +49,25 @@ def write_version(df: DataFrame, root: str) -> str:
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not publish version {nxt} of {root}")
     return f"{root}/v={nxt:08d}"
+
+
+def write_batch_version(build, spark: SparkSession, root: str, batch_id: int) -> str:
+    """Publish version ``batch_id + 1`` built from the newest version below it.
+
+    ``build(existing_or_None) -> DataFrame``. If that version is already
+    published (the batch ran before), nothing is written.
+    """
+    target = batch_id + 1
+    vs = versions(spark, root)
+    path = f"{root}/v={target:08d}"
+    if target in vs:
+        return path
+    below = [v for v in vs if v < target]
+    existing = spark.read.parquet(f"{root}/v={below[-1]:08d}") if below else None
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    build(existing).write.mode("errorifexists").parquet(staging)
+    fs, src = hadoop_fs(spark, staging)
+    _, dst = hadoop_fs(spark, path)
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish version {target} of {root}")
+    return path
