@@ -6,8 +6,10 @@ Each row of the frontier is a partial board of one puzzle. One round:
    it (naked single), a digit with one possible cell in a unit goes there
    (hidden single) - until nothing changes; contradictions drop the board.
    This runs as an Arrow-batched numpy step over whole batches of boards;
-2. a complete board is kept; otherwise the first blank (in the strategy's cell
-   order) branches into one child per candidate digit, ascending;
+2. a complete board is kept; otherwise the board is searched below, branching
+   on the first blank (in the strategy's cell order) with digits ascending,
+   for a bounded number of expansions: the search returns the smallest
+   completion below the board, or the boards it had no budget left to expand;
 3. Spark ranks each puzzle's boards (a window per puzzle). Boards compare cell
    by cell in the strategy's order, which is exactly the order of the search
    paths, so when a puzzle's smallest board is complete it is the smallest
@@ -91,28 +93,57 @@ def propagate(boards: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.nd
             return b, ~dead, cand
 
 
-def expand(batches):
-    """mapInPandas step: propagate each board, keep complete ones, branch the rest."""
-    for pdf in batches:
-        out = []
-        for n, grp in pdf.groupby("n", sort=False):
-            n = int(n)
-            boards = np.stack([np.asarray(x, dtype=np.int64) for x in grp["b"]])
-            b, alive, cand = propagate(boards, n)
-            ids = grp["puzzle_id"].to_numpy()
-            for i in np.nonzero(alive)[0]:
-                blanks = np.flatnonzero(b[i] == 0)
-                if blanks.size == 0:
-                    out.append((ids[i], n, b[i].astype(np.int32), True))
-                    continue
-                cell = blanks[0]
-                mask = int(cand[i, cell])
-                for d in range(1, n + 1):
-                    if mask >> d & 1:
-                        child = b[i].astype(np.int32)
-                        child[cell] = d
-                        out.append((ids[i], n, child, False))
-        yield pd.DataFrame(out, columns=["puzzle_id", "n", "b", "complete"])
+def _children(b: np.ndarray, cand: np.ndarray, n: int) -> list[np.ndarray]:
+    """Branch on the first blank: one child per candidate digit, ascending."""
+    cell = int(np.flatnonzero(b == 0)[0])
+    mask = int(cand[cell])
+    out = []
+    for d in range(1, n + 1):
+        if mask >> d & 1:
+            child = b.copy()
+            child[cell] = d
+            out.append(child)
+    return out
+
+
+def search(board: np.ndarray, cand: np.ndarray, n: int, budget: int) -> list[tuple[np.ndarray, bool]]:
+    """Depth-first search below one propagated board, smallest branch first, for at most ``budget`` expansions.
+
+    Returns [(completion, True)] - the smallest completion below the board -
+    or, when the budget runs out first, the boards not yet expanded (all larger
+    than everything explored), or [] when the subtree has no completion.
+    """
+    stack = list(reversed(_children(board, cand, n)))
+    spent = 0
+    while stack and spent < budget:
+        b, alive, c = propagate(stack.pop()[None, :], n)
+        spent += 1
+        if not alive[0]:
+            continue
+        if not (b[0] == 0).any():
+            return [(b[0], True)]
+        stack.extend(reversed(_children(b[0], c[0], n)))
+    return [(x, False) for x in stack]
+
+
+def expand_with(budget: int):
+    """mapInPandas step: propagate a batch of boards together, then search each open one a bounded amount."""
+    def expand(batches):
+        for pdf in batches:
+            out = []
+            for n, grp in pdf.groupby("n", sort=False):
+                n = int(n)
+                boards = np.stack([np.asarray(x, dtype=np.int64) for x in grp["b"]])
+                b, alive, cand = propagate(boards, n)
+                ids = grp["puzzle_id"].to_numpy()
+                for i in np.nonzero(alive)[0]:
+                    if not (b[i] == 0).any():
+                        out.append((ids[i], n, b[i].astype(np.int32), True))
+                        continue
+                    for node, complete in search(b[i], cand[i], n, budget):
+                        out.append((ids[i], n, node.astype(np.int32), complete))
+            yield pd.DataFrame(out, columns=["puzzle_id", "n", "b", "complete"])
+    return expand
 
 
 def _transpose(board: Column) -> Column:
@@ -129,7 +160,8 @@ def solve_boards(
     active: int = 8,
     max_exact: int = 16,
     large_rounds: int = 40,
-    large_frontier: int = 4096,
+    large_frontier: int = 1024,
+    search_budget: int = 256,
 ) -> DataFrame:
     """(puzzle_id, strategy, n, board) -> (puzzle_id, strategy, status, solution)."""
     column_major = F.col("strategy") == "CP"
@@ -151,7 +183,7 @@ def solve_boards(
     rounds = 0
     while not frontier.isEmpty():
         rounds += 1
-        grown = frontier.where("active").select("puzzle_id", "n", "b").mapInPandas(expand, NODE_SCHEMA)
+        grown = frontier.where("active").select("puzzle_id", "n", "b").mapInPandas(expand_with(search_budget), NODE_SCHEMA)
         nodes = grown.unionByName(frontier.where(~F.col("active")).select("puzzle_id", "n", "b", "complete"))
         ranked = (
             nodes.withColumn("rk", F.row_number().over(ranked_w))

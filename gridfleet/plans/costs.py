@@ -194,7 +194,8 @@ SELECT query, cost, request_id FROM j WHERE rn = 1
 """
 
 COST_BY_PUZZLE_SIZE_SQL = f"WITH {_TABLE}" + """
-, r AS (SELECT row_number() OVER () AS request_id, CAST(NULL AS TIMESTAMPTZ) AS ts, query,
+, r AS (SELECT row_number() OVER () AS request_id, CAST(NULL AS BIGINT) AS fleet_id,
+               CAST(NULL AS TIMESTAMPTZ) AS ts, query,
                CAST(NULL AS VARCHAR) AS board_json, cost FROM latest),
 """ + _PIECES.strip() + """
 SELECT q.strategy, q.n1, q.n2, count(*) AS n_queries, min(r.cost) AS min_cost, max(r.cost) AS max_cost,

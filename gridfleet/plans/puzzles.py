@@ -10,6 +10,7 @@ from gridfleet.operators import puzzles as pz
 from gridfleet.operators import requests as rq
 from gridfleet.operators import solver as sv
 from gridfleet.plans.common import table, write_result
+from gridfleet.plans.requests import ADMITTED_SQL
 from gridfleet.session import job_dir
 
 
@@ -79,3 +80,60 @@ def solve_requests(spark: SparkSession, root: str, out: str | None = None) -> Da
     answers.select("answer_json").where(F.col("answer_json").isNotNull()).write.mode("errorifexists").text(
         f"{base}/answers_json")
     return spark.read.parquet(f"{base}/answers")
+
+
+_CELLS = ADMITTED_SQL + """
+, cells AS (SELECT puzzle_id, n, CAST(floor(sqrt(n)) AS INTEGER) AS bs, pos, flatten(board)[pos + 1] AS digit
+            FROM (SELECT puzzle_id, n, board, unnest(range(n * n)) AS pos FROM adm)),
+cells2 AS (SELECT puzzle_id, n, CAST(pos // n AS INTEGER) AS r, CAST(pos % n AS INTEGER) AS c,
+                  CAST((pos // n // bs) * bs + (pos % n) // bs AS INTEGER) AS box, digit FROM cells),
+cl AS (SELECT * FROM cells2 WHERE digit <> 0),
+opts AS (SELECT puzzle_id, n, r, c, box, CAST(unnest(range(1, n + 1)) AS INTEGER) AS d FROM cells2 WHERE digit = 0),
+cand AS (SELECT o.puzzle_id, o.r, o.c, o.d AS digit FROM opts o
+         WHERE NOT EXISTS (SELECT 1 FROM cl WHERE cl.puzzle_id = o.puzzle_id AND cl.digit = o.d AND cl.r = o.r)
+           AND NOT EXISTS (SELECT 1 FROM cl WHERE cl.puzzle_id = o.puzzle_id AND cl.digit = o.d AND cl.c = o.c)
+           AND NOT EXISTS (SELECT 1 FROM cl WHERE cl.puzzle_id = o.puzzle_id AND cl.digit = o.d AND cl.box = o.box)),
+choices AS (SELECT puzzle_id, r, c, digit, true AS is_clue FROM cl
+            UNION ALL SELECT puzzle_id, r, c, digit, false FROM cand),
+ch AS (SELECT x.puzzle_id, CAST(x.r AS BIGINT) AS r, CAST(x.c AS BIGINT) AS c, CAST(x.digit - 1 AS BIGINT) AS d,
+              CAST(a.n AS BIGINT) AS n, CAST(floor(sqrt(a.n)) AS BIGINT) AS bs, x.is_clue
+       FROM choices x JOIN adm a USING (puzzle_id)),
+cover AS (SELECT puzzle_id, c + n * r + n * n * d AS choice_id, is_clue,
+                 unnest([3 * n * d + r, 3 * n * d + n + c, 3 * n * d + 2 * n + (r // bs) * bs + c // bs,
+                         3 * n * n + c + n * r]) AS constraint_id
+          FROM ch)
+"""
+
+BOARD_CELLS_SQL = _CELLS + "SELECT puzzle_id, n, r, c, box, digit FROM cells2"
+
+ASSEMBLE_BOARDS_SQL = ADMITTED_SQL + "SELECT puzzle_id, board FROM adm"
+
+CHECK_BOARDS_SQL = _CELLS + """
+, units AS (SELECT puzzle_id, digit, 0 AS kind, r AS idx FROM cl
+            UNION ALL SELECT puzzle_id, digit, 1, c FROM cl
+            UNION ALL SELECT puzzle_id, digit, 2, box FROM cl),
+dup AS (SELECT DISTINCT puzzle_id FROM units GROUP BY puzzle_id, kind, idx, digit HAVING count(*) > 1),
+bl AS (SELECT puzzle_id, bool_or(digit = 0) AS blank FROM cells2 GROUP BY 1)
+SELECT bl.puzzle_id AS request_id, (NOT blank AND dup.puzzle_id IS NULL) AS valid,
+       dup.puzzle_id IS NOT NULL AS has_conflict
+FROM bl LEFT JOIN dup USING (puzzle_id)
+"""
+
+CELL_CANDIDATES_SQL = _CELLS + "SELECT puzzle_id, r, c, digit FROM cand"
+
+FORCED_CELLS_SQL = _CELLS + """
+SELECT puzzle_id, r, c, min(digit) AS digit FROM cand GROUP BY 1, 2, 3 HAVING count(*) = 1
+"""
+
+EXACT_COVER_SQL = _CELLS + "SELECT puzzle_id, choice_id, constraint_id FROM cover"
+
+TIGHTEST_CONSTRAINT_SQL = _CELLS + """
+, met AS (SELECT DISTINCT puzzle_id, constraint_id FROM cover WHERE is_clue),
+cnt AS (SELECT puzzle_id, constraint_id, count(*) AS size FROM cover WHERE NOT is_clue GROUP BY 1, 2),
+every AS (SELECT puzzle_id, CAST(unnest(range(4 * n * n)) AS BIGINT) AS constraint_id FROM adm),
+open_ AS (SELECT e.puzzle_id, e.constraint_id, CAST(coalesce(cnt.size, 0) AS BIGINT) AS size
+          FROM every e LEFT JOIN cnt USING (puzzle_id, constraint_id)
+          WHERE NOT EXISTS (SELECT 1 FROM met WHERE met.puzzle_id = e.puzzle_id AND met.constraint_id = e.constraint_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY puzzle_id ORDER BY size, constraint_id) AS rn FROM open_)
+SELECT puzzle_id, constraint_id, size FROM ranked WHERE rn = 1
+"""

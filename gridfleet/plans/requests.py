@@ -60,7 +60,7 @@ def ingest_requests(spark: SparkSession, root: str, out: str | None = None) -> D
 
 _DISTINCT = "r AS (SELECT DISTINCT ON (request_id) * FROM requests)"
 _PIECES = """
-s AS (SELECT request_id, ts, query, board_json,
+s AS (SELECT request_id, fleet_id, ts, query, board_json,
         CASE WHEN query = '' THEN [''] WHEN regexp_replace(query, '&+$', '') = '' THEN CAST([] AS VARCHAR[])
              ELSE string_split(regexp_replace(query, '&+$', ''), '&') END AS pieces FROM r),
 p AS (SELECT *, list_transform(pieces, lambda x: string_split(regexp_replace(x, '=+$', ''), '=')) AS parts FROM s),
@@ -81,7 +81,7 @@ e AS (SELECT *, CASE
         WHEN n1_v IS NOT NULL AND NOT (regexp_full_match(n1_v, '[+-]?[0-9]+') AND try_cast(n1_v AS INTEGER) IS NOT NULL) THEN 'not an integer: n1=' || n1_v
         WHEN n2_v IS NOT NULL AND NOT (regexp_full_match(n2_v, '[+-]?[0-9]+') AND try_cast(n2_v AS INTEGER) IS NOT NULL) THEN 'not an integer: n2=' || n2_v
       END AS error FROM kv),
-q AS (SELECT request_id, ts, query, board_json, error IS NULL AS ok,
+q AS (SELECT request_id, fleet_id, ts, query, board_json, error IS NULL AS ok,
         CASE WHEN error IS NULL THEN s_v END AS strategy,
         CASE WHEN error IS NULL THEN coalesce(try_cast(un_v AS INTEGER), 0) END AS un,
         CASE WHEN error IS NULL THEN un_v IS NOT NULL END AS has_un,
@@ -140,3 +140,13 @@ SELECT strategy, n1, count(*) AS n,
        list_sort(list(duration_ms))[CAST(ceil(CAST(0.99 AS DOUBLE) * count(*)) AS INTEGER)] AS p99_ms
 FROM d GROUP BY 1, 2
 """
+
+INGEST_REQUESTS_SQL = f"WITH {_DISTINCT}, {_PIECES}" + _BOARDS + """
+SELECT request_id, fleet_id, ts, query, board_json, verdict IS NULL AS admitted, verdict AS error FROM verdict
+"""
+
+ADMITTED_SQL = f"WITH {_DISTINCT}, {_PIECES}" + _BOARDS + """
+, adm AS (SELECT request_id AS puzzle_id, CAST(n AS INTEGER) AS n, board, strategy FROM verdict WHERE verdict IS NULL)
+"""
+
+BOARDS_TO_JSON_SQL = ADMITTED_SQL + "SELECT puzzle_id AS request_id, CAST(to_json(board) AS VARCHAR) AS board_text FROM adm"
