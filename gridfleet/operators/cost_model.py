@@ -38,7 +38,7 @@ KEY = "strategy"
 INT64_LIMIT = 9.223372036854775807e18
 
 MAP_SCHEMA = (
-    "strategy STRING, seg TIMESTAMP, n_steps BIGINT, "
+    "strategy STRING, seg TIMESTAMP, n_steps BIGINT, i1 DOUBLE, i2 DOUBLE, i3 DOUBLE, "
     "m00 DOUBLE, m01 DOUBLE, m02 DOUBLE, m10 DOUBLE, m11 DOUBLE, m12 DOUBLE, "
     "m20 DOUBLE, m21 DOUBLE, m22 DOUBLE, v0 DOUBLE, v1 DOUBLE, v2 DOUBLE"
 )
@@ -91,7 +91,8 @@ def segment_map(pdf: pd.DataFrame) -> pd.DataFrame:
             a = np.eye(3) - 2.0 * ETA * np.outer(x, x)
             m = a @ m
             v = a @ v + 2.0 * ETA * float(y) * x
-    row = {KEY: pdf[KEY].iloc[0], "seg": pdf["seg"].iloc[0], "n_steps": len(hits)}
+    row = {KEY: pdf[KEY].iloc[0], "seg": pdf["seg"].iloc[0], "n_steps": len(hits),
+           "i1": pdf["i1"].iloc[0], "i2": pdf["i2"].iloc[0], "i3": pdf["i3"].iloc[0]}
     for i in range(3):
         for j in range(3):
             row[f"m{i}{j}"] = m[i, j]
@@ -102,7 +103,7 @@ def segment_map(pdf: pd.DataFrame) -> pd.DataFrame:
 def segment_starts(pdf: pd.DataFrame) -> pd.DataFrame:
     """Apply one key's segment maps in time order: each segment's start weights."""
     pdf = pdf.sort_values("seg", kind="mergesort")
-    w = np.array(W0)
+    w = np.array([pdf["i1"].iloc[0], pdf["i2"].iloc[0], pdf["i3"].iloc[0]], dtype=float)
     out = []
     with np.errstate(all="ignore"):
         for r in pdf.itertuples(index=False):
@@ -156,11 +157,16 @@ def replay_final(pdf: pd.DataFrame) -> pd.DataFrame:
 
 # ---- the Spark plan ----
 
-def _segments(rows: DataFrame, segment_seconds: int) -> DataFrame:
-    """rows: request_id, strategy, ts, un, n1, n2, y (null for a miss)."""
-    return features(rows).withColumn("seg", utc_floor("ts", segment_seconds)).select(
+def _segments(rows: DataFrame, segment_seconds: int, initial: DataFrame | None) -> DataFrame:
+    """rows: request_id, strategy, ts, un, n1, n2, y (null for a miss); initial: strategy, w1, w2, bias."""
+    seg = features(rows).withColumn("seg", utc_floor("ts", segment_seconds)).select(
         "request_id", KEY, "ts", "seg", "x1", "x2", F.col("y").cast("double").alias("y")
     )
+    if initial is None:
+        return seg.select("*", F.lit(W0[0]).alias("i1"), F.lit(W0[1]).alias("i2"), F.lit(W0[2]).alias("i3"))
+    init = initial.select(KEY, F.col("w1").alias("i1"), F.col("w2").alias("i2"), F.col("bias").alias("i3"))
+    return seg.join(init, KEY, "left").select(
+        *seg.columns, *[F.coalesce(c, F.lit(v)).alias(c) for c, v in zip(("i1", "i2", "i3"), W0)])
 
 
 def _with_starts(seg_rows: DataFrame) -> DataFrame:
@@ -169,15 +175,19 @@ def _with_starts(seg_rows: DataFrame) -> DataFrame:
     return seg_rows.join(starts, [KEY, "seg"])
 
 
-def online_estimates(rows: DataFrame, segment_seconds: int = 3600) -> DataFrame:
-    """Per request: stored cost on a hit (then train), else the current model's estimate."""
-    seg_rows = _segments(rows, segment_seconds)
+def online_estimates(rows: DataFrame, segment_seconds: int = 3600, initial: DataFrame | None = None) -> DataFrame:
+    """Per request: stored cost on a hit (then train), else the current model's estimate.
+
+    ``initial`` (strategy, w1, w2, bias) continues models from earlier rows;
+    keys without a row start from the default weights.
+    """
+    seg_rows = _segments(rows, segment_seconds, initial)
     return _with_starts(seg_rows).groupBy(KEY, "seg").applyInPandas(replay_estimates, ESTIMATE_SCHEMA)
 
 
-def fit_models(rows: DataFrame, segment_seconds: int = 3600) -> DataFrame:
-    """Final weights per key after one ordered pass over its hits."""
-    seg_rows = _segments(rows.where(F.col("y").isNotNull()), segment_seconds)
+def fit_models(rows: DataFrame, segment_seconds: int = 3600, initial: DataFrame | None = None) -> DataFrame:
+    """Final weights per key after one ordered pass over its hits (continuing ``initial`` models)."""
+    seg_rows = _segments(rows.where(F.col("y").isNotNull()), segment_seconds, initial)
     ends = _with_starts(seg_rows).groupBy(KEY, "seg").applyInPandas(replay_final, FINAL_SCHEMA)
     total = ends.groupBy(KEY).agg(
         F.max_by(F.struct("w1", "w2", "bias"), "seg").alias("w"), F.sum("n_steps").alias("n_steps")
