@@ -59,6 +59,15 @@ def assemble_boards(cells: DataFrame) -> DataFrame:
 UNITS = ("r", "c", "box")
 
 
+def sized_by_data(df: DataFrame) -> DataFrame:
+    """Mark a side that grows with the data (cells exploded from boards) for a sort-merge join.
+
+    Size estimates do not see the growth from ``explode``, so without the hint
+    the planner may try to broadcast tables that are really large.
+    """
+    return df.hint("merge")
+
+
 def candidate_masks(puzzles: DataFrame) -> DataFrame:
     """Per blank cell: (puzzle_id, n, r, c, box, cand) with cand the mask of digits absent from its units.
 
@@ -71,7 +80,7 @@ def candidate_masks(puzzles: DataFrame) -> DataFrame:
     blanks = cells.where(F.col("digit") == 0)
     for u in UNITS:
         mask = cells.groupBy("puzzle_id", u).agg(F.bit_or("bit").alias(f"m_{u}"))
-        blanks = blanks.join(mask, ["puzzle_id", u])
+        blanks = blanks.join(sized_by_data(mask), ["puzzle_id", u])
     full = pow2(F.col("n") + 1) - 2
     used = F.col("m_r").bitwiseOR(F.col("m_c")).bitwiseOR(F.col("m_box"))
     return blanks.select("puzzle_id", "n", "r", "c", "box",
@@ -133,31 +142,47 @@ def exact_cover(puzzles: DataFrame) -> DataFrame:
     """The exact-cover relation of each board: clues and open candidates, four constraints each."""
     cells = board_cells(puzzles)
     clues = cells.where(F.col("digit") != 0).select("puzzle_id", "n", "r", "c", "digit")
-    cands = cell_candidates(puzzles).join(puzzles.select("puzzle_id", "n"), "puzzle_id")
+    cands = cell_candidates(puzzles).join(sized_by_data(puzzles.select("puzzle_id", "n")), "puzzle_id")
     return _choice_rows(clues.unionByName(cands.select("puzzle_id", "n", "r", "c", "digit")))
 
 
 def tightest_constraint(puzzles: DataFrame) -> DataFrame:
     """Per board, the open constraint met by the fewest candidate choices (ties: lowest id).
 
-    Constraints are enumerated per board (4 n^2 of them), those met by a clue
-    removed with an anti-join, and candidate counts attached with a left join,
-    so a constraint no candidate meets counts 0.
+    Every constraint a candidate meets is open, so when a board's candidates
+    meet all of its open constraints (4 n^2 minus those met by clues), the
+    answer is the smallest count among them. Only boards with an open
+    constraint that no candidate meets - a contradiction, which is rare - have
+    their constraints enumerated, to find the lowest such id with size 0.
     """
     sizes = puzzles.select("puzzle_id", "n")
     cells = board_cells(puzzles)
     clues = cells.where(F.col("digit") != 0).select("puzzle_id", "n", "r", "c", "digit")
     met = _choice_rows(clues).select("puzzle_id", "constraint_id").distinct()
-    cands = cell_candidates(puzzles).join(sizes, "puzzle_id")
+    cands = cell_candidates(puzzles).join(sized_by_data(sizes), "puzzle_id")
     counts = _choice_rows(cands).groupBy("puzzle_id", "constraint_id").agg(F.count("*").alias("size"))
-    every = sizes.select(
+    per_board = (
+        sizes.join(sized_by_data(met.groupBy("puzzle_id").agg(F.count("*").alias("n_met"))), "puzzle_id", "left")
+        .join(sized_by_data(counts.groupBy("puzzle_id").agg(
+            F.count("*").alias("n_counted"), F.min(F.struct("size", "constraint_id")).alias("m"))),
+              "puzzle_id", "left")
+        .select("puzzle_id", "n", "m",
+                (4 * F.col("n") * F.col("n") - F.coalesce("n_met", F.lit(0))).alias("n_open"),
+                F.coalesce("n_counted", F.lit(0)).alias("n_counted"))
+        .where(F.col("n_open") > 0)
+    )
+    covered = per_board.where(F.col("n_counted") == F.col("n_open")).select(
+        "puzzle_id", F.col("m.constraint_id").alias("constraint_id"), F.col("m.size").cast("bigint").alias("size"))
+    gaps = per_board.where(F.col("n_counted") < F.col("n_open")).select("puzzle_id", "n")
+    every = gaps.select(
         "puzzle_id",
         F.explode(F.sequence(F.lit(0).cast("bigint"), (4 * F.col("n") * F.col("n") - 1).cast("bigint")))
         .alias("constraint_id"),
     )
-    open_ = every.join(met, ["puzzle_id", "constraint_id"], "left_anti")
-    sized = open_.join(counts, ["puzzle_id", "constraint_id"], "left").select(
-        "puzzle_id", "constraint_id", F.coalesce("size", F.lit(0)).cast("bigint").alias("size")
+    zero = (
+        every.join(sized_by_data(met), ["puzzle_id", "constraint_id"], "left_anti")
+        .join(sized_by_data(counts.select("puzzle_id", "constraint_id")), ["puzzle_id", "constraint_id"], "left_anti")
+        .groupBy("puzzle_id").agg(F.min("constraint_id").alias("constraint_id"))
+        .select("puzzle_id", "constraint_id", F.lit(0).cast("bigint").alias("size"))
     )
-    best = sized.groupBy("puzzle_id").agg(F.min(F.struct("size", "constraint_id")).alias("m"))
-    return best.select("puzzle_id", "m.constraint_id", "m.size")
+    return covered.unionByName(zero)

@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfleet.operators.puzzles import conflicted
+from gridfleet.operators.puzzles import conflicted, sized_by_data
 from gridfleet.session import cut_lineage
 
 NODE_SCHEMA = "puzzle_id BIGINT, n INT, b ARRAY<INT>, complete BOOLEAN"
@@ -167,7 +167,7 @@ def solve_boards(
     column_major = F.col("strategy") == "CP"
     bad = conflicted(puzzles).withColumn("conflict", F.lit(True))
     prepared = cut_lineage(
-        puzzles.join(bad, "puzzle_id", "left").select(
+        puzzles.join(sized_by_data(bad), "puzzle_id", "left").select(
             "puzzle_id", "strategy", "n", "board",
             F.coalesce("conflict", F.lit(False)).alias("conflict"),
             F.flatten(F.when(column_major, _transpose(F.col("board"))).otherwise(F.col("board"))).alias("b"),
