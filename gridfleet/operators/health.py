@@ -71,3 +71,27 @@ def orphaned_requests(assignments: DataFrame, fails: DataFrame) -> DataFrame:
         INSTANCE, "start_ts", "end_ts", "failed_ts",
     )
     return pairs.select("i.fleet_id", "i.instance_id", "p.failed_ts", "i.request_id", "i.start_ts")
+
+
+def fleet_health_summary(pings: DataFrame, timeout_ms: int = 3000) -> DataFrame:
+    """Per fleet and UTC day: probes, no replies, slow replies, refusals and new failure episodes.
+
+    Exact repeated probes count once. A failure episode starts at a timed-out
+    probe whose previous probe of the instance did not time out.
+    """
+    from gridfleet.functions.timeutil import utc_day
+
+    probes = pings.dropDuplicates()
+    lat = F.col("latency_ms")
+    counts = probes.groupBy("fleet_id", utc_day("ts").alias("day")).agg(
+        F.count("*").alias("n_probes"),
+        F.count_if(lat.isNull()).alias("n_no_reply"),
+        F.count_if(lat > timeout_ms).alias("n_slow"),
+        F.count_if((F.col("ok") == F.lit(False)) & (lat <= timeout_ms)).alias("n_refused"),
+    )
+    fails = failures(probes, timeout_ms).groupBy("fleet_id", utc_day("failed_ts").alias("day")).agg(
+        F.count("*").alias("n_failures"))
+    return counts.join(fails, ["fleet_id", "day"], "left").select(
+        "fleet_id", "day", "n_probes", "n_no_reply", "n_slow", "n_refused",
+        F.coalesce("n_failures", F.lit(0)).cast("bigint").alias("n_failures"),
+    )

@@ -51,6 +51,11 @@ def orphaned_requests(spark: SparkSession, root: str) -> DataFrame:
     return hl.orphaned_requests(table(spark, root, "assignments"), fails).drop("start_ts")
 
 
+def fleet_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily probe outcomes and failure episodes per fleet, to track worker reliability."""
+    return hl.fleet_health_summary(table(spark, root, "pings"))
+
+
 def worker_failure_retries(spark: SparkSession, root: str, write: bool = True) -> DataFrame:
     """Requests in flight on a worker when it stopped answering; written as the retry list."""
     fails = hl.failures(table(spark, root, "pings"))
@@ -137,3 +142,18 @@ SELECT f.fleet_id, f.instance_id, f.failed_ts, a.request_id, a.start_ts
 FROM f JOIN assignments a ON a.fleet_id = f.fleet_id AND a.instance_id = f.instance_id
  AND a.start_ts <= f.failed_ts AND (a.end_ts IS NULL OR f.failed_ts < a.end_ts)
 """
+
+FLEET_HEALTH_SUMMARY_SQL = """
+WITH p AS (SELECT DISTINCT * FROM pings),
+q AS (SELECT *, (latency_ms IS NULL OR latency_ms > 3000) AS down,
+             lag(latency_ms IS NULL OR latency_ms > 3000) OVER (PARTITION BY fleet_id, instance_id ORDER BY ts) AS prev
+      FROM p),
+f AS (SELECT fleet_id, CAST(ts AS DATE) AS day, count(*) AS n_failures FROM q
+      WHERE down AND (prev IS NULL OR NOT prev) GROUP BY 1, 2),
+c AS (SELECT fleet_id, CAST(ts AS DATE) AS day, count(*) AS n_probes, count_if(latency_ms IS NULL) AS n_no_reply,
+             count_if(latency_ms > 3000) AS n_slow, count_if(ok = false AND latency_ms <= 3000) AS n_refused
+      FROM p GROUP BY 1, 2)
+SELECT c.fleet_id, c.day, c.n_probes, c.n_no_reply, c.n_slow, c.n_refused,
+       CAST(coalesce(f.n_failures, 0) AS BIGINT) AS n_failures
+FROM c LEFT JOIN f USING (fleet_id, day)
+"""

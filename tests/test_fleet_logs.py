@@ -113,3 +113,7 @@ def test_rank_order(spark):
     )
     got = [r["instance_id"] for r in fl.rank_workers(load).orderBy("rank").collect()]
     assert got == [3, 2, 1]
+
+
+def test_fleet_health_summary(spark, sf001):
+    assert assert_matches(fjobs.fleet_health_summary(spark, sf001), sf001, fjobs.FLEET_HEALTH_SUMMARY_SQL) > 0
