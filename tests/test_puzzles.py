@@ -136,3 +136,27 @@ def test_solutions_are_valid_and_keep_clues(spark, sf0001):
     for r in kept:
         for row_b, row_s in zip(r["board"], r["solution"]):
             assert all(b == 0 or b == s for b, s in zip(row_b, row_s))
+
+
+def test_solve_requests_answers(spark, sf0001):
+    import json
+
+    answers = {r["request_id"]: r for r in pjobs.solve_requests(spark, sf0001).collect()}
+    verdicts = {r["request_id"]: r for r in rjobs.validate_puzzles(spark, sf0001).collect()}
+    boards = {r["request_id"]: r["board"] for r in rjobs.parse_boards(spark, sf0001).collect()}
+    assert set(answers) == set(verdicts)
+    for rid, a in answers.items():
+        if not verdicts[rid]["ok"]:
+            assert a["status"] == "rejected" and a["answer_json"] is None
+            continue
+        assert a["status"] in ("solved", "unsolvable", "conflict", "budget_exceeded")
+        if a["answer_json"] is None:
+            assert a["status"] == "budget_exceeded"
+            continue
+        assert " " not in a["answer_json"]
+        grid = json.loads(a["answer_json"])
+        if a["status"] == "solved":
+            assert all(b == 0 or b == s for rb, rs in zip(boards[rid], grid) for b, s in zip(rb, rs))
+            assert all(0 not in row for row in grid)
+        else:
+            assert grid == boards[rid]
