@@ -30,8 +30,10 @@ from gridfleet.llm.tables import read_corpus
 LENGTH = 50
 _ANCHOR = 12
 #: Bytes of text hashed together, bytes of pieces held before they are sent, and text per part.
-_SLICE, _HELD, PART_BYTES = 1 << 20, 64 << 20, 4 << 20
-_LEVEL = 4
+_SLICE, _HELD, PART_BYTES = 1 << 20, 48 << 20, 4 << 20
+#: Arrays of one size that merge into the next level, and bits of the table of repeated keys.
+_FAN, _TABLE = 8, 23
+_BLOCK = 1 << 14
 
 _random = np.random.default_rng(50)
 _CODES = _random.integers(1 << 63, size=256, dtype=np.uint64)
@@ -39,15 +41,23 @@ _FACTORS = _random.integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) +
 
 
 def hash_windows(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` bytes from each position on, by joining blocks of doubling width."""
-    if len(data) < size:
-        return np.zeros(0, np.uint64)
+    """A hash of the ``size`` bytes from each position on."""
+    n = max(len(data) - size + 1, 0)
+    out = np.empty(n, np.uint64)
+    for at in range(0, n, _BLOCK):  # what a block needs fits the processor's cache
+        stop = min(at + _BLOCK, n)
+        out[at:stop] = _hash_block(data[at:stop + size - 1], size)
+    return out
+
+
+def _hash_block(data: np.ndarray, size: int) -> np.ndarray:
+    """The same, by joining pieces of doubling width."""
     block, width = _CODES[data], 1
-    out, covered = np.zeros(len(data), np.uint64), 0
+    out, covered = np.uint64(0), 0
     while True:
         if size & width:
             n = len(data) - covered - width + 1
-            out = out[:n] * _FACTORS[width.bit_length()] + block[covered:covered + n]
+            out = (out[:n] if covered else out) * _FACTORS[width.bit_length()] + block[covered:covered + n]
             covered += width
         if covered == size:
             return mix(out)
@@ -139,49 +149,42 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.R
 
 
 class SuffixLevels:
-    """Sorted arrays of suffixes with the smallest document of each, merged when similar in size."""
+    """Sorted arrays of suffix keys, in levels that merge once they hold enough arrays of one size."""
 
     def __init__(self) -> None:
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def add(self, keys: np.ndarray, docs: np.ndarray) -> None:
-        """Index one batch; no array is ever merged with one over _LEVEL times its size."""
-        self.levels.append(self._array(keys, docs, "quicksort"))
-        while len(self.levels) > 1 and len(self.levels[-2][0]) <= _LEVEL * len(self.levels[-1][0]):
-            self._merge()
-
-    def _merge(self) -> None:
-        (keys, docs), (more, other) = self.levels.pop(), self.levels.pop()
-        self.levels.append(self._array(np.append(more, keys), np.append(other, docs), "stable"))
-
-    @staticmethod
-    def _array(keys: np.ndarray, docs: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(keys, kind=kind)
-        keys = keys[order]
-        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        return keys[first], np.minimum.reduceat(docs[order], first)
-
-    def first_docs(self, keys: np.ndarray) -> np.ndarray:
-        """The smallest document of each suffix, by one scan of the sorted keys over each array."""
-        order = np.argsort(keys)
-        wanted = keys[order]
-        least = np.full(len(keys), np.iinfo(np.int64).max)
-        for level, docs in self.levels:
-            at = np.minimum(np.searchsorted(level, wanted), len(level) - 1)
-            least = np.where(level[at] == wanted, np.minimum(least, docs[at]), least)
-        out = np.empty_like(least)
-        out[order] = least
-        return out
-
-
-def _windows(pieces: bytes) -> tuple[np.ndarray, ...]:
-    """(suffix keys, their docs, their places in the docs, where pieces begin) of one sent row."""
+        self.levels: list[list[np.ndarray]] = []
+        self.repeated: list[np.ndarray] = []
+
+    def add(self, keys: np.ndarray, level: int = 0) -> None:
+        """Index one batch as a sorted array, or the merged arrays of the level below."""
+        if level == len(self.levels):
+            self.levels.append([])
+        self.levels[level].append(self._scan(keys))
+        if len(self.levels[level]) == _FAN:
+            full, self.levels[level] = self.levels[level], []
+            self.add(np.concatenate(full), level + 1)
+
+    def _scan(self, keys: np.ndarray) -> np.ndarray:
+        keys = np.sort(keys)
+        new = np.append(True, keys[1:] != keys[:-1])
+        self.repeated.append(keys[~new])
+        return keys[new]
+
+    def repeats(self) -> np.ndarray:
+        """All keys that were added more than once, sorted."""
+        if rest := [array for level in self.levels for array in level]:
+            self._scan(np.concatenate(rest))
+        keys = np.sort(np.concatenate([np.zeros(0, np.uint64), *self.repeated]))
+        return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+
+
+def _windows(pieces: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(suffix keys, their docs, their places in the docs) of one sent row."""
     docs, starts, windows, text = pickle.loads(zstandard.ZstdDecompressor().decompress(pieces))
     windows = windows.astype(np.int64)
     ends = np.cumsum(windows + LENGTH - 1)
     keys = hash_windows(np.frombuffer(text, np.uint8), LENGTH)[_ranges(ends - windows - LENGTH + 1, windows)]
-    return (keys, np.repeat(np.cumsum(docs), windows), _ranges(starts.astype(np.int64), windows),
-            np.cumsum(windows) - windows)
+    return keys, np.repeat(np.cumsum(docs), windows), _ranges(starts.astype(np.int64), windows)
 
 
 def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,17 +193,30 @@ def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         sent = [pieces for _, pieces in own]
         index = SuffixLevels()
         for pieces in sent:
-            index.add(*_windows(pieces)[:2])
+            index.add(_windows(pieces)[0])
+        repeats = index.repeats()
+        if not len(repeats):
+            continue
+        # Most suffixes occur once; a small table tells most of them without a search.
+        likely = np.zeros(1 << _TABLE, dtype=bool)
+        likely[repeats >> np.uint64(64 - _TABLE)] = True
+        least = np.full(len(repeats), np.iinfo(np.int64).max)
+        found = []
         for pieces in sent:
-            keys, docs, places, begins = _windows(pieces)
-            hit = index.first_docs(keys) < docs
-            fresh = hit.copy()
-            fresh[1:] &= ~hit[:-1]
-            fresh[begins] = hit[begins]
-            first = np.flatnonzero(fresh)
-            runs = np.add.reduceat(hit, first, dtype=np.int64) if len(first) else first
+            keys, docs, places = _windows(pieces)
+            near = np.flatnonzero(likely[keys >> np.uint64(64 - _TABLE)])
+            at = np.minimum(np.searchsorted(repeats, keys[near]), len(repeats) - 1)
+            same = repeats[at] == keys[near]
+            near, at = near[same], at[same]
+            np.minimum.at(least, at, docs[near])
+            found.append((at, docs[near], places[near]))
+        for at, docs, places in found:
+            hit = least[at] < docs
+            docs, places = docs[hit], places[hit]
+            first = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (places[1:] != places[:-1] + 1))[:len(docs)])
+            last = np.append(first[1:], len(docs))[:len(first)] - 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[first]), pa.array(places[first]), pa.array(places[first] + runs + LENGTH - 1)],
+                [pa.array(docs[first]), pa.array(places[first]), pa.array(places[last] + LENGTH)],
                 names=["doc", "first", "stop"])
 
 
