@@ -15,7 +15,7 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -38,7 +38,7 @@ _BETWEEN = regex.compile(r"\s+")
 _NEVER = np.iinfo(np.int64).max
 
 #: Characters of text looked at together, and remembered words per Python worker.
-_SLICE, _REMEMBERED = 1_000_000, 500_000
+_SLICE, _REMEMBERED = 1_000_000, 1_000_000
 #: Longer words (in bytes) are merged one by one.
 _ROW = 64
 
@@ -58,8 +58,9 @@ class WordEncoder:
         vocab = spec["model"]["vocab"]
         end = spec["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.text = {i: t for t, i in [*vocab.items(), *self.special.items()]}
-        self.size = max(self.text) + 1
+        texts = {i: t for t, i in [*vocab.items(), *self.special.items()]}
+        self.size = max(texts) + 1
+        self.text = [texts.get(i, "") for i in range(self.size)]
 
         # Single bytes: their tokens inside a word, then those at its end.
         letters = _byte_letters()
@@ -237,33 +238,30 @@ class WordEncoder:
         word = np.concatenate([word[right], *fixed_words])
         return tokens[np.argsort(word, kind="stable")], np.cumsum(np.bincount(word, minlength=len(words)))
 
-    def encode_chunks(self, chunks: list[str]) -> tuple[dict[str, bytes], dict[str, str]]:
-        """For texts without white space: packed ids, and decoded texts."""
+    def encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
+        """Packed ids of texts without white space."""
         plain = unicodedata.normalize("NFC", " ".join(chunks)).replace("Σ", "σ").lower().split(" ")
         words = [[c] if c.isalpha() else _WORD.findall(c) for c in plain]
         place = {w: i for i, w in enumerate({w for ws in words for w in ws})}
         tokens, ends = self.encode_words(list(place))
-        packed, texts = tokens.astype("<u4").tobytes(), [self.text[i] for i in tokens.tolist()]
-        ends = [0, *ends.tolist()]
-        ids = [packed[4 * a:4 * b] for a, b in pairwise(ends)]
-        decoded = [" ".join(texts[a:b]) for a, b in pairwise(ends)]
-        own = [[place[w] for w in ws] for ws in words]
-        return (dict(zip(chunks, [ids[p[0]] if len(p) == 1 else b"".join([ids[i] for i in p]) for p in own])),
-                dict(zip(chunks, [decoded[p[0]] if len(p) == 1 else " ".join([decoded[i] for i in p]) for p in own])))
-
-    def decode(self, ids: Iterable[int]) -> str:
+        packed = tokens.astype("<u4").tobytes()
+        ids = [packed[4 * a:4 * b] for a, b in pairwise([0, *ends.tolist()])]
+        return {c: ids[place[ws[0]]] if len(ws) == 1 else b"".join([ids[place[w]] for w in ws])
+                for c, ws in zip(chunks, words)}
+
+    def decode(self, packed: bytes) -> str:
         """Token texts with one space between them, as this vocabulary has no decoder of its own."""
-        return " ".join([self.text[i] for i in ids])
+        return " ".join(map(self.text.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-_encoders: dict[str, tuple[WordEncoder, dict[str, bytes], dict[str, str]]] = {}
+_encoders: dict[str, tuple[WordEncoder, dict[str, bytes]]] = {}
 
 
-def _encoder(vocabulary: bytes) -> tuple[WordEncoder, dict[str, bytes], dict[str, str]]:
-    """This worker's encoder, and the ids and decoded texts of the chunks that it remembers."""
+def _encoder(vocabulary: bytes) -> tuple[WordEncoder, dict[str, bytes]]:
+    """This worker's encoder, and the ids of the chunks that it remembers."""
     key = hashlib.sha256(vocabulary).hexdigest()
     if key not in _encoders:
-        _encoders[key] = (WordEncoder(vocabulary), {}, {})
+        _encoders[key] = (WordEncoder(vocabulary), {})
     return _encoders[key]
 
 
@@ -293,23 +291,21 @@ def _pieces(text: str | None, special: re.Pattern) -> Iterator[tuple[str | None,
 
 def encode_texts(texts: Sequence[str | None], vocabulary: bytes) -> list[tuple[bytes, str]]:
     """(packed ids, decoded text) of each whole text, in order; new words of all texts are encoded together."""
-    encoder, ids, decoded = _encoder(vocabulary)
+    encoder, known = _encoder(vocabulary)
     special = re.compile("|".join(map(re.escape, encoder.special)) or "(?!)")
-    if len(ids) > _REMEMBERED:
-        ids.clear()
-        decoded.clear()
-    new = {c for text in texts for _, chunks in _pieces(text, special) for c in chunks if c not in ids}
+    if len(known) > _REMEMBERED:
+        known.clear()
+    new = {c for text in texts for _, chunks in _pieces(text, special) for c in chunks if c not in known}
     if new:
-        for known, more in zip((ids, decoded), encoder.encode_chunks(list(new))):
-            known.update(more)
+        known.update(encoder.encode_chunks(list(new)))
 
     out = []
     for text in texts:
-        packed, plain = [], []
+        packed: list[bytes] = []
         for mark, chunks in _pieces(text, special):
-            packed += [np.uint32(encoder.special[mark]).tobytes()] if mark else map(ids.__getitem__, chunks)
-            plain += [mark] if mark else map(decoded.__getitem__, chunks)
-        out.append((b"".join(packed), " ".join(plain)))
+            packed += [np.uint32(encoder.special[mark]).tobytes()] if mark else map(known.__getitem__, chunks)
+        ids = b"".join(packed)
+        out.append((ids, encoder.decode(ids)))
     return out
 
 
@@ -332,7 +328,7 @@ def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) ->
 def _decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         encoder = _encoder(vocabulary.value)[0]
-        texts = [encoder.decode(np.frombuffer(ids or b"", "<u4").tolist()) for ids in batch["packed_ids"].to_pylist()]
+        texts = [encoder.decode(ids or b"") for ids in batch["packed_ids"].to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "decoded"])
 
