@@ -18,12 +18,15 @@ def parse_board(text: str | Column) -> Column:
     """The grid when the text is a JSON array of arrays of JSON integers, else null.
 
     ``from_json`` rejects quoted, fractional and exponent digits; null cells
-    and non-array rows are rejected here. Rows may differ in length.
+    and non-array rows are rejected here, as is text after the closing bracket,
+    which ``from_json`` ignores. Rows may differ in length.
     """
     t = F.col(text) if isinstance(text, str) else text
     raw = F.from_json(t, BOARD_TYPE)
     clean = F.forall(raw, lambda row: row.isNotNull() & F.forall(row, lambda x: x.isNotNull()))
-    return F.when(F.coalesce(clean, F.lit(False)), raw)
+    outer = F.regexp_replace(t, r"\[[^\[\]]*\]", "")
+    whole = F.when(F.size(raw) == 0, outer.rlike(r"\A\s*\z")).otherwise(outer.rlike(r"\A\s*\[[\s,]*\]\s*\z"))
+    return F.when(F.coalesce(clean & whole, F.lit(False)), raw)
 
 
 def box_side(n: Column) -> Column:
@@ -58,7 +61,3 @@ def admission_error(p: Column, board: Column) -> Column:
 def board_json(board: Column) -> Column:
     """Canonical JSON text of a grid: rows as arrays, no white space."""
     return F.to_json(board)
-
-
-def flat_cells(board: Column) -> Column:
-    return F.flatten(board)

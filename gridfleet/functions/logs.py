@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Time, level, optional tag (no ']'), then the rest of the line.
-LINE_PATTERN = r"^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3})\] \[(info|erro)\] (?:\[([^\]]*)\] )?(.*)$"
-QUEUE_PATTERN = r"^(Enqueued|Dequeued) request \[value=([+-]?\d+)\], pending ([+-]?\d+)$"
+LINE_PATTERN = r"(?s)^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3})\] \[(info|erro)\] (?:\[([^\]]*)\] )?(.*)\z"
+QUEUE_PATTERN = r"^(Enqueued|Dequeued) request \[value=([+-]?\d+)\], pending ([+-]?\d+)\z"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSX"
 
 

@@ -8,7 +8,7 @@ Rules, matching how the balancer splits a query:
 * keys are ``s`` (strategy), ``un`` (declared blanks), ``n1``/``n2`` (rows,
   columns) and ``i`` (puzzle name), case-sensitive; a repeated key keeps its
   last value;
-* integers must read ``^[+-]?[0-9]+$`` and fit 32 bits; absent integers are 0.
+* integers must be digits with an optional sign, nothing after them, and fit 32 bits; absent integers are 0.
 
 Everything runs as built-in array functions, so no row leaves the JVM.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEYS = ("s", "un", "n1", "n2", "i")
-INTEGER = "^[+-]?[0-9]+$"
+INTEGER = r"^[+-]?[0-9]+\\z"  # escaped once more, as it stands inside SQL text
 
 
 def add_query_params(df: DataFrame, query: str = "query", out: str = "p") -> DataFrame:
@@ -30,12 +30,12 @@ def add_query_params(df: DataFrame, query: str = "query", out: str = "p") -> Dat
     row rather than repeated inside every field's expression.
     """
     q = f"`{query}`"
-    stripped = f"regexp_replace({q}, '&+$', '')"
+    stripped = f"regexp_replace({q}, '&+\\\\z', '')"
     pieces = (
         f"CASE WHEN {q} = '' THEN array('') WHEN {stripped} = '' THEN CAST(array() AS array<string>) "
         f"ELSE split({stripped}, '&', -1) END"
     )
-    parts = f"transform({pieces}, p -> split(regexp_replace(p, '=+$', ''), '=', -1))"
+    parts = f"transform({pieces}, p -> split(regexp_replace(p, '=+\\\\z', ''), '=', -1))"
     keys = ", ".join(f"'{k}'" for k in KEYS)
     staged = df.withColumn("__parts", F.expr(parts))
     raw = {

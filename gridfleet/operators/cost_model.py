@@ -73,6 +73,11 @@ def truncate_cost(x: F.Column) -> F.Column:
     return F.when(x.isNotNull() & finite & in_range, x.cast("bigint"))
 
 
+def _nan_for_null(*names: str) -> dict[str, F.Column]:
+    """Columns that are never null: pandas hands NaN back as null, and a diverged model must stay diverged."""
+    return {c: F.coalesce(c, F.lit(math.nan)) for c in names}
+
+
 # ---- per-segment pandas steps (run inside tasks, one segment at a time) ----
 
 def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -182,13 +187,15 @@ def online_estimates(rows: DataFrame, segment_seconds: int = 3600, initial: Data
     keys without a row start from the default weights.
     """
     seg_rows = _segments(rows, segment_seconds, initial)
-    return _with_starts(seg_rows).groupBy(KEY, "seg").applyInPandas(replay_estimates, ESTIMATE_SCHEMA)
+    return (_with_starts(seg_rows).groupBy(KEY, "seg").applyInPandas(replay_estimates, ESTIMATE_SCHEMA)
+            .withColumns(_nan_for_null("estimate")))
 
 
 def fit_models(rows: DataFrame, segment_seconds: int = 3600, initial: DataFrame | None = None) -> DataFrame:
     """Final weights per key after one ordered pass over its hits (continuing ``initial`` models)."""
     seg_rows = _segments(rows.where(F.col("y").isNotNull()), segment_seconds, initial)
-    ends = _with_starts(seg_rows).groupBy(KEY, "seg").applyInPandas(replay_final, FINAL_SCHEMA)
+    ends = _with_starts(seg_rows).groupBy(KEY, "seg").applyInPandas(replay_final, FINAL_SCHEMA).withColumns(
+        _nan_for_null("w1", "w2", "bias"))
     total = ends.groupBy(KEY).agg(
         F.max_by(F.struct("w1", "w2", "bias"), "seg").alias("w"), F.sum("n_steps").alias("n_steps")
     )

@@ -1,12 +1,10 @@
 """Puzzle tables: cells, checks, candidates and the exact-cover relation.
 
-Puzzles are rows (puzzle_id, strategy, n, board). Boards are unnested into
-long-form cells, and everything else - unit masks, candidate digits, repeats,
-the exact-cover relation and its tightest constraint - is explode, grouping
-and equi-joins over those cells, all in generated code.
-
-Digits in a unit are tracked as bit masks (bit d set when digit d is present),
-which fits every size up to 36 x 36 in one 64-bit integer.
+Puzzles are rows (puzzle_id, strategy, n, board). A board is one row, so what its
+rows, columns and boxes hold is computed from arrays inside that row, for boards
+of any size, and only results are unnested. Nothing here shuffles but
+``assemble_boards`` and the counts of ``tightest_constraint``, and these keep a
+partitioning by puzzle that the input already has.
 """
 
 from __future__ import annotations
@@ -21,11 +19,6 @@ def _bsz(n: Column) -> Column:
     return box_side(n)
 
 
-def pow2(d: Column) -> Column:
-    """2^d as a 64-bit integer (exact for d <= 62)."""
-    return F.pow(F.lit(2.0), d).cast("bigint")
-
-
 def board_cells(puzzles: DataFrame) -> DataFrame:
     """One row per cell: (puzzle_id, n, r, c, box, digit), 0 for a blank."""
     b = _bsz(F.col("n"))
@@ -42,7 +35,7 @@ def board_cells(puzzles: DataFrame) -> DataFrame:
 def assemble_boards(cells: DataFrame) -> DataFrame:
     """Grids from long-form cells (the inverse of ``board_cells``).
 
-    A board has at most 36 x 36 cells, so gathering one board's cells is bounded.
+    Gathering the cells of one board is bounded by the board.
     """
     grouped = cells.groupBy("puzzle_id").agg(
         F.max("n").alias("n"),
@@ -56,133 +49,92 @@ def assemble_boards(cells: DataFrame) -> DataFrame:
     return grouped.select("puzzle_id", rows.alias("board"))
 
 
-UNITS = ("r", "c", "box")
+def with_units(puzzles: DataFrame) -> DataFrame:
+    """Add the digits of each row, column and box (arrays ``rows``, ``cols``, ``boxes``, blanks included)."""
+    board, n, b = F.col("board"), F.col("n"), _bsz(F.col("n"))
+    index = F.sequence(F.lit(0), n - 1)
+    cols = F.transform(index, lambda c: F.transform(board, lambda row: F.get(row, c)))
+    boxes = F.transform(index, lambda k: F.flatten(F.transform(
+        F.slice(board, F.floor(k / b).cast("int") * b + 1, b), lambda row: F.slice(row, k % b * b + 1, b))))
+    return puzzles.withColumns({"rows": board, "cols": cols, "boxes": boxes})
 
 
-def sized_by_data(df: DataFrame) -> DataFrame:
-    """Mark a side that grows with the data (cells exploded from boards) for a sort-merge join.
+def repeats(units: Column) -> Column:
+    """Whether some unit holds a digit twice."""
+    def clues(u: Column) -> Column:
+        return F.filter(u, lambda d: d != 0)
 
-    Size estimates do not see the growth from ``explode``, so without the hint
-    the planner may try to broadcast tables that are really large.
-    """
-    return df.hint("merge")
+    return F.exists(units, lambda u: F.size(clues(u)) != F.size(F.array_distinct(clues(u))))
 
 
-def candidate_masks(puzzles: DataFrame) -> DataFrame:
-    """Per blank cell: (puzzle_id, n, r, c, box, cand) with cand the mask of digits absent from its units.
+def conflict(puzzles: DataFrame) -> DataFrame:
+    """Add ``conflict``: a non-zero digit repeats within a row, column or box."""
+    return with_units(puzzles).withColumn(
+        "conflict", repeats(F.col("rows")) | repeats(F.col("cols")) | repeats(F.col("boxes"))
+    ).drop("rows", "cols", "boxes")
 
-    Unit masks are ``bit_or`` aggregates of the clues per (puzzle, row), (puzzle,
-    column) and (puzzle, box), joined back to the blanks: plain aggregations
-    and equi-joins that run in generated code.
-    """
-    cells = board_cells(puzzles).withColumn(
-        "bit", F.when(F.col("digit") > 0, pow2(F.col("digit"))).otherwise(F.lit(0).cast("bigint")))
-    blanks = cells.where(F.col("digit") == 0)
-    for u in UNITS:
-        mask = cells.groupBy("puzzle_id", u).agg(F.bit_or("bit").alias(f"m_{u}"))
-        blanks = blanks.join(sized_by_data(mask), ["puzzle_id", u])
-    full = pow2(F.col("n") + 1) - 2
-    used = F.col("m_r").bitwiseOR(F.col("m_c")).bitwiseOR(F.col("m_box"))
-    return blanks.select("puzzle_id", "n", "r", "c", "box",
-                         full.bitwiseAND(F.bitwise_not(used)).alias("cand"))
+
+def cell_digits(puzzles: DataFrame) -> DataFrame:
+    """One row per cell: (puzzle_id, n, r, c, blank, digits), the clue alone or all digits that fit a blank."""
+    n, b = F.col("n"), _bsz(F.col("n"))
+    cells = with_units(puzzles).select(
+        "puzzle_id", "n", "rows", "cols", "boxes", F.posexplode(F.flatten("board")).alias("pos", "digit"))
+    r, c = F.floor(F.col("pos") / n).cast("int"), F.col("pos") % n
+    seen = F.concat(F.get("rows", r), F.get("cols", c), F.get("boxes", F.floor(r / b).cast("int") * b + F.floor(c / b).cast("int")))
+    fits = F.array_except(F.sequence(F.lit(1), n), seen)
+    return cells.select("puzzle_id", "n", r.alias("r"), c.alias("c"), (F.col("digit") == 0).alias("blank"),
+                        F.when(F.col("digit") == 0, fits).otherwise(F.array("digit")).alias("digits"))
 
 
 def cell_candidates(puzzles: DataFrame) -> DataFrame:
     """One row per (blank cell, digit) where the digit is absent from the cell's row, column and box."""
-    opts = candidate_masks(puzzles).select(
-        "puzzle_id", "r", "c", "cand", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("digit"))
-    return opts.where(F.col("cand").bitwiseAND(pow2(F.col("digit"))) != 0).select("puzzle_id", "r", "c", "digit")
+    return cell_digits(puzzles).where("blank").select("puzzle_id", "r", "c", F.explode("digits").alias("digit"))
 
 
 def forced_cells(puzzles: DataFrame) -> DataFrame:
     """Blanks with exactly one candidate digit, and that digit."""
-    m = F.col("cand")
-    one = (m != 0) & (m.bitwiseAND(m - 1) == 0)
-    return candidate_masks(puzzles).where(one).select(
-        "puzzle_id", "r", "c", F.round(F.log2(m.cast("double"))).cast("int").alias("digit"))
-
-
-def conflicted(puzzles: DataFrame) -> DataFrame:
-    """Puzzle ids where a non-zero digit repeats within a row, column or box."""
-    cells = board_cells(puzzles).where(F.col("digit") != 0)
-    per_unit = cells.select(
-        "puzzle_id", "digit",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("kind"), F.col(u).alias("idx"))
-                            for i, u in enumerate(UNITS)])).alias("unit"),
-    )
-    return (per_unit.groupBy("puzzle_id", "unit", "digit").count().where(F.col("count") > 1)
-            .select("puzzle_id").distinct())
+    return cell_digits(puzzles).where(F.col("blank") & (F.size("digits") == 1)).select(
+        "puzzle_id", "r", "c", F.get("digits", F.lit(0)).alias("digit"))
 
 
 def check_boards(puzzles: DataFrame) -> DataFrame:
     """valid: complete with no repeats; has_conflict: some clue repeats in a unit."""
-    blanks = board_cells(puzzles).groupBy("puzzle_id").agg(F.max(F.col("digit") == 0).alias("blank"))
-    bad = conflicted(puzzles).withColumn("has_conflict", F.lit(True))
-    out = blanks.join(bad, "puzzle_id", "left").select(
-        "puzzle_id", "blank", F.coalesce("has_conflict", F.lit(False)).alias("has_conflict"))
-    return out.select(F.col("puzzle_id").alias("request_id"),
-                      (~F.col("blank") & ~F.col("has_conflict")).alias("valid"), "has_conflict")
-
-
-def _choice_rows(df: DataFrame) -> DataFrame:
-    """(puzzle_id, n, r, c, digit) -> four constraint rows per choice."""
-    N = F.col("n").cast("bigint")
-    B = _bsz(F.col("n")).cast("bigint")
-    d = F.col("digit").cast("bigint") - 1
-    r, c = F.col("r").cast("bigint"), F.col("c").cast("bigint")
-    box = (F.floor(r / B) * B + F.floor(c / B)).cast("bigint")
-    choice = c + N * r + N * N * d
-    constraints = F.array(
-        3 * N * d + r, 3 * N * d + N + c, 3 * N * d + 2 * N + box, 3 * N * N + c + N * r
-    )
-    return df.select("puzzle_id", choice.alias("choice_id"), F.explode(constraints).alias("constraint_id"))
+    full = ~F.array_contains(F.flatten("board"), 0)
+    return conflict(puzzles).select(F.col("puzzle_id").alias("request_id"), (full & ~F.col("conflict")).alias("valid"),
+                                    F.col("conflict").alias("has_conflict"))
+
+
+def _constraints(digit: Column) -> Column:
+    """The four constraints that putting ``digit`` into the row's cell meets."""
+    n, b = F.col("n").cast("bigint"), _bsz(F.col("n")).cast("bigint")
+    r, c, d = F.col("r").cast("bigint"), F.col("c").cast("bigint"), digit.cast("bigint") - 1
+    box = (F.floor(r / b) * b + F.floor(c / b)).cast("bigint")
+    return F.array(3 * n * d + r, 3 * n * d + n + c, 3 * n * d + 2 * n + box, 3 * n * n + c + n * r)
 
 
 def exact_cover(puzzles: DataFrame) -> DataFrame:
     """The exact-cover relation of each board: clues and open candidates, four constraints each."""
-    cells = board_cells(puzzles)
-    clues = cells.where(F.col("digit") != 0).select("puzzle_id", "n", "r", "c", "digit")
-    cands = cell_candidates(puzzles).join(sized_by_data(puzzles.select("puzzle_id", "n")), "puzzle_id")
-    return _choice_rows(clues.unionByName(cands.select("puzzle_id", "n", "r", "c", "digit")))
+    choices = cell_digits(puzzles).select("puzzle_id", "n", "r", "c", F.explode("digits").alias("digit"))
+    n = F.col("n").cast("bigint")
+    choice = F.col("c") + n * F.col("r") + n * n * (F.col("digit") - 1)
+    return choices.select("puzzle_id", choice.alias("choice_id"),
+                          F.explode(_constraints(F.col("digit"))).alias("constraint_id"))
 
 
 def tightest_constraint(puzzles: DataFrame) -> DataFrame:
     """Per board, the open constraint met by the fewest candidate choices (ties: lowest id).
 
-    Every constraint a candidate meets is open, so when a board's candidates
-    meet all of its open constraints (4 n^2 minus those met by clues), the
-    answer is the smallest count among them. Only boards with an open
-    constraint that no candidate meets - a contradiction, which is rare - have
-    their constraints enumerated, to find the lowest such id with size 0.
+    A board has four constraints for each cell. Each cell names four of them, so
+    that one that no candidate meets is counted as well, with size 0.
     """
-    sizes = puzzles.select("puzzle_id", "n")
-    cells = board_cells(puzzles)
-    clues = cells.where(F.col("digit") != 0).select("puzzle_id", "n", "r", "c", "digit")
-    met = _choice_rows(clues).select("puzzle_id", "constraint_id").distinct()
-    cands = cell_candidates(puzzles).join(sized_by_data(sizes), "puzzle_id")
-    counts = _choice_rows(cands).groupBy("puzzle_id", "constraint_id").agg(F.count("*").alias("size"))
-    per_board = (
-        sizes.join(sized_by_data(met.groupBy("puzzle_id").agg(F.count("*").alias("n_met"))), "puzzle_id", "left")
-        .join(sized_by_data(counts.groupBy("puzzle_id").agg(
-            F.count("*").alias("n_counted"), F.min(F.struct("size", "constraint_id")).alias("m"))),
-              "puzzle_id", "left")
-        .select("puzzle_id", "n", "m",
-                (4 * F.col("n") * F.col("n") - F.coalesce("n_met", F.lit(0))).alias("n_open"),
-                F.coalesce("n_counted", F.lit(0)).alias("n_counted"))
-        .where(F.col("n_open") > 0)
-    )
-    covered = per_board.where(F.col("n_counted") == F.col("n_open")).select(
-        "puzzle_id", F.col("m.constraint_id").alias("constraint_id"), F.col("m.size").cast("bigint").alias("size"))
-    gaps = per_board.where(F.col("n_counted") < F.col("n_open")).select("puzzle_id", "n")
-    every = gaps.select(
-        "puzzle_id",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), (4 * F.col("n") * F.col("n") - 1).cast("bigint")))
-        .alias("constraint_id"),
-    )
-    zero = (
-        every.join(sized_by_data(met), ["puzzle_id", "constraint_id"], "left_anti")
-        .join(sized_by_data(counts.select("puzzle_id", "constraint_id")), ["puzzle_id", "constraint_id"], "left_anti")
-        .groupBy("puzzle_id").agg(F.min("constraint_id").alias("constraint_id"))
-        .select("puzzle_id", "constraint_id", F.lit(0).cast("bigint").alias("size"))
-    )
-    return covered.unionByName(zero)
+    cells = cell_digits(puzzles)
+    first = 4 * (F.col("r") * F.col("n") + F.col("c")).cast("bigint")
+    named = F.array(*[F.struct((first + k).alias("constraint_id"), F.lit(0).alias("met")) for k in range(4)])
+    met = F.transform(F.flatten(F.transform("digits", _constraints)),
+                      lambda k: F.struct(k.alias("constraint_id"), F.lit(1).alias("met")))
+    sizes = (cells.select("puzzle_id", "blank", F.explode(F.concat(named, met)).alias("k"))
+             .groupBy("puzzle_id", F.col("k.constraint_id").alias("constraint_id"))
+             .agg(F.sum("k.met").alias("size"), F.max(~F.col("blank") & (F.col("k.met") == 1)).alias("closed"))
+             .where(~F.col("closed")))
+    best = sizes.groupBy("puzzle_id").agg(F.min(F.struct("size", "constraint_id")).alias("best"))
+    return best.select("puzzle_id", "best.constraint_id", "best.size")

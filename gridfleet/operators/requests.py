@@ -105,15 +105,12 @@ def distinct_queries_approx(requests: DataFrame, rsd: float = 0.01) -> DataFrame
     """Per UTC day: a HyperLogLog++ estimate of distinct query strings and the exact request count.
 
     The sketch merges map-side, so the cost per day stays constant however many
-    requests arrive; ``rsd`` 0.01 keeps estimates well inside 5%.
+    requests arrive; ``rsd`` 0.01 keeps estimates well inside 5%. The exact count
+    is an aggregate of its own: in one with the sketch, every request would get one.
     """
-    return (
-        requests.groupBy(utc_day("ts").alias("day"))
-        .agg(
-            F.approx_count_distinct("query", rsd).alias("distinct_queries"),
-            F.count_distinct("request_id").alias("exact_rows"),
-        )
-    )
+    by_day = requests.groupBy(utc_day("ts").alias("day"))
+    sketches = by_day.agg(F.approx_count_distinct("query", rsd).alias("distinct_queries"))
+    return sketches.join(by_day.agg(F.count_distinct("request_id").alias("exact_rows")), "day")
 
 
 def solve_time_percentiles(assignments: DataFrame, requests: DataFrame) -> DataFrame:

@@ -19,10 +19,9 @@ Each row of the frontier is a partial board of one puzzle. One round:
 
 Propagation never removes a digit that appears in some completion, so the
 result is the completion smallest in row-major order for BFS and DLX, and in
-column-major order for CP (solved on the transposed board). Boards larger
-than ``max_exact`` x ``max_exact`` that do not finish within ``large_rounds``
-rounds (or grow past ``large_frontier`` partial boards) are reported as
-'budget_exceeded'. Rounds are checkpointed to the shared checkpoint folder.
+column-major order for CP (solved on the transposed board). Boards of every
+size are searched to their end. Rounds are checkpointed to the shared
+checkpoint folder, and each deals its active boards out over all tasks anew.
 """
 
 from __future__ import annotations
@@ -34,9 +33,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridfleet.operators.puzzles import conflicted, sized_by_data
+from gridfleet.operators.puzzles import conflict
 from gridfleet.session import cut_lineage
 
+#: Boards propagated together, times the fourth power of their side.
+_TOGETHER = 1 << 23
+
 NODE_SCHEMA = "puzzle_id BIGINT, n INT, b ARRAY<INT>, complete BOOLEAN"
 
 _GEOMETRY: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -58,35 +60,27 @@ def _geometry(n: int) -> tuple[np.ndarray, np.ndarray]:
 def propagate(boards: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fill naked and hidden singles to a fixed point, for a (k, n*n) batch of boards.
 
-    Returns the boards, which of them are still consistent, and each cell's
-    candidate mask (bit d set when digit d fits; 0 for filled cells).
+    Returns the boards, which of them are still consistent, and which digits
+    fit each blank, as booleans (k, n*n, n); filled cells have none.
     """
     units, cu = _geometry(n)
-    full = np.int64((1 << (n + 1)) - 2)
     b = boards.astype(np.int64, copy=True)
     dead = np.zeros(len(b), dtype=bool)
     while True:
-        bits = np.where(b > 0, np.left_shift(np.int64(1), b), np.int64(0))
-        um = np.bitwise_or.reduce(bits[:, units], axis=2)
-        filled = (b[:, units] > 0).sum(axis=2)
-        dead |= (np.bitwise_count(um) < filled).any(axis=1)
-        used = um[:, cu[:, 0]] | um[:, cu[:, 1]] | um[:, cu[:, 2]]
+        counts = (b[:, units, None] == np.arange(1, n + 1)).sum(axis=2)
+        dead |= (counts > 1).any(axis=(1, 2))
+        placed = counts > 0
         blank = b == 0
-        cand = np.where(blank, full & ~used, np.int64(0))
-        dead |= (blank & (cand == 0)).any(axis=1)
+        cand = blank[:, :, None] & ~(placed[:, cu[:, 0]] | placed[:, cu[:, 1]] | placed[:, cu[:, 2]])
+        fits = cand.sum(axis=2)
+        dead |= (blank & (fits == 0)).any(axis=1)
         nb = b.copy()
-        single = blank & (cand != 0) & ((cand & (cand - 1)) == 0)
-        nb[single] = np.bitwise_count(cand[single] - 1)
-        cand_u = cand[:, units]
-        for d in range(1, n + 1):
-            has = (cand_u >> d) & 1
-            cnt = has.sum(axis=2)
-            placed = (um >> d) & 1
-            dead |= ((cnt == 0) & (placed == 0)).any(axis=1)
-            one = (cnt == 1) & (placed == 0)
-            if one.any():
-                kk, uu = np.nonzero(one)
-                nb[kk, units[uu, has[kk, uu].argmax(axis=1)]] = d
+        single = fits == 1
+        nb[single] = cand[single].argmax(axis=1) + 1
+        places = cand[:, units].sum(axis=2)
+        dead |= ((places == 0) & ~placed).any(axis=(1, 2))
+        kk, uu, dd = np.nonzero((places == 1) & ~placed)
+        nb[kk, units[uu, cand[kk[:, None], units[uu], dd[:, None]].argmax(axis=1)]] = dd + 1
         changed = (nb != b).any(axis=1) & ~dead
         b = np.where(dead[:, None], b, nb)
         if not changed.any():
@@ -96,13 +90,11 @@ def propagate(boards: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.nd
 def _children(b: np.ndarray, cand: np.ndarray, n: int) -> list[np.ndarray]:
     """Branch on the first blank: one child per candidate digit, ascending."""
     cell = int(np.flatnonzero(b == 0)[0])
-    mask = int(cand[cell])
     out = []
-    for d in range(1, n + 1):
-        if mask >> d & 1:
-            child = b.copy()
-            child[cell] = d
-            out.append(child)
+    for d in np.flatnonzero(cand[cell]) + 1:
+        child = b.copy()
+        child[cell] = d
+        out.append(child)
     return out
 
 
@@ -134,14 +126,14 @@ def expand_with(budget: int):
             for n, grp in pdf.groupby("n", sort=False):
                 n = int(n)
                 boards = np.stack([np.asarray(x, dtype=np.int64) for x in grp["b"]])
-                b, alive, cand = propagate(boards, n)
                 ids = grp["puzzle_id"].to_numpy()
-                for i in np.nonzero(alive)[0]:
-                    if not (b[i] == 0).any():
-                        out.append((ids[i], n, b[i].astype(np.int32), True))
-                        continue
-                    for node, complete in search(b[i], cand[i], n, budget):
-                        out.append((ids[i], n, node.astype(np.int32), complete))
+                step = max(1, _TOGETHER // n**4)  # keeps the arrays of large boards small
+                for start in range(0, len(boards), step):
+                    b, alive, cand = propagate(boards[start:start + step], n)
+                    for i in np.nonzero(alive)[0]:
+                        open_board = (b[i] == 0).any()
+                        for node, complete in search(b[i], cand[i], n, budget) if open_board else [(b[i], True)]:
+                            out.append((ids[start + i], n, node.astype(np.int32), complete))
             yield pd.DataFrame(out, columns=["puzzle_id", "n", "b", "complete"])
     return expand
 
@@ -158,18 +150,13 @@ def _unflatten(flat: Column, n: Column) -> Column:
 def solve_boards(
     puzzles: DataFrame,
     active: int = 8,
-    max_exact: int = 16,
-    large_rounds: int = 40,
-    large_frontier: int = 1024,
     search_budget: int = 256,
 ) -> DataFrame:
     """(puzzle_id, strategy, n, board) -> (puzzle_id, strategy, status, solution)."""
     column_major = F.col("strategy") == "CP"
-    bad = conflicted(puzzles).withColumn("conflict", F.lit(True))
     prepared = cut_lineage(
-        puzzles.join(sized_by_data(bad), "puzzle_id", "left").select(
-            "puzzle_id", "strategy", "n", "board",
-            F.coalesce("conflict", F.lit(False)).alias("conflict"),
+        conflict(puzzles).select(
+            "puzzle_id", "strategy", "n", "board", "conflict",
             F.flatten(F.when(column_major, _transpose(F.col("board"))).otherwise(F.col("board"))).alias("b"),
         )
     )
@@ -179,47 +166,37 @@ def solve_boards(
     by_puzzle = Window.partitionBy("puzzle_id")
     ranked_w = by_puzzle.orderBy("b")
     solved_parts: list[DataFrame] = []
-    over_budget: list[DataFrame] = []
-    rounds = 0
+    tasks = 4 * puzzles.sparkSession.sparkContext.defaultParallelism
     while not frontier.isEmpty():
-        rounds += 1
-        grown = frontier.where("active").select("puzzle_id", "n", "b").mapInPandas(expand_with(search_budget), NODE_SCHEMA)
+        # Boards are small rows with long searches: deal them by number, not by bytes.
+        grown = (frontier.where("active").select("puzzle_id", "n", "b").repartition(tasks, "puzzle_id", "b")
+                 .mapInPandas(expand_with(search_budget), NODE_SCHEMA))
         nodes = grown.unionByName(frontier.where(~F.col("active")).select("puzzle_id", "n", "b", "complete"))
         ranked = (
             nodes.withColumn("rk", F.row_number().over(ranked_w))
-            .withColumn("size", F.count("*").over(by_puzzle))
             .withColumn("solved", F.max((F.col("rk") == 1) & F.col("complete")).over(by_puzzle))
         )
         ranked = cut_lineage(ranked)
         solved_parts.append(ranked.where((F.col("rk") == 1) & F.col("complete")).select("puzzle_id", "b"))
         rest = ranked.where(~F.col("solved"))
-        too_big = (F.col("n") > max_exact) & ((F.lit(rounds) >= large_rounds) | (F.col("size") > large_frontier))
-        over_budget.append(rest.where(too_big & (F.col("rk") == 1)).select("puzzle_id"))
-        frontier = rest.where(~too_big).select(
+        frontier = rest.select(
             "puzzle_id", "n", "b", "complete",
             ((F.col("rk") <= active) & ~F.col("complete")).alias("active"),
         )
         frontier = cut_lineage(frontier)
     spark = puzzles.sparkSession
     solved = _union(solved_parts, spark, "puzzle_id BIGINT, b ARRAY<INT>")
-    budget = _union(over_budget, spark, "puzzle_id BIGINT")
     grid = _unflatten(F.col("b"), F.col("n"))
     solution = F.when(column_major, _transpose(grid)).otherwise(grid)
-    result = (
-        prepared.drop("b")
-        .join(solved, "puzzle_id", "left")
-        .join(budget.withColumn("over", F.lit(True)), "puzzle_id", "left")
-    )
+    result = prepared.drop("b").join(solved, "puzzle_id", "left")
     status = (
         F.when(F.col("conflict"), "conflict")
         .when(F.col("b").isNotNull(), "solved")
-        .when(F.col("over").isNotNull(), "budget_exceeded")
         .otherwise("unsolvable")
     )
     sol = (
         F.when(F.col("conflict"), F.col("board"))
         .when(F.col("b").isNotNull(), solution)
-        .when(F.col("over").isNotNull(), F.lit(None))
         .otherwise(F.col("board"))
     )
     return result.select("puzzle_id", "strategy", status.alias("status"), sol.alias("solution"))

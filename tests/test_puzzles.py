@@ -63,6 +63,19 @@ def test_literal_boards(spark):
     assert got[7]["solution"] == _grid(UNSOLVABLE) and got[8]["solution"] == _grid(conflict)
 
 
+@pytest.mark.parametrize("side", [5, 8])
+def test_large_boards(spark, side):
+    n = side * side
+    full = [[(r % side * side + r // side + c) % n + 1 for c in range(n)] for r in range(n)]
+    board = [[0 if (r * 7 + c * 3) % 11 == 0 else d for c, d in enumerate(row)] for r, row in enumerate(full)]
+    assert _solve(spark, [("BFS", board)])[0]["solution"] == full
+    puzzle = spark.createDataFrame([(1, n, board)], "puzzle_id BIGINT, n INT, board ARRAY<ARRAY<INT>>")
+    options = pz.cell_candidates(puzzle).collect()
+    assert {(o.r, o.c, full[o.r][o.c]) for o in options} <= {(o.r, o.c, o.digit) for o in options}
+    assert {(o.r, o.c) for o in options} == {(r, c) for r in range(n) for c in range(n) if not board[r][c]}
+    assert pz.tightest_constraint(puzzle).first()["size"] == 1
+
+
 def _completions(board: list[list[int]]):
     """Every completion, by exhaustive backtracking that only skips digits already in a unit."""
     n = len(board)
@@ -149,10 +162,7 @@ def test_solve_requests_answers(spark, sf0001):
         if not verdicts[rid]["ok"]:
             assert a["status"] == "rejected" and a["answer_json"] is None
             continue
-        assert a["status"] in ("solved", "unsolvable", "conflict", "budget_exceeded")
-        if a["answer_json"] is None:
-            assert a["status"] == "budget_exceeded"
-            continue
+        assert a["status"] in ("solved", "unsolvable", "conflict")
         assert " " not in a["answer_json"]
         grid = json.loads(a["answer_json"])
         if a["status"] == "solved":

@@ -8,6 +8,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from gridfleet.functions.boards import parse_board
+from gridfleet.functions.logs import parse_line
 from gridfleet.functions.query_string import add_query_params
 from gridfleet.operators import cost_model as cm
 from gridfleet.operators import costs as co
@@ -175,3 +177,34 @@ def test_one_step_example(spark):
 
 def fit_models_empty(spark):
     return spark.createDataFrame([], "strategy STRING, w1 DOUBLE, w2 DOUBLE, bias DOUBLE")
+
+
+def test_text_after_a_value_is_not_ignored(spark):
+    """Line ends and second arrays, made up for this test, don't slip past the grammar."""
+    boards = ["[[1,2]][[3]]", "[[1,2]] x", "[]x", "[]", " [ [1, 2] , [3] ] ", "[[]]"]
+    got = spark.createDataFrame([(b,) for b in boards], "b string").select(parse_board("b").alias("g")).collect()
+    assert [r.g for r in got] == [None, None, None, [], [[1, 2], [3]], [[]]]
+
+    queries = spark.createDataFrame([("un=81\n",), ("s=BFS&un=81",), ("i=a&\n",)], "query string")
+    assert [r.p.ok for r in add_query_params(queries).collect()] == [False, True, False]
+
+    line = "[2026-03-02 00:00:00.000] [info] [tag] one\u2028two\r"
+    row = spark.createDataFrame([(line,)], "value string").select(parse_line("value").alias("l")).first()
+    assert row.l.parsed and row.l.message == "one\u2028two\r"
+
+
+def test_a_diverged_model_stays_diverged(spark):
+    """Steps on large boards overshoot until the weights are no numbers any more."""
+    start = dt.datetime(2026, 3, 2)
+    schema = "request_id long, strategy string, ts timestamp, un int, n1 int, n2 int, y double"
+    rows = [(i, "BFS", start + dt.timedelta(seconds=10 * i), 1296, 36, 36, 5e6) for i in range(900)]
+    models = cm.fit_models(spark.createDataFrame(rows, schema)).cache()
+    assert models.first()["diverged"] is True
+    asked = [(1000, "BFS", start + dt.timedelta(days=1), 40, 9, 9, None)]
+    later = spark.createDataFrame(asked, schema)
+    guess = cm.predict(later, models).select("prediction", cm.truncate_cost(F.col("prediction")).alias("cost")).first()
+    assert not math.isfinite(guess.prediction) and guess.cost is None
+    split = cm.online_estimates(later, initial=models).first()
+    whole = cm.online_estimates(spark.createDataFrame(rows + asked, schema)).where("request_id = 1000").first()
+    for r in (split, whole):
+        assert r.diverged and math.isnan(r.estimate) and r.cost is None
