@@ -9,8 +9,8 @@ The pass is ordered, and there are only a few model keys, so one task per key
 would not scale. Each step is an affine map of w, w <- (I - 2 eta x x^T) w +
 2 eta y x, and affine maps compose. So:
 
-1. rows are cut into (key, time segment); each segment folds its hits into one
-   map (M, v) in parallel;
+1. rows are cut into (key, time segment), at most SEGMENT_ROWS each; each
+   segment folds its hits into one map (M, v) in parallel;
 2. the maps - one small row per segment - are applied in order per key to give
    every segment's start weights;
 3. each segment replays its own rows from those weights, exactly as the
@@ -27,14 +27,16 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfleet.functions.timeutil import utc_floor
+from gridfleet.session import cut_lineage
 
 W0 = (100000.0, 100000.0, 0.0)
 ETA = 1.5e-6
 KEY = "strategy"
+SEGMENT_ROWS = 20_000
 INT64_LIMIT = 9.223372036854775807e18
 
 MAP_SCHEMA = (
@@ -164,9 +166,12 @@ def replay_final(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def _segments(rows: DataFrame, segment_seconds: int, initial: DataFrame | None) -> DataFrame:
     """rows: request_id, strategy, ts, un, n1, n2, y (null for a miss); initial: strategy, w1, w2, bias."""
-    seg = features(rows).withColumn("seg", utc_floor("ts", segment_seconds)).select(
-        "request_id", KEY, "ts", "seg", "x1", "x2", F.col("y").cast("double").alias("y")
-    )
+    span = utc_floor("ts", segment_seconds)
+    place = F.row_number().over(Window.partitionBy(KEY, span).orderBy("ts", "request_id")) - 1
+    # Full segments of one time span are told apart, in order, by microseconds.
+    part = F.timestamp_micros(F.unix_micros(span) + F.floor(place / SEGMENT_ROWS))
+    seg = cut_lineage(features(rows).withColumn("seg", part).select(
+        "request_id", KEY, "ts", "seg", "x1", "x2", F.col("y").cast("double").alias("y")))
     if initial is None:
         return seg.select("*", F.lit(W0[0]).alias("i1"), F.lit(W0[1]).alias("i2"), F.lit(W0[2]).alias("i3"))
     init = initial.select(KEY, F.col("w1").alias("i1"), F.col("w2").alias("i2"), F.col("bias").alias("i3"))

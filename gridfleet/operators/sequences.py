@@ -134,6 +134,7 @@ def debounce(events: DataFrame, keys: list[str], ts: str, tiebreak: str, cooldow
     always passes, so chains start at every burst, which keeps them short.
     """
     us = cooldown_s * 1_000_000
+    events = cut_lineage(events)  # few rows, read by every branch below
     node = F.struct(F.unix_micros(ts).alias("t"), F.col(tiebreak).cast("bigint").alias("tb"))
     nodes = events.select(*keys, ts, tiebreak, node.alias("node"))
     ready = nodes.withColumn("__ready", F.timestamp_micros(F.col("node.t") + us))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridfleet.operators import fleet as fl
 from gridfleet.operators import telemetry as tm
 from gridfleet.plans.common import instant, micros_literal, table, write_result
+from gridfleet.session import cut_lineage
 
 
 def samples(spark: SparkSession, root: str) -> DataFrame:
@@ -57,7 +58,7 @@ def scan_metrics(spark: SparkSession, root: str, at=None, lookback: int = 360) -
 
 def scale_in_candidate(spark: SparkSession, root: str) -> DataFrame:
     """For each 'in' vote, the underloaded worker to drain."""
-    states = tm.classify_load(tm.window_utilisation(tm.period_peaks(samples(spark, root))))
+    states = cut_lineage(tm.classify_load(tm.window_utilisation(tm.period_peaks(samples(spark, root)))))
     advice = tm.scaling_advice(states)
     under = states.where(F.col("state") == "underloaded").join(
         advice.where(F.col("action") == "in").select("fleet_id", "eval_ts"), ["fleet_id", "eval_ts"], "left_semi"

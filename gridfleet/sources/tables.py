@@ -37,8 +37,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files as a stream with the table's declared schema."""
+def read_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None,
+                closing: str | None = None) -> DataFrame:
+    """Read a folder of Parquet files as a stream with the table's declared schema.
+
+    ``closing`` is a folder with rows later than all others, read along with them:
+    they move event time past the end of a table that gets no more rows. Leave
+    ``max_files`` unset with it, so that one batch takes everything.
+    """
+    if closing:
+        return read_stream(spark, path, name, max_files).unionByName(read_stream(spark, closing, name))
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -92,9 +92,10 @@ def estimates_batch(batch: DataFrame, batch_id: int, cost_log: DataFrame, state_
 
 
 def stream_cost_estimates(spark: SparkSession, source: str, cost_log: DataFrame, out: str, checkpoint: str,
-                          lateness_s: int = 900, max_files: int | None = None) -> DataFrame:
+                          lateness_s: int = 900, max_files: int | None = None,
+                          closing: str | None = None) -> DataFrame:
     """Run the estimator over everything available in ``source``; return the estimates written so far."""
-    stream = read_stream(spark, source, "requests", max_files)
+    stream = read_stream(spark, source, "requests", max_files, closing)
     state_root = f"{checkpoint}/model-state"
 
     def step(batch: DataFrame, batch_id: int) -> None:

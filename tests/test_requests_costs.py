@@ -208,3 +208,20 @@ def test_a_diverged_model_stays_diverged(spark):
     whole = cm.online_estimates(spark.createDataFrame(rows + asked, schema)).where("request_id = 1000").first()
     for r in (split, whole):
         assert r.diverged and math.isnan(r.estimate) and r.cost is None
+
+
+def test_many_requests_in_one_hour_are_cut_into_segments(spark, monkeypatch):
+    monkeypatch.setattr(cm, "SEGMENT_ROWS", 7)
+    start = dt.datetime(2026, 3, 2)
+    rows = [(i, "BFS", start + dt.timedelta(seconds=i // 2), 40 + i % 20, 9, 9, None if i % 5 == 0 else 2e7 + i)
+            for i in range(100)]
+    frame = spark.createDataFrame(rows, "request_id long, strategy string, ts timestamp, un int, n1 int, n2 int, y double")
+    w, expected = list(cm.W0), {}
+    for i, _, _, un, n1, n2, y in rows:
+        x = (un, n1 * n2, 1)
+        guess = sum(a * b for a, b in zip(w, x))
+        expected[i] = guess if y is None else y
+        if y is not None:
+            w = [a - 2 * cm.ETA * (guess - y) * b for a, b in zip(w, x)]
+    got = {r.request_id: r.estimate for r in cm.online_estimates(frame).collect()}
+    assert got == pytest.approx(expected, rel=1e-9)
