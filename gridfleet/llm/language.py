@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridfleet.llm.tables import keep_rows, read_corpus
+from gridfleet.llm.tables import broadcast_if_small, keep_rows, read_corpus
 from gridfleet.session import cut_lineage
 
 #: n-grams of one to LONGEST characters are hashed into 2 ** BITS features.
 BITS, LONGEST = 15, 3
 FEATURES = 1 << BITS
-PER_LANGUAGE = 2000
+#: Up to 1000, Spark drops later rows before it shuffles them, so a frequent language doesn't fill one task.
+PER_LANGUAGE = 1000
 UNKNOWN = "und"
 
 #: Learning rate, its smoothing, and the two penalties of the elastic net.
@@ -144,7 +145,7 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     chosen = cut_lineage(rows.select("id", "lang").withColumn("rank", F.row_number().over(by_hash))
                          .where(F.col("rank") <= per_language))
-    sample = (rows.select("id", "text").join(F.broadcast(chosen), "id")
+    sample = (rows.select("id", "text").join(broadcast_if_small(chosen), "id")
               .select("text", "lang", "rank").mapInArrow(_sample_counts, "lang string, rank int, "
                                                          "features array<long>, counts array<long>"))
 
