@@ -7,11 +7,10 @@ with built-in column expressions only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfleet.functions.boards import admission_error, board_json, parse_board
-from gridfleet.functions.metrics import nearest_rank
 from gridfleet.functions.query_string import add_query_params
 from gridfleet.functions.timeutil import millis_between, utc_day
 
@@ -114,18 +113,31 @@ def distinct_queries_approx(requests: DataFrame, rsd: float = 0.01) -> DataFrame
 
 
 def solve_time_percentiles(assignments: DataFrame, requests: DataFrame) -> DataFrame:
-    """Nearest-rank p50/p90/p99 of completed solve durations by strategy and board rows."""
+    """Nearest-rank p50/p90/p99 of completed solve durations by strategy and board rows.
+
+    Durations are first counted per value range, which tells the range that holds
+    each rank; only values inside these ranges are then put in order.
+    """
     params = parse_requests(requests).where("ok").select("request_id", "strategy", "n1")
     done = assignments.where(F.col("end_ts").isNotNull()).select(
-        "request_id", millis_between("end_ts", "start_ts").alias("duration_ms")
-    )
-    return (
-        done.join(params, "request_id")
-        .groupBy("strategy", "n1")
-        .agg(
-            F.count("*").alias("n"),
-            nearest_rank("duration_ms", 0.5).alias("p50_ms"),
-            nearest_rank("duration_ms", 0.9).alias("p90_ms"),
-            nearest_rank("duration_ms", 0.99).alias("p99_ms"),
-        )
+        "request_id", millis_between("end_ts", "start_ts").alias("ms")
     )
+    group = F.struct("strategy", "n1").alias("g")  # as a struct, groups without a strategy join too
+    span = F.floor(F.log2(F.greatest("ms", F.lit(0.0)) + 1) * 16)
+    counts = done.join(params, "request_id").groupBy(group, span.alias("span"), "ms").agg(F.count("*").alias("k"))
+
+    whole = Window.partitionBy("g")
+    earlier = whole.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.explode(F.array(*[F.struct(F.lit(p).alias("p"), F.floor((F.col("n") * p + 99) / 100).alias("rank"))
+                               for p in (50, 90, 99)])).alias("r")
+    spans = (counts.groupBy("g", "span").agg(F.sum("k").alias("k"))
+             .select("g", "span", "k", F.sum("k").over(whole).alias("n"),
+                     F.coalesce(F.sum("k").over(earlier), F.lit(0)).alias("before"))
+             .select("g", "span", "k", "n", "before", rank)
+             .where("r.rank > before and r.rank <= before + k").drop("k"))
+    upto = Window.partitionBy("g", "r.p").orderBy("ms").rowsBetween(Window.unboundedPreceding, 0)
+    reached = counts.join(spans, ["g", "span"]).withColumn("upto", F.col("before") + F.sum("k").over(upto))
+    return (reached.where("upto >= r.rank").groupBy("g")
+            .agg(F.max("n").alias("n"), *[F.min(F.when(F.col("r.p") == p, F.col("ms"))).alias(f"p{p}_ms")
+                                          for p in (50, 90, 99)])
+            .select("g.strategy", "g.n1", "n", "p50_ms", "p90_ms", "p99_ms"))

@@ -225,3 +225,20 @@ def test_many_requests_in_one_hour_are_cut_into_segments(spark, monkeypatch):
             w = [a - 2 * cm.ETA * (guess - y) * b for a, b in zip(w, x)]
     got = {r.request_id: r.estimate for r in cm.online_estimates(frame).collect()}
     assert got == pytest.approx(expected, rel=1e-9)
+
+
+def test_percentiles_of_solve_times(spark):
+    """Ties, one value, and requests without a strategy; durations are made up for this test."""
+    start = dt.datetime(2026, 3, 2)
+    times = {"s=BFS&n1=9": [5, 5, 5, 7, 9000, 2, 0, 81, 80, 79], "n1=9": [4], "s=CP&n1=16": list(range(1, 101))}
+    asked, done = [], []
+    for query, values in times.items():
+        for ms in values:
+            asked.append((len(asked), 1, start, query, None))
+            done.append((len(done), 1, 1, start, start + dt.timedelta(milliseconds=ms), 0))
+    got = rq.solve_time_percentiles(
+        spark.createDataFrame(done, "request_id long, fleet_id long, instance_id long, start_ts timestamp, "
+                                    "end_ts timestamp, cost long"),
+        spark.createDataFrame(asked, "request_id long, fleet_id long, ts timestamp, query string, board_json string"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("BFS", 9, 10, 5.0, 81.0, 9000.0), (None, 9, 1, 4.0, 4.0, 4.0), ("CP", 16, 100, 50.0, 90.0, 99.0)}
