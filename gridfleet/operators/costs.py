@@ -166,3 +166,23 @@ def record_request_costs(
     both = fresh if existing is None else existing.select("query", "cost", "request_id", "ts").unionByName(fresh)
     win = F.max_by(F.struct("cost", "request_id", "ts"), F.struct("ts", "request_id"))
     return both.groupBy("query").agg(win.alias("r")).select("query", "r.cost", "r.request_id", "r.ts")
+
+
+def strategy_savings(cost_log: DataFrame) -> DataFrame:
+    """Per puzzle name: solves, mean cost by strategy, the cheapest one, and what always using it had saved.
+
+    Every solve counts, not only the last per query; repeated log rows count
+    once. Ties go to the first of BFS, DLX and CP.
+    """
+    strategies = ("BFS", "DLX", "CP")
+    solves = add_query_params(cost_log.dropDuplicates(["seq"])).where(
+        F.col("p.ok") & F.col("p.puzzle_name").isNotNull() & F.col("p.strategy").isin(*strategies))
+    sums = solves.groupBy(F.col("p.puzzle_name").alias("puzzle_name")).agg(
+        F.count("*").alias("n_solves"), F.sum("cost").alias("total"),
+        *[F.avg(F.when(F.col("p.strategy") == s, F.col("cost"))).alias(f"{s.lower()}_cost") for s in strategies])
+    means = [F.col(f"{s.lower()}_cost") for s in strategies]
+    lowest = F.least(*means)
+    best = F.coalesce(*[F.when(mean == lowest, s) for s, mean in zip(strategies, means)])
+    # Solves by the cheapest strategy differ from its mean by 0 in total, so all solves can be summed.
+    return sums.select("puzzle_name", "n_solves", *means, best.alias("best_strategy"),
+                       (F.col("total") - F.col("n_solves") * lowest).alias("saving"))

@@ -92,6 +92,11 @@ def cost_by_puzzle_size(spark: SparkSession, root: str) -> DataFrame:
     return co.cost_by_puzzle_size(_log(spark, root))
 
 
+def strategy_savings(spark: SparkSession, root: str) -> DataFrame:
+    """What each puzzle cost under each strategy, and what always using the cheapest had saved."""
+    return co.strategy_savings(table(spark, root, "cost_log"))
+
+
 def upsert_costs(spark: SparkSession, root: str, split="2026-03-09 00:00:00",
                  table_root: str | None = None) -> DataFrame:
     """Merge the log's later records into the table built from its earlier ones, as a new version."""

@@ -242,3 +242,13 @@ def test_percentiles_of_solve_times(spark):
         spark.createDataFrame(asked, "request_id long, fleet_id long, ts timestamp, query string, board_json string"))
     assert {tuple(r) for r in got.collect()} == {
         ("BFS", 9, 10, 5.0, 81.0, 9000.0), (None, 9, 1, 4.0, 4.0, 4.0), ("CP", 16, 100, 50.0, 90.0, 99.0)}
+
+
+def test_strategy_savings(spark):
+    at = dt.datetime(2026, 3, 2)
+    solves = [("s=BFS&i=a", 10), ("i=a&s=BFS", 30), ("s=CP&i=a", 5), ("s=CP&i=a", 9), ("s=DLX&i=b", 4), ("s=BFS&i=b", 4),
+              ("s=bfs&i=a", 1), ("i=a", 1), ("s=CP", 1), ("broken", 1)]
+    rows = [(q, cost, at, seq, 1) for seq, (q, cost) in enumerate(solves)]
+    log = spark.createDataFrame(rows + rows[:3], "query string, cost long, ts timestamp, seq long, instance_id long")
+    assert {tuple(r) for r in co.strategy_savings(log).collect()} == {
+        ("a", 4, 20.0, None, 7.0, "CP", 26.0), ("b", 2, 4.0, 4.0, None, "BFS", 0.0)}
