@@ -8,7 +8,7 @@ to a per-strategy linear model when the query is unknown.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridfleet.functions.opcodes import is_allocation, is_branch, is_load_store, weighted
@@ -88,6 +88,13 @@ def upsert_costs(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
     return cost_table(both)
 
 
+def compact_costs(batches: DataFrame) -> DataFrame:
+    """The cost table of all ``batches``, with the number of older writes that each row supersedes."""
+    latest = F.max_by(F.struct("cost", "ts", "seq"), F.struct("ts", "seq"))
+    return batches.dropDuplicates(["query", "seq"]).groupBy("query").agg(
+        latest.alias("r"), (F.count("*") - 1).alias("superseded")).select("query", "r.*", "superseded")
+
+
 def lookup_costs(requests: DataFrame, table: DataFrame) -> DataFrame:
     """Each distinct request with the stored cost for its exact query, if any."""
     reqs = distinct_requests(requests).select("request_id", "query")
@@ -186,3 +193,23 @@ def strategy_savings(cost_log: DataFrame) -> DataFrame:
     # Solves by the cheapest strategy differ from its mean by 0 in total, so all solves can be summed.
     return sums.select("puzzle_name", "n_solves", *means, best.alias("best_strategy"),
                        (F.col("total") - F.col("n_solves") * lowest).alias("saving"))
+
+
+def method_cost_profile(block_hits: DataFrame, instructions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Cost that each method of the solver causes under each strategy, and its share.
+
+    A block belongs to the method of its first instruction. Requests that are
+    missing, malformed or name no strategy form a group of their own (null).
+    Repeated profile rows count once, hits of unknown blocks not at all.
+    """
+    methods = instructions.groupBy("block_id").agg(F.min_by("method", "pos").alias("method"))
+    blocks = instruction_mix(instructions).join(methods, "block_id").select(
+        "block_id", "method", weighted(*[F.col(c) for c in COUNTERS]).alias("unit"))
+    spent = (block_hits.dropDuplicates().join(blocks, "block_id")
+             .groupBy("request_id", "method").agg(F.sum(F.col("hits") * F.col("unit")).alias("cost")))
+    asked = with_params(requests).select("request_id", F.col("p.strategy").alias("strategy"))
+    profile = spent.join(asked, "request_id", "left").groupBy("strategy", "method").agg(
+        F.count("*").alias("n_requests"), F.sum("cost").alias("cost"))
+    total = F.sum("cost").over(Window.partitionBy("strategy"))
+    return profile.select("strategy", "method", "n_requests", "cost",
+                          F.when(total != 0, F.col("cost") / total).alias("share"))

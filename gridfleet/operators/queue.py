@@ -20,11 +20,19 @@ RECORD_COLUMNS = ["fleet_id", "line_no", "parsed", "ts", "level", "tag", "messag
                   "event", "request_id", "pending"]
 
 
-def parse_service_log(lines: DataFrame) -> DataFrame:
-    """One typed record per log line; lines that do not parse keep parsed = false."""
-    return lines.select("fleet_id", "line_no", parse_line("value").alias("r")).select(
-        "fleet_id", "line_no", "r.*"
-    )
+def parse_service_log(lines: DataFrame, keep_unparsed: bool = False) -> DataFrame:
+    """One typed record per log line; lines that do not parse keep parsed = false.
+
+    ``keep_unparsed`` adds column ``value`` with the text of those lines.
+    """
+    records = lines.select("fleet_id", "line_no", parse_line("value").alias("r"), "value")
+    text = [F.when(~F.col("r.parsed"), F.col("value")).alias("value")] if keep_unparsed else []
+    return records.select("fleet_id", "line_no", "r.*", *text)
+
+
+def unparsed_lines(records: DataFrame) -> DataFrame:
+    """The log lines that did not parse, as they were, from records that keep them."""
+    return records.where(~F.col("parsed")).select("fleet_id", "line_no", "value")
 
 
 def queue_events(records: DataFrame) -> DataFrame:

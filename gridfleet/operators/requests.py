@@ -79,6 +79,20 @@ def boards_to_json(requests: DataFrame) -> DataFrame:
     )
 
 
+def distinct_boards(requests: DataFrame) -> DataFrame:
+    """Admitted boards, equal ones once: (board_text, puzzle_id, n, board, n_requests, n_names).
+
+    ``puzzle_id`` is the lowest request id with the board.
+    """
+    sent = admitted(requests).where("ok").select(
+        "request_id", F.col("p.puzzle_name").alias("name"), board_json(F.col("board")).alias("board_text"))
+    by_name = sent.groupBy("board_text", "name").agg(
+        F.min("request_id").alias("puzzle_id"), F.count("*").alias("n_requests"))
+    return by_name.groupBy("board_text").agg(
+        F.min("puzzle_id").alias("puzzle_id"), F.sum("n_requests").alias("n_requests"), F.count("*").alias("n_names"),
+    ).withColumn("board", parse_board("board_text")).withColumn("n", F.size("board"))
+
+
 def ingest_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests as stored, with the admission verdict and reason."""
     return admitted(requests).select(
@@ -141,3 +155,24 @@ def solve_time_percentiles(assignments: DataFrame, requests: DataFrame) -> DataF
             .agg(F.max("n").alias("n"), *[F.min(F.when(F.col("r.p") == p, F.col("ms"))).alias(f"p{p}_ms")
                                           for p in (50, 90, 99)])
             .select("g.strategy", "g.n1", "n", "p50_ms", "p90_ms", "p99_ms"))
+
+
+def request_trace(requests: DataFrame, waits: DataFrame, assignments: DataFrame) -> DataFrame:
+    """One record per request: admission, queue wait, dispatches, answering worker and times in ms.
+
+    The dispatch that ended first gave the answer; of several, the one that
+    started last, then the lowest instance. ``waits`` comes from ``queue_wait``.
+    Dispatches and waits of unknown requests give no row.
+    """
+    key = ["fleet_id", "request_id"]
+    # Struct order: earliest end, then latest start, then lowest instance.
+    ended = F.when(F.col("end_ts").isNotNull(), F.struct(
+        "end_ts", (-F.unix_micros("start_ts")).alias("recent"), "instance_id", "start_ts"))
+    sent = assignments.groupBy(*key).agg(F.count("*").alias("attempts"), F.min(ended).alias("a"))
+    asked = admitted(requests).select(*key, "ts", "error")
+    outcome = (F.when(F.col("a").isNotNull(), "answered").when(F.col("attempts") > 0, "unfinished")
+               .otherwise("not_dispatched"))
+    return asked.join(waits.select(*key, "wait_ms"), key, "left").join(sent, key, "left").select(
+        "request_id", "fleet_id", "ts", "error", "wait_ms", F.coalesce("attempts", F.lit(0)).alias("attempts"),
+        "a.instance_id", millis_between("a.end_ts", "a.start_ts").alias("solve_ms"),
+        millis_between("a.end_ts", "ts").alias("total_ms"), outcome.alias("outcome"))

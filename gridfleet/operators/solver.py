@@ -98,27 +98,32 @@ def _children(b: np.ndarray, cand: np.ndarray, n: int) -> list[np.ndarray]:
     return out
 
 
-def search(board: np.ndarray, cand: np.ndarray, n: int, budget: int) -> list[tuple[np.ndarray, bool]]:
+def search(board: np.ndarray, cand: np.ndarray, n: int, budget: int,
+           wanted: int = 1) -> list[tuple[np.ndarray, bool]]:
     """Depth-first search below one propagated board, smallest branch first, for at most ``budget`` expansions.
 
-    Returns [(completion, True)] - the smallest completion below the board -
-    or, when the budget runs out first, the boards not yet expanded (all larger
-    than everything explored), or [] when the subtree has no completion.
+    Returns (completion, True) for the ``wanted`` smallest completions below the
+    board. If fewer are found, all are returned; when the budget ran out, the
+    boards not yet expanded (all larger than everything explored) follow as
+    (board, False).
     """
     stack = list(reversed(_children(board, cand, n)))
-    spent = 0
+    spent, found = 0, []
     while stack and spent < budget:
         b, alive, c = propagate(stack.pop()[None, :], n)
         spent += 1
         if not alive[0]:
             continue
         if not (b[0] == 0).any():
-            return [(b[0], True)]
-        stack.extend(reversed(_children(b[0], c[0], n)))
-    return [(x, False) for x in stack]
+            found.append((b[0], True))
+            if len(found) == wanted:
+                return found
+        else:
+            stack.extend(reversed(_children(b[0], c[0], n)))
+    return found + [(x, False) for x in stack]
 
 
-def expand_with(budget: int):
+def expand_with(budget: int, wanted: int = 1):
     """mapInPandas step: propagate a batch of boards together, then search each open one a bounded amount."""
     def expand(batches):
         for pdf in batches:
@@ -132,7 +137,7 @@ def expand_with(budget: int):
                     b, alive, cand = propagate(boards[start:start + step], n)
                     for i in np.nonzero(alive)[0]:
                         open_board = (b[i] == 0).any()
-                        for node, complete in search(b[i], cand[i], n, budget) if open_board else [(b[i], True)]:
+                        for node, complete in search(b[i], cand[i], n, budget, wanted) if open_board else [(b[i], True)]:
                             out.append((ids[start + i], n, node.astype(np.int32), complete))
             yield pd.DataFrame(out, columns=["puzzle_id", "n", "b", "complete"])
     return expand
@@ -160,9 +165,9 @@ def solve_boards(
             F.flatten(F.when(column_major, _transpose(F.col("board"))).otherwise(F.col("board"))).alias("b"),
         )
     )
-    frontier = prepared.where(~F.col("conflict")).select(
-        "puzzle_id", "n", "b", F.lit(False).alias("complete"), F.lit(True).alias("active")
-    )
+    # Popular boards are sent again and again; each is searched once per cell order.
+    distinct = cut_lineage(prepared.where(~F.col("conflict")).groupBy("n", "b").agg(F.min("puzzle_id").alias("puzzle_id")))
+    frontier = distinct.select("puzzle_id", "n", "b", F.lit(False).alias("complete"), F.lit(True).alias("active"))
     by_puzzle = Window.partitionBy("puzzle_id")
     ranked_w = by_puzzle.orderBy("b")
     solved_parts: list[DataFrame] = []
@@ -186,22 +191,55 @@ def solve_boards(
         frontier = cut_lineage(frontier)
     spark = puzzles.sparkSession
     solved = _union(solved_parts, spark, "puzzle_id BIGINT, b ARRAY<INT>")
-    grid = _unflatten(F.col("b"), F.col("n"))
+    answers = distinct.drop("n").join(solved.withColumnRenamed("b", "answer"), "puzzle_id").drop("puzzle_id")
+    grid = _unflatten(F.col("answer"), F.col("n"))
     solution = F.when(column_major, _transpose(grid)).otherwise(grid)
-    result = prepared.drop("b").join(solved, "puzzle_id", "left")
+    result = prepared.join(answers, "b", "left")
     status = (
         F.when(F.col("conflict"), "conflict")
-        .when(F.col("b").isNotNull(), "solved")
+        .when(F.col("answer").isNotNull(), "solved")
         .otherwise("unsolvable")
     )
     sol = (
         F.when(F.col("conflict"), F.col("board"))
-        .when(F.col("b").isNotNull(), solution)
+        .when(F.col("answer").isNotNull(), solution)
         .otherwise(F.col("board"))
     )
     return result.select("puzzle_id", "strategy", status.alias("status"), sol.alias("solution"))
 
 
+def count_completions(puzzles: DataFrame, enough: int = 2, active: int = 8, search_budget: int = 256) -> DataFrame:
+    """(puzzle_id, n, board) -> (puzzle_id, completions), counted no further than ``enough``.
+
+    Boards of every size are searched until they have ``enough`` completions or
+    nothing is left to try; boards whose clues repeat have none.
+    """
+    prepared = cut_lineage(conflict(puzzles).select("puzzle_id", "n", F.flatten("board").alias("b"), "conflict"))
+    frontier = prepared.where(~F.col("conflict")).select(
+        "puzzle_id", "n", "b", F.lit(False).alias("complete"), F.lit(True).alias("active"))
+    by_puzzle = Window.partitionBy("puzzle_id")
+    counted = []
+    tasks = 4 * puzzles.sparkSession.sparkContext.defaultParallelism
+    while not frontier.isEmpty():
+        grown = (frontier.where("active").select("puzzle_id", "n", "b").repartition(tasks, "puzzle_id", "b")
+                 .mapInPandas(expand_with(search_budget, enough), NODE_SCHEMA))
+        nodes = grown.unionByName(frontier.where("not active").select("puzzle_id", "n", "b", "complete"))
+        # Boards with the fewest blanks are nearest to a completion; completions come first.
+        blanks = F.size(F.filter("b", lambda d: d == 0))
+        ranked = cut_lineage(nodes.withColumns({
+            "found": F.count_if("complete").over(by_puzzle), "size": F.count("*").over(by_puzzle),
+            "place": F.row_number().over(by_puzzle.orderBy(blanks, "b"))}))
+        settled = (F.col("found") >= enough) | (F.col("found") == F.col("size"))
+        counted.append(ranked.where(settled & (F.col("place") == 1)).select(
+            "puzzle_id", F.least("found", F.lit(enough)).alias("found")))
+        frontier = ranked.where(~settled).select(
+            "puzzle_id", "n", "b", "complete",
+            (~F.col("complete") & (F.col("place") <= F.col("found") + active)).alias("active"))
+    found = _union(counted, puzzles.sparkSession, "puzzle_id BIGINT, found BIGINT")
+    return prepared.join(found, "puzzle_id", "left").select(
+        "puzzle_id", F.coalesce("found", F.lit(0)).cast("int").alias("completions"))
+
+
 def _union(parts: list[DataFrame], spark, schema: str) -> DataFrame:
     out = spark.createDataFrame([], schema)
     for p in parts:

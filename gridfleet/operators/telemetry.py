@@ -97,17 +97,26 @@ def hourly_metric(samples: DataFrame, p: float = 0.5) -> DataFrame:
     )
 
 
-def classify_load(util: DataFrame, low: float = 40.0, high: float = 60.0) -> DataFrame:
+def classify_load(util: DataFrame, low: float = 40.0, high: float = 60.0, time: str = "eval_ts") -> DataFrame:
     """Overloaded if utilisation >= high, else underloaded if <= low, else normal."""
     u = F.col("utilisation")
     state = (
         F.when(u >= high, "overloaded").when(u <= low, "underloaded").otherwise("normal")
     )
-    return util.select(*INSTANCE, "eval_ts", "utilisation", state.alias("state"))
+    return util.select(*INSTANCE, time, "utilisation", state.alias("state"))
 
 
-def scaling_advice(states: DataFrame, min_n: int = 1, max_n: int = 5) -> DataFrame:
-    """The fleet vote per evaluation time; normal instances are counted but do not vote."""
+def vote_counts() -> list[Column]:
+    """Aggregates that a fleet's vote needs of its instances' states."""
+    return [
+        F.count("*").cast("int").alias("n_workers"),
+        F.count_if(F.col("state") == "overloaded").cast("int").alias("n_over"),
+        F.count_if(F.col("state") == "underloaded").cast("int").alias("n_under"),
+    ]
+
+
+def vote(counts: DataFrame, min_n: int = 1, max_n: int = 5) -> DataFrame:
+    """Balance and action from the ``vote_counts`` of a fleet at one evaluation time."""
     over, under, n = F.col("n_over"), F.col("n_under"), F.col("n_workers")
     balance = (
         F.when((over > 0) & (under > 0), "imbalanced")
@@ -120,16 +129,13 @@ def scaling_advice(states: DataFrame, min_n: int = 1, max_n: int = 5) -> DataFra
         .when((under > over) & (n > min_n), "in")
         .otherwise("hold")
     )
-    return (
-        states.groupBy("fleet_id", "eval_ts")
-        .agg(
-            F.count("*").cast("int").alias("n_workers"),
-            F.count_if(F.col("state") == "overloaded").cast("int").alias("n_over"),
-            F.count_if(F.col("state") == "underloaded").cast("int").alias("n_under"),
-        )
-        .select("fleet_id", "eval_ts", "n_workers", "n_over", "n_under",
-                balance.alias("balance"), action.alias("action"))
-    )
+    return counts.select("fleet_id", "eval_ts", "n_workers", "n_over", "n_under",
+                         balance.alias("balance"), action.alias("action"))
+
+
+def scaling_advice(states: DataFrame, min_n: int = 1, max_n: int = 5) -> DataFrame:
+    """The fleet vote per evaluation time; normal instances are counted but do not vote."""
+    return vote(states.groupBy("fleet_id", "eval_ts").agg(*vote_counts()), min_n, max_n)
 
 
 def fleet_scaling_advice(samples: DataFrame, **kwargs) -> DataFrame:

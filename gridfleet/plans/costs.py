@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridfleet.functions.timeutil import MICROS_PER_SECOND, utc_floor
+from gridfleet.operators import cost_fit
 from gridfleet.operators import cost_model as cm
 from gridfleet.operators import costs as co
-from gridfleet.plans.common import instant, table, write_result
+from gridfleet.plans.common import instant, micros_literal, table, write_result
+from gridfleet.plans.requests import _DISTINCT, _PIECES
 from gridfleet.session import job_dir
-from gridfleet.plans.requests import _PIECES
 from gridfleet.sources import cost_log_text, versioned
+from gridfleet.sources.batches import BatchTable
+
+DAY_SECONDS = 86_400
 
 
 def instruction_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -97,6 +102,17 @@ def strategy_savings(spark: SparkSession, root: str) -> DataFrame:
     return co.strategy_savings(table(spark, root, "cost_log"))
 
 
+def method_cost_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which methods of the solver cause the cost under each strategy."""
+    return co.method_cost_profile(
+        table(spark, root, "block_hits"), table(spark, root, "instructions"), table(spark, root, "requests"))
+
+
+def predictor_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Start settings for the online cost models, from all recorded costs."""
+    return cost_fit.predictor_settings(_log(spark, root))
+
+
 def upsert_costs(spark: SparkSession, root: str, split="2026-03-09 00:00:00",
                  table_root: str | None = None) -> DataFrame:
     """Merge the log's later records into the table built from its earlier ones, as a new version."""
@@ -104,21 +120,33 @@ def upsert_costs(spark: SparkSession, root: str, split="2026-03-09 00:00:00",
     log = _log(spark, root)
     base = table_root or job_dir(spark, "cost_table")
     if versioned.read_latest(spark, base) is None:
-        versioned.write_version(co.cost_table(log.where(F.col("ts") < at)), base)
-    existing = versioned.read_latest(spark, base)
-    merged = co.upsert_costs(existing, log.where(~(F.col("ts") < at)))
-    return spark.read.parquet(versioned.write_version(merged, base))
+        versioned.update(spark, base, lambda table: co.upsert_costs(table, log.where(F.col("ts") < at)))
+    later = log.where(~(F.col("ts") < at))
+    return spark.read.parquet(versioned.update(spark, base, lambda table: co.upsert_costs(table, later)))
+
+
+def compact_cost_table(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Append the log day by day, then compact: the current cost per query, and how many older ones went."""
+    log = _log(spark, root)
+    costs = BatchTable(spark, table_root or job_dir(spark, "cost_batches"))
+    days = log.select(F.unix_micros(utc_floor("ts", DAY_SECONDS)).alias("start")).distinct().collect()
+    for (start,) in days:
+        end = start + DAY_SECONDS * MICROS_PER_SECOND
+        costs.append(log.where((F.col("ts") >= micros_literal(start)) & (F.col("ts") < micros_literal(end)))
+                     .select("query", "cost", "ts", "seq"))
+    compacted = costs.compact(co.compact_costs)
+    if compacted is None:
+        return co.compact_costs(log)
+    costs.remove_replaced()
+    return compacted
 
 
 def record_request_costs(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
     """Weighted costs of profiled requests upserted into the query-keyed table (a new version)."""
-    base = table_root or job_dir(spark, "request_cost_table")
-    existing = versioned.read_latest(spark, base)
-    merged = co.record_request_costs(
-        table(spark, root, "block_hits"), table(spark, root, "instructions"), table(spark, root, "requests"),
-        existing,
-    )
-    return spark.read.parquet(versioned.write_version(merged, base)).select("query", "cost", "request_id")
+    sources = [table(spark, root, name) for name in ("block_hits", "instructions", "requests")]
+    path = versioned.update(spark, table_root or job_dir(spark, "request_cost_table"),
+                            lambda existing: co.record_request_costs(*sources, existing))
+    return spark.read.parquet(path).select("query", "cost", "request_id")
 
 
 def write_cost_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -183,6 +211,11 @@ FROM dr LEFT JOIN (SELECT * FROM m WHERE rn = 1) m USING (request_id)
 
 UPSERT_COSTS_SQL = f"WITH {_TABLE} SELECT query, cost, ts, seq FROM latest"
 
+COMPACT_COST_TABLE_SQL = f"WITH {_TABLE}" + """
+, n AS (SELECT query, count(DISTINCT seq) - 1 AS superseded FROM cost_log GROUP BY 1)
+SELECT query, cost, ts, seq, superseded FROM latest JOIN n USING (query)
+"""
+
 READ_COST_LOG_SQL = "SELECT query, cost FROM cost_log"
 
 WRITE_COST_LOG_SQL = """
@@ -191,6 +224,15 @@ UNION ALL
 SELECT 'Cost: ' || CAST(cost AS VARCHAR) FROM cost_log
 """
 
+METHOD_COST_PROFILE_SQL = f"WITH {_MIX}, {_DISTINCT}, {_PIECES}" + """
+, m AS (SELECT block_id, arg_min(method, pos) AS method FROM instructions GROUP BY 1),
+x AS (SELECT strategy, method, request_id, hits * (1000 * alloc + 5 * load_store + 4 * branch + 3 * other) AS cost
+      FROM h JOIN mix4 USING (block_id) JOIN m USING (block_id) LEFT JOIN q USING (request_id)),
+g AS (SELECT strategy, method, count(DISTINCT request_id) AS n_requests, CAST(sum(cost) AS BIGINT) AS cost
+      FROM x GROUP BY 1, 2)
+SELECT *, cost / nullif(sum(cost) OVER (PARTITION BY strategy), 0) AS share FROM g
+"""
+
 RECORD_REQUEST_COSTS_SQL = f"WITH {_MIX}, {_TABLE}" + """
 , j AS (SELECT dr.query, w.cost, w.request_id,
                row_number() OVER (PARTITION BY dr.query ORDER BY dr.ts DESC, w.request_id DESC) AS rn

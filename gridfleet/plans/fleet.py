@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridfleet.operators import fleet as fl
 from gridfleet.operators import health as hl
+from gridfleet.operators.fleet_size import replay_fleet_size, scaling_decisions
 from gridfleet.plans.common import instant, midpoint, table, write_result
+from gridfleet.plans.logs import backlog_alerts
+from gridfleet.plans.telemetry import fleet_scaling_advice
 
 
 def _at(spark: SparkSession, root: str, at):
@@ -38,6 +41,12 @@ def dispatch_snapshot(spark: SparkSession, root: str, at=None) -> DataFrame:
     )
 
 
+def fleet_size_replay(spark: SparkSession, root: str, min_n: int = 1, max_n: int = 5) -> DataFrame:
+    """The size each fleet would have had, had every scaling decision been followed."""
+    decisions = scaling_decisions(fleet_scaling_advice(spark, root, write=False), backlog_alerts(spark, root))
+    return replay_fleet_size(decisions, min_n, max_n)
+
+
 def load_timeline(spark: SparkSession, root: str) -> DataFrame:
     return fl.load_timeline(table(spark, root, "assignments"))
 

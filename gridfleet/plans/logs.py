@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridfleet.operators import queue as qu
 from gridfleet.plans.common import table, write_result
@@ -21,12 +20,10 @@ def ingest_service_log(spark: SparkSession, root: str, out: str | None = None) -
     one record, and unparsed ones keep their text in the quarantine.
     """
     base = out or job_dir(spark, "ingest_service_log")
-    lines = table(spark, root, "service_log")
-    parsed = qu.parse_service_log(lines)
+    parsed = qu.parse_service_log(table(spark, root, "service_log"), keep_unparsed=True)
     result = write_result(parsed, "ingest_service_log", path=f"{base}/records")
-    bad = lines.join(result.where(~F.col("parsed")).select("line_no", "fleet_id"), ["fleet_id", "line_no"], "left_semi")
-    bad.write.mode("errorifexists").parquet(f"{base}/quarantine")
-    return result
+    qu.unparsed_lines(result).write.mode("errorifexists").parquet(f"{base}/quarantine")
+    return result.drop("value")
 
 
 def queue_depth(spark: SparkSession, root: str) -> DataFrame:

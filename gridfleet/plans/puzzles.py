@@ -11,7 +11,7 @@ from gridfleet.operators import requests as rq
 from gridfleet.operators import solver as sv
 from gridfleet.plans.common import table, write_result
 from gridfleet.plans.requests import ADMITTED_SQL
-from gridfleet.session import job_dir
+from gridfleet.session import cut_lineage, job_dir
 
 
 def puzzles(spark: SparkSession, root: str) -> DataFrame:
@@ -82,6 +82,15 @@ def solve_requests(spark: SparkSession, root: str, out: str | None = None) -> Da
     return spark.read.parquet(f"{base}/answers")
 
 
+def puzzle_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct board, how often it was sent, and whether it has no, one or several solutions."""
+    boards = cut_lineage(rq.distinct_boards(table(spark, root, "requests")))
+    counts = sv.count_completions(boards.select("puzzle_id", "n", "board"))
+    return boards.join(counts, "puzzle_id").select(
+        "board_text", "n", F.size(F.filter(F.flatten("board"), lambda d: d == 0)).alias("blanks"), "n_requests", "n_names",
+        F.element_at(F.array(F.lit("none"), F.lit("one"), F.lit("several")), F.col("completions") + 1).alias("completions"))
+
+
 _CELLS = ADMITTED_SQL + """
 , cells AS (SELECT puzzle_id, n, CAST(floor(sqrt(n)) AS INTEGER) AS bs, pos, flatten(board)[pos + 1] AS digit
             FROM (SELECT puzzle_id, n, board, unnest(range(n * n)) AS pos FROM adm)),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gridfleet.functions.timeutil import utc_day
 from gridfleet.operators import requests as rq
+from gridfleet.operators.queue import parse_service_log, queue_wait
 from gridfleet.plans.common import table, write_result
+from gridfleet.plans.logs import QUEUE_WAIT_SQL
 from gridfleet.session import job_dir
 
 
@@ -43,6 +45,13 @@ def solve_time_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return rq.solve_time_percentiles(table(spark, root, "assignments"), requests(spark, root))
 
 
+def request_trace(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each request, from the queue to the answer; written as a table."""
+    waits = queue_wait(parse_service_log(table(spark, root, "service_log")))
+    return write_result(rq.request_trace(requests(spark, root), waits, table(spark, root, "assignments")),
+                        "request_trace")
+
+
 def ingest_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct requests with their verdict; admitted ones stored by UTC date, rejected ones quarantined.
 
@@ -150,3 +159,18 @@ ADMITTED_SQL = f"WITH {_DISTINCT}, {_PIECES}" + _BOARDS + """
 """
 
 BOARDS_TO_JSON_SQL = ADMITTED_SQL + "SELECT puzzle_id AS request_id, CAST(to_json(board) AS VARCHAR) AS board_text FROM adm"
+
+REQUEST_TRACE_SQL = f"WITH {_DISTINCT}, {_PIECES}" + _BOARDS + f"""
+, w AS ({QUEUE_WAIT_SQL}),
+a AS (SELECT *, row_number() OVER (PARTITION BY fleet_id, request_id
+                                   ORDER BY end_ts NULLS LAST, start_ts DESC, instance_id) AS place,
+             count(*) OVER (PARTITION BY fleet_id, request_id) AS attempts FROM assignments)
+SELECT v.request_id, v.fleet_id, v.ts, v.verdict AS error, w.wait_ms, coalesce(a.attempts, 0) AS attempts,
+       CASE WHEN end_ts IS NOT NULL THEN a.instance_id END AS instance_id,
+       (epoch_us(end_ts) - epoch_us(start_ts)) / 1000.0 AS solve_ms,
+       (epoch_us(end_ts) - epoch_us(v.ts)) / 1000.0 AS total_ms,
+       CASE WHEN end_ts IS NOT NULL THEN 'answered' WHEN attempts > 0 THEN 'unfinished'
+            ELSE 'not_dispatched' END AS outcome
+FROM verdict v LEFT JOIN w ON w.fleet_id = v.fleet_id AND w.request_id = v.request_id
+LEFT JOIN a ON a.fleet_id = v.fleet_id AND a.request_id = v.request_id AND a.place = 1
+"""

@@ -53,3 +53,12 @@ def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder in one step; fails if ``target`` exists, where a plain rename may move into it."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    place = fs.Path(target)
+    context = fs.FileContext.getFileContext(place.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_options = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 0)
+    context.rename(fs.Path(source), place, no_options)

@@ -4,17 +4,20 @@ Parquet has no MERGE, so an upsert reads the latest version, merges in Spark and
 writes the result as the next version. The new version is written under a
 temporary name and renamed into place only when complete, so readers - who
 always pick the highest complete version - never see a partly written table,
-and a version being read is never overwritten.
+and a version being read is never overwritten. The rename fails if another
+writer took the number first; the merge then starts again from that version.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from gridfleet.session import hadoop_fs
+from gridfleet.session import hadoop_fs, rename_new
 
 VERSION = re.compile(r"^v=(\d{8})$")
 
@@ -37,37 +40,23 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/v={vs[-1]:08d}") if vs else None
 
 
-def write_version(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the next version of the table at ``root`` and return its path."""
-    spark = df.sparkSession
-    vs = versions(spark, root)
-    nxt = (vs[-1] + 1) if vs else 1
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, src = hadoop_fs(spark, staging)
-    _, dst = hadoop_fs(spark, f"{root}/v={nxt:08d}")
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish version {nxt} of {root}")
-    return f"{root}/v={nxt:08d}"
-
+def update(spark: SparkSession, root: str, build: Callable[[DataFrame | None], DataFrame],
+           attempts: int = 10) -> str:
+    """Write ``build(newest version or None)`` as the next version and return its path.
 
-def write_batch_version(build, spark: SparkSession, root: str, batch_id: int) -> str:
-    """Publish version ``batch_id + 1`` built from the newest version below it.
-
-    ``build(existing_or_None) -> DataFrame``. If that version is already
-    published (the batch ran before), nothing is written.
+    No concurrent update is lost: if another writer publishes first, this one
+    builds again from the newer version.
     """
-    target = batch_id + 1
-    vs = versions(spark, root)
-    path = f"{root}/v={target:08d}"
-    if target in vs:
-        return path
-    below = [v for v in vs if v < target]
-    existing = spark.read.parquet(f"{root}/v={below[-1]:08d}") if below else None
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
-    build(existing).write.mode("errorifexists").parquet(staging)
-    fs, src = hadoop_fs(spark, staging)
-    _, dst = hadoop_fs(spark, path)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish version {target} of {root}")
-    return path
+    for attempt in range(attempts):
+        vs = versions(spark, root)
+        newest = vs[-1] if vs else 0
+        path = f"{root}/v={newest + 1:08d}"
+        staging = f"{root}/_staging-{uuid.uuid4().hex}"
+        build(spark.read.parquet(f"{root}/v={newest:08d}") if vs else None).write.parquet(staging)
+        try:
+            rename_new(spark, staging, path)
+            return path
+        except Py4JJavaError:
+            if attempt + 1 == attempts or newest + 1 not in versions(spark, root):
+                raise
+    raise ValueError("attempts must be positive")

@@ -15,7 +15,8 @@ Each micro-batch (in ``foreachBatch``) works on a static DataFrame:
 A batch that runs again after a failure finds its version published and only
 rewrites its own output folder, so restarts neither lose nor double rows.
 Repeated request rows are dropped by request id in the pool, and copies that
-arrive after their original was released are older than the frontier.
+arrive after their original was released are older than the frontier. A request
+that arrives later than allowed gets no estimate; it goes to the folder ``late``.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gridfleet.operators import cost_model as cm
 from gridfleet.operators import costs as co
-from gridfleet.session import hadoop_fs
+from gridfleet.session import hadoop_fs, rename_new
 from gridfleet.sources import versioned
 from gridfleet.sources.tables import read_stream
 from gridfleet.streaming.jobs import read_batches, run_to_end
@@ -53,13 +54,11 @@ def _publish(spark: SparkSession, root: str, target: int, tables: dict[str, Data
         df.write.mode("errorifexists").parquet(f"{staging}/{name}")
     fs, src = hadoop_fs(spark, staging)
     fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(src, "_SUCCESS")).close()
-    _, dst = hadoop_fs(spark, f"{root}/v={target:08d}")
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish state version {target}")
+    rename_new(spark, staging, f"{root}/v={target:08d}")
 
 
 def estimates_batch(batch: DataFrame, batch_id: int, cost_log: DataFrame, state_root: str, out: str,
-                    lateness_us: int) -> None:
+                    late_out: str, lateness_us: int) -> None:
     spark = batch.sparkSession
     target = batch_id + 1
     weights, pool, (max_us, released_us) = _state(spark, state_root, target)
@@ -67,6 +66,10 @@ def estimates_batch(batch: DataFrame, batch_id: int, cost_log: DataFrame, state_
     looked = co.costs_as_of(batch, cost_log).select("request_id", F.col("stored_cost").alias("y"))
     fresh = feats.join(looked, "request_id").select("request_id", "strategy", "ts", "un", "n1", "n2", "y")
     if released_us is not None:
+        # Copies of requests that have their estimate already are no late ones.
+        known = read_batches(spark, out, cm.ESTIMATE_SCHEMA).select("request_id")
+        late = fresh.where(F.unix_micros("ts") < released_us).join(known, "request_id", "left_anti")
+        late.write.mode("overwrite").parquet(f"{late_out}/batch_id={batch_id:012d}")
         fresh = fresh.where(F.unix_micros("ts") >= released_us)
     fresh = fresh.persist()
     newest = fresh.agg(F.max(F.unix_micros("ts")).alias("m")).first()["m"]
@@ -99,7 +102,8 @@ def stream_cost_estimates(spark: SparkSession, source: str, cost_log: DataFrame,
     state_root = f"{checkpoint}/model-state"
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        estimates_batch(batch, batch_id, cost_log, state_root, f"{out}/estimates", lateness_s * 1_000_000)
+        estimates_batch(batch, batch_id, cost_log, state_root, f"{out}/estimates",
+                        f"{out}/late", lateness_s * 1_000_000)
 
     q = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{checkpoint}/stream").trigger(
         availableNow=True).start()

@@ -12,6 +12,7 @@ from gridfleet.operators import queue as qu
 from gridfleet.operators.sequences import debounce
 from gridfleet.plans import fleet as fjobs
 from gridfleet.plans import logs as ljobs
+from gridfleet.plans.telemetry import fleet_scaling_advice
 from tests.oracle import assert_matches
 
 CASES = [
@@ -117,3 +118,18 @@ def test_rank_order(spark):
 
 def test_fleet_health_summary(spark, sf001):
     assert assert_matches(fjobs.fleet_health_summary(spark, sf001), sf001, fjobs.FLEET_HEALTH_SUMMARY_SQL) > 0
+
+
+def test_fleet_size_replay_matches_a_plain_loop(spark, sf001, odd):
+    for root, (low, high) in ((sf001, (1, 5)), (odd, (2, 3))):
+        votes = [(r.fleet_id, r.eval_ts, 0, "cpu", 1 if r.n_over > r.n_under else -1)
+                 for r in fleet_scaling_advice(spark, root, write=False).where("n_over <> n_under").collect()]
+        alerts = [(r.fleet_id, r.ts, 1, "backlog", 1) for r in ljobs.backlog_alerts(spark, root).collect()]
+        want, sizes = [], {}
+        for fleet, ts, _, source, change in sorted(votes + alerts):
+            size = sizes.get(fleet, low)
+            applied = low <= size + change <= high
+            sizes[fleet] = size + change * applied
+            want.append((fleet, ts, source, change, applied, sizes[fleet]))
+        got = fjobs.fleet_size_replay(spark, root, low, high).collect()
+        assert votes and sorted(map(tuple, got)) == sorted(want)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import json
 import random
 
 import pytest
@@ -152,8 +153,6 @@ def test_solutions_are_valid_and_keep_clues(spark, sf0001):
 
 
 def test_solve_requests_answers(spark, sf0001):
-    import json
-
     answers = {r["request_id"]: r for r in pjobs.solve_requests(spark, sf0001).collect()}
     verdicts = {r["request_id"]: r for r in rjobs.validate_puzzles(spark, sf0001).collect()}
     boards = {r["request_id"]: r["board"] for r in rjobs.parse_boards(spark, sf0001).collect()}
@@ -170,3 +169,27 @@ def test_solve_requests_answers(spark, sf0001):
             assert all(0 not in row for row in grid)
         else:
             assert grid == boards[rid]
+
+
+def test_completions_match_brute_force(spark):
+    rng = random.Random(11)
+    base = [[1, 2, 3, 4], [3, 4, 1, 2], [2, 1, 4, 3], [4, 3, 2, 1]]
+    boards = [[[0 if rng.random() < share else d for d in row] for row in base] for share in (0, 0.5, 0.7, 0.8, 1) for _ in range(8)]
+    for g in boards[8:20:3]:
+        g[rng.randrange(4)][rng.randrange(4)] = rng.randrange(1, 5)
+    puzzles = spark.createDataFrame([(i, 4, g) for i, g in enumerate(boards)], "puzzle_id long, n int, board array<array<int>>")
+    repeats = {r.request_id for r in pz.check_boards(puzzles).where("has_conflict").collect()}
+    want = {i: 0 if i in repeats else min(2, sum(1 for _ in _completions(g))) for i, g in enumerate(boards)}
+    assert set(want.values()) == {0, 1, 2}
+    for budget, active in ((1, 1), (256, 8)):
+        got = sv.count_completions(puzzles, search_budget=budget, active=active).collect()
+        assert {r.puzzle_id: r.completions for r in got} == want
+
+
+def test_puzzle_catalogue(spark, sf0001):
+    rows = pjobs.puzzle_catalogue(spark, sf0001).collect()
+    admitted = rjobs.validate_puzzles(spark, sf0001).where("ok").count()
+    assert sum(r.n_requests for r in rows) == admitted and len({r.board_text for r in rows}) == len(rows)
+    for r in rows:
+        cells = [d for line in json.loads(r.board_text) for d in line]
+        assert (r.n ** 2, r.blanks) == (len(cells), cells.count(0)) and 1 <= r.n_names <= r.n_requests

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gridfleet.functions.boards import parse_board
 from gridfleet.functions.logs import parse_line
 from gridfleet.functions.query_string import add_query_params
+from gridfleet.operators import cost_fit
 from gridfleet.operators import cost_model as cm
 from gridfleet.operators import costs as co
 from gridfleet.operators import requests as rq
@@ -34,6 +37,9 @@ CASES = [
     (cjobs.write_cost_log, cjobs.WRITE_COST_LOG_SQL),
     (cjobs.record_request_costs, cjobs.RECORD_REQUEST_COSTS_SQL),
     (cjobs.cost_by_puzzle_size, cjobs.COST_BY_PUZZLE_SIZE_SQL),
+    (cjobs.method_cost_profile, cjobs.METHOD_COST_PROFILE_SQL),
+    (cjobs.compact_cost_table, cjobs.COMPACT_COST_TABLE_SQL),
+    (rjobs.request_trace, rjobs.REQUEST_TRACE_SQL),
 ]
 
 
@@ -252,3 +258,71 @@ def test_strategy_savings(spark):
     log = spark.createDataFrame(rows + rows[:3], "query string, cost long, ts timestamp, seq long, instance_id long")
     assert {tuple(r) for r in co.strategy_savings(log).collect()} == {
         ("a", 4, 20.0, None, 7.0, "CP", 26.0), ("b", 2, 4.0, 4.0, None, "BFS", 0.0)}
+
+
+def _log(spark, rows):
+    at = dt.datetime(2026, 3, 2)
+    return spark.createDataFrame([(q, cost, at, seq, 1) for seq, (q, cost) in enumerate(rows)],
+                                 "query string, cost long, ts timestamp, seq long, instance_id long")
+
+
+def test_predictor_settings(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/cost_log.parquet")
+    parsed = add_query_params(log.dropDuplicates(["seq"])).where("p.ok and p.strategy is not null").select("p.*", "cost")
+    rows = [(r.strategy, (r.un, r.n1 * r.n2, 1), r.cost) for r in parsed.collect()]
+    got = {r.strategy: r for r in cost_fit.predictor_settings(log).collect()}
+    assert set(got) == {r[0] for r in rows} | {None}
+    for strategy, r in got.items():
+        x, y = (np.array([row[i] for row in rows if strategy in (None, row[0])], float) for i in (1, 2))
+        w = np.linalg.lstsq(x, y)[0]
+        assert r.n_rows == len(y) and np.allclose((r.w1, r.w2, r.bias), w, rtol=1e-6)
+        assert r.rmse == pytest.approx(np.sqrt(np.mean((x @ w - y) ** 2)))
+        assert r.start_rmse == pytest.approx(np.sqrt(np.mean((x @ np.array(cm.W0) - y) ** 2)))
+        assert r.max_rate == pytest.approx(1 / (x ** 2).sum(axis=1).max())
+
+
+def test_settings_that_the_records_leave_open(spark):
+    exact = [(f"s=BFS&un={un}&n1={n}&n2={n}", 7 * un + 5 * n * n + 3) for un, n in ((1, 9), (2, 9), (3, 16), (9, 25))]
+    one_size = [(f"s=CP&un={un}&n1=9&n2=9", un) for un in (1, 2, 3)]
+    huge = [(f"s=DLX&n1={2**31 - 1}&n2={2**31 - 1}", 1)] * 9
+    got = {r.strategy: r for r in cost_fit.predictor_settings(_log(spark, exact + one_size + huge)).collect()}
+    assert tuple(got["BFS"])[1:6] == (4, 7.0, 5.0, 3.0, 0.0)
+    assert tuple(got["CP"])[2:6] == (None,) * 4 and got["CP"].start_rmse > 0
+    assert got["DLX"].n_rows == 9 and got["DLX"].rmse is None and got["DLX"].max_rate > 0
+
+
+def test_estimates_prefer_stored_costs(spark, sf001):
+    models = {r.strategy: r for r in cjobs.fit_cost_model(spark, sf001).collect()}
+    stored = {r.query: r.cost for r in co.cost_table(spark.read.parquet(f"{sf001}/cost_log.parquet")).collect()}
+    asked = {r.request_id: r for r in co.request_features(spark.read.parquet(f"{sf001}/requests.parquet")).collect()}
+    predicted = {r.request_id: r.prediction for r in cjobs.predict_cost(spark, sf001).collect()}
+    estimates = {r.request_id: r for r in cjobs.estimate_costs(spark, sf001).collect()}
+    assert set(asked) == set(predicted) == set(estimates)
+    for i, r in asked.items():
+        m = models.get(r.strategy)
+        w = cm.W0 if m is None else (m.w1, m.w2, m.bias)
+        want = w[0] * r.un + w[1] * r.n1 * r.n2 + w[2]
+        assert _close(predicted[i], want)
+        if r.query in stored:
+            assert (estimates[i].source, estimates[i].cost) == ("stored", stored[r.query])
+        else:
+            guess = int(predicted[i]) if math.isfinite(predicted[i]) and abs(predicted[i]) < 2**63 else None
+            assert (estimates[i].source, estimates[i].cost) == ("model", guess)
+
+
+def test_estimate_errors(spark, sf001):
+    log = sorted((r.query, r.ts, r.seq, r.cost) for r in spark.read.parquet(f"{sf001}/cost_log.parquet").collect())
+    asked = {r.request_id: r for r in co.request_features(spark.read.parquet(f"{sf001}/requests.parquet")).collect()}
+    errors = {}
+    for e in cjobs.request_cost_estimates(spark, sf001, write=False).where("source = 'model'").collect():
+        r = asked[e.request_id]
+        at = bisect.bisect_right(log, (r.query, r.ts, math.inf))
+        if math.isfinite(e.estimate) and at < len(log) and log[at][0] == r.query:
+            errors.setdefault((e.strategy, r.n1), []).append((abs(e.estimate - log[at][3]), log[at][3]))
+    got = {(r.strategy, r.n1): (r.n, r.mean_abs_error, r.mean_rel_error)
+           for r in cjobs.estimate_error_report(spark, sf001).collect()}
+    want = {k: (len(v), sum(e for e, _ in v) / len(v), sum(e / c for e, c in v if c > 0) / sum(c > 0 for _, c in v))
+            for k, v in errors.items()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == pytest.approx(want[k])

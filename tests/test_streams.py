@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from gridfleet.operators import costs as co
 from gridfleet.operators import health as hl
 from gridfleet.operators import queue as qu
-from gridfleet.sources.tables import read_table
+from gridfleet.sources.tables import SCHEMAS, read_table
+from gridfleet.streaming import costs as sc
 from gridfleet.streaming import jobs as sj
 
 
@@ -68,3 +71,19 @@ def test_upsert_costs_restart_and_replay(spark, sf001, tmp_path):
     # Applying the same records again leaves the table as it is.
     again = co.upsert_costs(got, read_table(spark, sf001, "cost_log"))
     _same(again, got)
+
+
+def test_requests_later_than_allowed_are_kept_apart(spark, tmp_path):
+    start = dt.datetime(2026, 3, 2)
+    log = spark.createDataFrame([], SCHEMAS["cost_log"])
+
+    def run(*requests):
+        rows = [(i, 1, start + dt.timedelta(minutes=m), "s=BFS&un=40&i=a", None) for i, m in requests]
+        spark.createDataFrame(rows, SCHEMAS["requests"]).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        return sc.stream_cost_estimates(spark, str(tmp_path / "in"), log, str(tmp_path / "out"), str(tmp_path / "ck"))
+
+    assert {r.request_id for r in run((1, 0), (2, 60)).collect()} == {1}
+    # The first is a copy, the second too late, the third late but allowed.
+    got = run((1, 0), (3, 1), (4, 50), (5, 120))
+    assert sorted(r.request_id for r in got.collect()) == [1, 2, 4]
+    assert [r.request_id for r in spark.read.parquet(str(tmp_path / "out" / "late")).collect()] == [3]

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from gridfleet.operators import fleet as fl
 from gridfleet.operators import telemetry as tm
 from gridfleet.plans import telemetry as jobs
 from tests.oracle import assert_matches
@@ -82,3 +83,41 @@ def test_nearest_rank_matches_formula(spark):
     df = spark.range(100).select((F.col("id") + 1).cast("double").alias("x"))
     got = df.agg(tm.nearest_rank("x", 0.07).alias("v")).first()["v"]
     assert got == 8.0
+
+
+def test_scale_in_candidate_matches_a_plain_loop(spark, sf001):
+    states = jobs.classify_load(spark, sf001).where("state = 'underloaded'").collect()
+    votes = {(r.fleet_id, r.eval_ts) for r in jobs.fleet_scaling_advice(spark, sf001, write=False).where("action = 'in'").collect()}
+    running = fl.running_workers(spark.read.parquet(f"{sf001}/workers.parquet"))
+    workers = {(r.fleet_id, r.instance_id): r.slots for r in running.collect()}
+    sent = {}
+    for a in spark.read.parquet(f"{sf001}/assignments.parquet").collect():
+        sent.setdefault((a.fleet_id, a.instance_id), []).append(a)
+
+    def order(s):
+        key = s.fleet_id, s.instance_id
+        busy = [a.cost for a in sent.get(key, ()) if a.start_ts <= s.eval_ts and (a.end_ts is None or a.end_ts > s.eval_ts)]
+        free, cost = (workers[key] - len(busy), sum(busy)) if key in workers else (0, 0)
+        return s.utilisation, -free, cost, s.instance_id
+
+    want = {}
+    for s in states:
+        at = s.fleet_id, s.eval_ts
+        if at in votes:
+            want[at] = min(want.get(at, order(s)), order(s))
+    got = {(r.fleet_id, r.eval_ts): (r.instance_id, r.utilisation) for r in jobs.scale_in_candidate(spark, sf001).collect()}
+    assert want and got == {k: (v[3], v[0]) for k, v in want.items()}
+
+
+def test_approximate_percentiles_are_near_their_rank(spark, sf001):
+    values = {}
+    for r in spark.read.parquet(f"{sf001}/cpu_samples.parquet").where("cpu is not null").collect():
+        values.setdefault((r.fleet_id, r.ts.date()), []).append(r.cpu)
+    got = jobs.fleet_cpu_percentiles_approx(spark, sf001).collect()
+    assert {(r.fleet_id, r.day) for r in got} == set(values)
+    for r in got:
+        v = sorted(values[r.fleet_id, r.day])
+        assert r.n == len(v)
+        for p, value in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            low, high = (v[min(len(v) - 1, max(0, int((p + d) * len(v))))] for d in (-0.01, 0.01))
+            assert low <= value <= high
