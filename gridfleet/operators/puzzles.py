@@ -3,8 +3,7 @@
 Puzzles are rows (puzzle_id, strategy, n, board). A board is one row, so what its
 rows, columns and boxes hold is computed from arrays inside that row, for boards
 of any size, and only results are unnested. Nothing here shuffles but
-``assemble_boards`` and the counts of ``tightest_constraint``, and these keep a
-partitioning by puzzle that the input already has.
+``assemble_boards`` and ``tightest_constraint``.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfleet.functions.boards import box_side
+from gridfleet.session import cut_lineage
 
 
 def _bsz(n: Column) -> Column:
@@ -125,9 +125,12 @@ def tightest_constraint(puzzles: DataFrame) -> DataFrame:
     """Per board, the open constraint met by the fewest candidate choices (ties: lowest id).
 
     A board has four constraints for each cell. Each cell names four of them, so
-    that one that no candidate meets is counted as well, with size 0.
+    that one that no candidate meets is counted as well, with size 0. Equal
+    boards are worked out once.
     """
-    cells = cell_digits(puzzles)
+    puzzles = cut_lineage(puzzles.select("puzzle_id", "n", "board"))
+    distinct = puzzles.groupBy("n", "board").agg(F.min("puzzle_id").alias("puzzle_id"))
+    cells = cell_digits(distinct)
     first = 4 * (F.col("r") * F.col("n") + F.col("c")).cast("bigint")
     named = F.array(*[F.struct((first + k).alias("constraint_id"), F.lit(0).alias("met")) for k in range(4)])
     met = F.transform(F.flatten(F.transform("digits", _constraints)),
@@ -137,4 +140,5 @@ def tightest_constraint(puzzles: DataFrame) -> DataFrame:
              .agg(F.sum("k.met").alias("size"), F.max(~F.col("blank") & (F.col("k.met") == 1)).alias("closed"))
              .where(~F.col("closed")))
     best = sizes.groupBy("puzzle_id").agg(F.min(F.struct("size", "constraint_id")).alias("best"))
-    return best.select("puzzle_id", "best.constraint_id", "best.size")
+    found = distinct.join(best, "puzzle_id").select("board", "best.constraint_id", "best.size")
+    return puzzles.join(found, "board").select("puzzle_id", "constraint_id", "size")

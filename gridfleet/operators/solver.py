@@ -8,8 +8,9 @@ Each row of the frontier is a partial board of one puzzle. One round:
    This runs as an Arrow-batched numpy step over whole batches of boards;
 2. a complete board is kept; otherwise the board is searched below, branching
    on the first blank (in the strategy's cell order) with digits ascending,
-   for a bounded number of expansions: the search returns the smallest
-   completion below the board, or the boards it had no budget left to expand;
+   for a bounded number of expansions (twice as many each round): the search
+   returns the smallest completion below the board, or the boards it had no
+   budget left to expand;
 3. Spark ranks each puzzle's boards (a window per puzzle). Boards compare cell
    by cell in the strategy's order, which is exactly the order of the search
    paths, so when a puzzle's smallest board is complete it is the smallest
@@ -189,6 +190,7 @@ def solve_boards(
             ((F.col("rk") <= active) & ~F.col("complete")).alias("active"),
         )
         frontier = cut_lineage(frontier)
+        search_budget *= 2  # few boards are left, and each round has a fixed cost
     spark = puzzles.sparkSession
     solved = _union(solved_parts, spark, "puzzle_id BIGINT, b ARRAY<INT>")
     answers = distinct.drop("n").join(solved.withColumnRenamed("b", "answer"), "puzzle_id").drop("puzzle_id")
@@ -235,6 +237,7 @@ def count_completions(puzzles: DataFrame, enough: int = 2, active: int = 8, sear
         frontier = ranked.where(~settled).select(
             "puzzle_id", "n", "b", "complete",
             (~F.col("complete") & (F.col("place") <= F.col("found") + active)).alias("active"))
+        search_budget *= 2
     found = _union(counted, puzzles.sparkSession, "puzzle_id BIGINT, found BIGINT")
     return prepared.join(found, "puzzle_id", "left").select(
         "puzzle_id", F.coalesce("found", F.lit(0)).cast("int").alias("completions"))
