@@ -3,7 +3,8 @@
 A page becomes a tree of elements. Each paragraph passes points for its length
 and its commas to the elements around it, fewer with distance; an element's
 points are discounted by the share of its text that is links. The best element
-is the article, and siblings that score well or read like prose belong to it.
+leads to the article: the article or main element around it, or else itself and
+those of its siblings that aren't mostly links.
 """
 
 from __future__ import annotations
@@ -53,6 +54,8 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|di
 #: Points of a paragraph by itself, and for each so many characters up to a limit.
 _BASE, _PER_CHARS, _MOST_LENGTH = 1.0, 100, 3.0
 _SEMANTIC = {"article": 25.0, "main": 15.0}
+#: Containers that are never an article by themselves.
+_PARTS = frozenset("blockquote dl li ol table tbody td tr ul".split())
 
 
 class _Element:
@@ -158,6 +161,21 @@ def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
     return root, blocks
 
 
+def _whole_article(best: _Element) -> _Element:
+    """The article or main element around ``best``; without one, the widest container of the same text.
+
+    A list, table or quotation is only part of an article, so its container counts.
+    """
+    at: _Element | None = best
+    while at is not None:
+        if at.tag in _SEMANTIC:
+            return at
+        at = at.parent
+    while best.parent is not None and (best.tag in _PARTS or best.parent.length == best.length):
+        best = best.parent
+    return best
+
+
 def extract_main_text(html: str | None) -> str:
     """The article's text blocks in page order with one space between them; empty if there are none."""
     root, blocks = _blocks(html or "")
@@ -179,21 +197,19 @@ def extract_main_text(html: str | None) -> str:
     best = max(elements, key=_Element.score, default=root)
     if best.score() <= 0:
         best = root
+    best = _whole_article(best)
 
-    least = max(10.0, best.score() * 0.2)
-
-    def belongs(element: _Element, text: str, linked: int) -> bool:
+    def belongs(element: _Element) -> bool:
         if element.inside(best):
             return True
+        if best.tag in _SEMANTIC or not element.inside(best.parent):
+            return False
         side = element  # the best element's sibling that holds this block
-        while side.parent is not None and side.parent is not best.parent:
+        while side.parent is not best.parent and side is not best.parent:
             side = side.parent
-        if best.tag in _SEMANTIC or side.parent is None or side.parent is not best.parent:
-            return False
-        prose = side.tag == "p" and len(text) > 80 and linked < 0.25 * len(text)
-        return prose or side.score() >= least or side.tag in ("h1", "h2")
+        return side is best.parent or side.tag in ("h1", "h2") or 2 * side.linked <= side.length
 
-    return " ".join([text for element, text, linked in blocks if belongs(element, text, linked)])
+    return " ".join([text for element, text, _ in blocks if belongs(element)])
 
 
 def _extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -256,6 +256,18 @@ def test_main_text(html, text):
     assert main_text.extract_main_text(html) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<article><header><h1>Title</h1></header><div>{}</div><section><h4>Note</h4><p>End.</p></section></article>",
+    "<div><h1>Title</h1><div><div>{}</div></div><h4>Note</h4><p>End.</p><p><a href=x>More news</a></p></div>",
+    "<div><h1>Title</h1><div><ul><li>{}</ul></div><div><h4>Note</h4><p>End.</p></div></div>",
+])
+@pytest.mark.parametrize("paragraphs", [1, 40])
+def test_long_articles_keep_their_title_and_end(page, paragraphs):
+    body = "<p>One, two, three, and four more words, in a row.</p>" * paragraphs
+    text = main_text.extract_main_text(f"<body><nav>Menu</nav>{page.format(body)}</body>")
+    assert text == " ".join(["Title", *re.findall("<p>(.*?)</p>", body), "Note End."])
+
+
 def test_main_text_of_all_pages(spark, sf001):
     rows = main_text.page_texts(spark, sf001).collect()
     assert len(rows) == 250 and all(r.n_chars == len(r.text) > 0 for r in rows)
