@@ -47,6 +47,7 @@ UNWANTED = re.compile(
     r"search|(?:site|page|top)[_-]?(?:header|bar))(?:$|[\s_-])", re.I)
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+_RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 _CUT_TAG = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
@@ -122,13 +123,10 @@ def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
             texts.append(html[end:stop])
             linked += (stop - end) * bool(links)
 
-    raw: str | None = None
-    for mark in _TAG.finditer(html):
+    while mark := _TAG.search(html, end):
         closing, tag = mark[1], (mark[2] or "").lower()
-        if raw and not (closing and tag == raw):
-            continue
         text_until(mark.start())
-        end, raw = mark.end(), None
+        end = mark.end()
         if not tag:
             continue
         if tag == "a":
@@ -148,15 +146,16 @@ def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
                 links = 0
                 if not mark[3].endswith("/") or tag not in RAW:
                     at = _Element(tag, at, at.dropped or _unwanted(tag, mark[3], at))
-                    raw = tag if tag in RAW else None
+                    if tag in RAW:
+                        own_end = _RAW_ENDS[tag].search(html, end)
+                        end = own_end.start() if own_end else len(html)
         elif not closing and not at.dropped and mark[3] and tag == "span" and _unwanted(tag, mark[3], at):
             close_block()
             at = _Element(tag, at, True)
         elif closing and at.tag == tag:
             at = at.parent or root
-    if not raw:
-        cut = _CUT_TAG.search(html, end)  # a page may break off inside a tag
-        text_until(cut.start() if cut else len(html))
+    cut = _CUT_TAG.search(html, end)  # a page may break off inside a tag
+    text_until(cut.start() if cut else len(html))
     close_block()
     return root, blocks
 

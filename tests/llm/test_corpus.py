@@ -250,6 +250,8 @@ def test_revisits_take_the_latest_earlier_response(spark):
      '<form><p>Sign up</p></form></div><div class="comments"><p>I, too, say, this, much.</p></div>',
      "Body text, here. a b"),
     ("<script>var t='</p>';</script><p>a<br>b</p><!-- <p>no</p> --><p>5 < 6</p><p>cut <b", "a b 5 < 6 cut"),
+    ("<script>for(i=0;i<n;i++){f(i)}</script><p>a</p><SCRIPT>x='<!--'</Script ><p>b</p><style><!-- p</style><p>c</p>"
+     "<script>if(a<b)g('</scripts>')</script><p>d</p>", "a b c d"),
     ("no markup", "no markup"), ("", ""), (None, ""), ("<nav>only a menu</nav>", ""),
 ])
 def test_main_text(html, text):
