@@ -44,7 +44,11 @@ UNWANTED = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|foot(?:er)?|"
     r"gdpr|login|masthead|menu|modal|nav\w*|newsletter|notices?|pager|pagination|popup|promo\w*|related|replies|"
     r"respond|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|"
-    r"search|(?:site|page|top)[_-]?(?:header|bar))(?:$|[\s_-])", re.I)
+    r"search|(?:site|page|top)[_-]?(?:header|bar))(?=$|\s|[_-](?!(?:open|closed|on|off)(?:$|\s)))", re.I)
+#: Those that mark text of its own kind, which can be longer than the article, unless they tell a state of the page.
+_OWN_TEXT = re.compile(
+    r"(?!(?:no|has|with|without|hide|show)[_-])(?:.*[_-])?(?:ads?|advert\w*|comments?|commentlist|consent|cookies?|disqus|"
+    r"gdpr|login|modal|newsletter|notices?|popup|promo\w*|related|replies|respond|signup|sponsor\w*|subscribe)$", re.I)
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
@@ -54,16 +58,21 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|di
 
 #: Points of a paragraph by itself, and for each so many characters up to a limit.
 _BASE, _PER_CHARS, _MOST_LENGTH = 1.0, 100, 3.0
+#: Points from which comments or notices can be all the text that a page has.
+_LEAST_ALONE = 10.0
 _SEMANTIC = {"article": 25.0, "main": 15.0}
+#: Elements whose class and id tell nothing about their text.
+_UNMARKED = frozenset(("html", "body", "article", "main"))
 #: Containers that are never an article by themselves.
 _PARTS = frozenset("blockquote dl li ol table tbody td tr ul".split())
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "points", "length", "linked", "dropped")
+    __slots__ = ("tag", "parent", "points", "length", "linked", "dropped", "marks")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool) -> None:
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool,
+                 marks: frozenset[str] = frozenset()) -> None:
+        self.tag, self.parent, self.dropped, self.marks = tag, parent, dropped, marks
         self.points, self.length, self.linked = _SEMANTIC.get(tag, 0.0), 0, 0
 
     def score(self) -> float:
@@ -76,7 +85,7 @@ class _Element:
         return at is other
 
 
-def _unwanted(tag: str, attributes: str, parent: _Element) -> bool:
+def _never_article(tag: str, attributes: str, parent: _Element) -> bool:
     if tag in DROPPED:
         return True
     if tag == "header":  # an article's own header holds its title
@@ -84,10 +93,15 @@ def _unwanted(tag: str, attributes: str, parent: _Element) -> bool:
         while at is not None and at.tag not in _SEMANTIC:
             at = at.parent
         return at is None
-    if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    return any(UNWANTED.search("".join(names)) for names in _NAMES.findall(attributes)) or bool(
-        _HIDDEN.search(attributes))
+    return bool(attributes) and tag not in _UNMARKED and bool(_HIDDEN.search(attributes))
+
+
+def _marks(tag: str, attributes: str) -> frozenset[str]:
+    """The unwanted names in class, id and role, each up to its unwanted word."""
+    if not attributes or tag in _UNMARKED:
+        return frozenset()
+    found = ("".join(names) for names in _NAMES.findall(attributes))
+    return frozenset(names[:m.end()].split()[-1].lower() for names in found for m in UNWANTED.finditer(names))
 
 
 def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
@@ -145,14 +159,18 @@ def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
                     leave(CLOSES[tag], frozenset(("ul", "ol", "dl", "table", "select")))
                 links = 0
                 if not mark[3].endswith("/") or tag not in RAW:
-                    at = _Element(tag, at, at.dropped or _unwanted(tag, mark[3], at))
+                    dropped = at.dropped or _never_article(tag, mark[3], at)
+                    at = _Element(tag, at, dropped, frozenset() if dropped else _marks(tag, mark[3]))
                     if tag in RAW:
                         own_end = _RAW_ENDS[tag].search(html, end)
                         end = own_end.start() if own_end else len(html)
-        elif not closing and not at.dropped and mark[3] and tag == "span" and _unwanted(tag, mark[3], at):
-            close_block()
-            at = _Element(tag, at, True)
+        elif not closing and not at.dropped and mark[3] and tag == "span":
+            dropped, marks = _never_article(tag, mark[3], at), _marks(tag, mark[3])
+            if dropped or marks:
+                close_block()
+                at = _Element(tag, at, dropped, marks)
         elif closing and at.tag == tag:
+            close_block()
             at = at.parent or root
     cut = _CUT_TAG.search(html, end)  # a page may break off inside a tag
     text_until(cut.start() if cut else len(html))
@@ -160,6 +178,46 @@ def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
     return root, blocks
 
 
+def _points(text: str) -> float:
+    return _BASE + text.count(",") + min(len(text) / _PER_CHARS, _MOST_LENGTH)
+
+
+def _wanted(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside containers with unwanted names.
+
+    Names around most of the page's paragraph points describe its layout, like
+    'has-sidebar', and don't count. Comments and notices can outweigh an article,
+    so their names count unless they are around its title or the page has no other text.
+    """
+    layout: frozenset[str] = frozenset()
+    while True:
+        kept, rest, titled = [], 0.0, set()
+        held: dict[frozenset[str], float] = {}
+        for block in blocks:
+            element, text, linked = block
+            points = _points(text) * (1 - linked / len(text))
+            marks: frozenset[str] = frozenset()
+            at: _Element | None = element
+            while at is not None:
+                marks = at.marks if at.marks - layout else marks  # the outermost container's
+                at = at.parent
+            if marks:
+                held[marks] = held.get(marks, 0.0) + points
+                if element.tag == "h1":
+                    titled.add(marks)
+            else:
+                kept.append(block)
+                rest += points
+        own = {m: p for m, p in held.items() if m not in titled and any(map(_OWN_TEXT.match, m - layout))}
+        others = {m: p for m, p in held.items() if m not in own}
+        most = max(others, key=others.__getitem__, default=None)
+        if most is None or 2 * others[most] <= rest + sum(others.values()):
+            most = max(own, key=own.__getitem__, default=None)
+            if most is None or kept or others or own[most] < _LEAST_ALONE:
+                return kept
+        layout |= most
+
+
 def _whole_article(best: _Element) -> _Element:
     """The article or main element around ``best``; without one, the widest container of the same text.
 
@@ -178,9 +236,10 @@ def _whole_article(best: _Element) -> _Element:
 def extract_main_text(html: str | None) -> str:
     """The article's text blocks in page order with one space between them; empty if there are none."""
     root, blocks = _blocks(html or "")
+    blocks = _wanted(blocks)
     elements: dict[_Element, None] = {}
     for element, text, linked in blocks:
-        points = _BASE + text.count(",") + min(len(text) / _PER_CHARS, _MOST_LENGTH)
+        points = _points(text)
         up, share = element, 1.0 if element.tag in HOLDS else 0.5
         distance = 0
         while up is not None:

@@ -270,6 +270,25 @@ def test_long_articles_keep_their_title_and_end(page, paragraphs):
     assert text == " ".join(["Title", *re.findall("<p>(.*?)</p>", body), "Note End."])
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="page has-sidebar"><h1>Title</h1>{}<div class="sidebar"><p>About, us.</p></div></div>',
+    '<h1>Title</h1><div id="no-sidebar">{}</div><div class="comments"><p>I, too, say, this, and, much, more.</p></div>',
+    '<div class="elementor-widget elementor-widget-heading"><h1>Title</h1></div><div class="elementor-widget">{}</div>'
+    '<div class="elementor-widget elementor-widget-share"><p>Share, this.</p></div>',
+    '<p>Home</p><div class="post has-comments"><article><h1>Title</h1>{}</article><div id="comments"><p>I, too.</p></div></div>',
+])
+@pytest.mark.parametrize("paragraphs", [2, 40])
+def test_layout_names_do_not_drop_the_article(page, paragraphs):
+    body = "<p>One, two, three, and four more words, in a row.</p>" * paragraphs
+    text = main_text.extract_main_text(f"<body>{page.format(body)}</body>")
+    assert text == " ".join(["Title", *re.findall("<p>(.*?)</p>", body)])
+
+
+def test_long_comments_do_not_replace_a_short_article():
+    comments = '<div id="comments">' + "<p>I, too, say, this, much.</p>" * 50 + "</div>"
+    assert main_text.extract_main_text(f"<div><p>Short, but whole.</p></div>{comments}") == "Short, but whole."
+
+
 def test_main_text_of_all_pages(spark, sf001):
     rows = main_text.page_texts(spark, sf001).collect()
     assert len(rows) == 250 and all(r.n_chars == len(r.text) > 0 for r in rows)
