@@ -10,6 +10,11 @@ part, wherever they stand. A part is indexed like a log: each incoming batch of
 pieces becomes a sorted array, arrays of similar size are merged, and the arrays
 are scanned in order for the smallest document of each suffix. Memory holds one
 part's distinct suffixes and one batch, and parts stay small as data grow.
+
+Anchors of very common passages would fill a part. A sample of the documents
+names them, and their suffixes are dealt out one by one, by fingerprint. Of each,
+only the smallest document of a batch is sent; for all others the batch itself
+shows that the suffix repeats.
 """
 
 from __future__ import annotations
@@ -34,6 +39,8 @@ _SLICE, _HELD, PART_BYTES = 1 << 20, 48 << 20, 4 << 20
 #: Arrays of one size that merge into the next level, and bits of the table of repeated keys.
 _FAN, _TABLE = 8, 23
 _BLOCK = 1 << 14
+#: One document in SAMPLE is searched for common anchors, which have COMMON pieces and more in this sample.
+SAMPLE, COMMON = 512, 32
 
 _random = np.random.default_rng(50)
 _CODES = _random.integers(1 << 63, size=256, dtype=np.uint64)
@@ -81,24 +88,59 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
-def cut_pieces(data: np.ndarray, limits: np.ndarray, docs: np.ndarray, offsets: np.ndarray,
-               parts: int) -> tuple[np.ndarray, ...]:
-    """Pieces (part, doc, start in doc, number of windows, bytes) of the texts between ``limits``.
+def cut_pieces(data: np.ndarray, limits: np.ndarray, docs: np.ndarray,
+               offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pieces (anchor, doc, start in doc, number of windows, start in data) of the texts between ``limits``.
 
     ``offsets`` tells where in its document each text begins.
     """
     sizes = np.maximum(np.diff(limits) - LENGTH + 1, 0)
     if not sizes.sum():
-        return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint8),)
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(4))
     at = _ranges(limits[:-1], sizes)
     anchor, owner = anchors(data)[at], np.repeat(np.arange(len(docs)), sizes)
     first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1])))
     windows = np.diff(np.append(first, len(at)))
-    part, owner = (mix(anchor[first]) % np.uint64(parts)).astype(np.int64), owner[first]
+    start, owner = at[first], owner[first]
+    return anchor[first], docs[owner], offsets[owner] + start - limits[owner], windows, start
+
+
+def _deal(hashes: np.ndarray, parts: int) -> np.ndarray:
+    return (mix(hashes) % np.uint64(parts)).astype(np.int64)
+
+
+def _deal_pieces(data: np.ndarray, pieces: tuple[np.ndarray, ...], parts: int) -> tuple[np.ndarray, ...]:
+    """The pieces as (part, doc, start in doc, number of windows, bytes), sorted by part."""
+    part = _deal(pieces[0], parts)
     order = np.argsort(part, kind="stable")
-    start, windows, owner = at[first][order], windows[order], owner[order]
-    return (part[order], docs[owner], offsets[owner] + start - limits[owner], windows,
-            data[_ranges(start, windows + LENGTH - 1)])
+    docs, places, windows, start = (v[order] for v in pieces[1:])
+    return part[order], docs, places, windows, data[_ranges(start, windows + LENGTH - 1)]
+
+
+def _piece_windows(text: np.ndarray, docs: np.ndarray, places: np.ndarray,
+                   windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(suffix keys, their docs, their places in the docs) of pieces whose bytes follow each other in ``text``."""
+    ends = np.cumsum(windows + LENGTH - 1)
+    keys = hash_windows(text, LENGTH)[_ranges(ends - windows - LENGTH + 1, windows)]
+    return keys, np.repeat(docs, windows), _ranges(places, windows)
+
+
+def _runs(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Byte runs (doc, first, stop) that the windows at these places cover; neighbours in order are joined."""
+    first = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (places[1:] != places[:-1] + 1))[:len(docs)])
+    last = np.append(first[1:], len(docs))[:len(first)] - 1
+    return docs[first], places[first], places[last] + LENGTH
+
+
+def split_repeats(keys: np.ndarray, docs: np.ndarray,
+                  places: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """The windows in the smallest document of their key, and the byte runs of all others."""
+    order = np.lexsort((docs, keys))
+    new = np.append(True, np.diff(keys[order]) != 0)[:len(keys)]
+    least = np.empty(len(keys), np.int64)
+    least[order] = docs[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    own = docs == least
+    return (keys[own], docs[own], places[own]), _runs(docs[~own], places[~own])
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
@@ -129,23 +171,69 @@ def _send(held: list[tuple[np.ndarray, ...]], parts: int) -> pa.RecordBatch:
         own = [(*(v[c[p]:c[p + 1]] for v in h[1:4]), h[4][b[p]:b[p + 1]]) for h, (c, b) in zip(held, cuts)]
         docs, starts, windows, text = (np.concatenate(v) for v in zip(*own))
         rows.append(pack.compress(pickle.dumps((
-            np.diff(docs, prepend=0), starts.astype(np.uint32), windows.astype(np.uint32), text.tobytes()))))
+            "pieces", np.diff(docs, prepend=0), starts.astype(np.uint32), windows.astype(np.uint32), text.tobytes()))))
     return pa.RecordBatch.from_arrays([pa.array(used), pa.array(rows, pa.binary())], names=["part", "pieces"])
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+def _send_common(held: list[tuple[np.ndarray, ...]], runs: list[tuple[np.ndarray, ...]],
+                 parts: int) -> Iterator[pa.RecordBatch]:
+    """Rows with the windows of common anchors, dealt out by key, and with the runs that are known to repeat."""
+    pack = zstandard.ZstdCompressor(level=3)
+    windows, more = split_repeats(*(np.concatenate(v) for v in zip(*held)))
+    runs = tuple(np.concatenate(v) for v in zip(*runs, more))
+    for kind, part, columns in (("windows", _deal(windows[0], parts), windows),
+                                ("runs", _deal(runs[0].astype(np.uint64), parts), runs)):
+        order = np.argsort(part, kind="stable")
+        used, first = np.unique(part[order], return_index=True)
+        rows = [pack.compress(pickle.dumps((kind, *(c[own] for c in columns))))
+                for own in np.split(order, first[1:])] if len(used) else []
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(rows, pa.binary())],
+                                         names=["part", "pieces"])
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch], parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows (part, pieces) of all texts; ``common`` has the anchors whose windows are dealt out one by one."""
+    held, windows, runs, size = [], [], [], 0
+
+    def send() -> Iterator[pa.RecordBatch]:
+        if held:
+            yield _send(held, parts)
+        if windows:
+            yield from _send_common(windows, runs, parts)
+
     for batch in batches:
-        for texts in _slices(batch):
-            pieces = cut_pieces(*texts, parts)
+        for data, *texts in _slices(batch):
+            pieces = cut_pieces(data, *texts)
+            if len(common) and (often := np.isin(pieces[0], common)).any():
+                _, docs, places, n, start = (v[often] for v in pieces)
+                text = data[_ranges(start, n + LENGTH - 1)]
+                own, repeated = split_repeats(*_piece_windows(text, docs, places, n))
+                windows.append(own)
+                runs.append(repeated)
+                size += 24 * (len(own[0]) + len(repeated[0]))
+                pieces = tuple(v[~often] for v in pieces)
             if len(pieces[0]):
-                held.append(pieces)
-                size += len(pieces[4])
+                held.append(_deal_pieces(data, pieces, parts))
+                size += len(held[-1][4])
             if size > _HELD:
-                yield _send(held, parts)
-                held, size = [], 0
-    if held:
-        yield _send(held, parts)
+                yield from send()
+                held, windows, runs, size = [], [], [], 0
+    yield from send()
+
+
+def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in _slices(batch):
+            anchor, n = np.unique(cut_pieces(*texts)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(n)], names=["anchor", "n"])
+
+
+def common_anchors(texts: DataFrame) -> np.ndarray:
+    """Anchors with very many pieces, from a sample of (doc_id, text); which ones are found changes no result."""
+    rows = (texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
+            .mapInArrow(_count_anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= COMMON).select("anchor").collect())
+    return np.array([r[0] for r in rows], np.int64).view(np.uint64)
 
 
 class SuffixLevels:
@@ -178,22 +266,34 @@ class SuffixLevels:
         return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
 
 
-def _windows(pieces: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(kind: str, *sent: np.ndarray | bytes) -> tuple[np.ndarray, ...]:
     """(suffix keys, their docs, their places in the docs) of one sent row."""
-    docs, starts, windows, text = pickle.loads(zstandard.ZstdDecompressor().decompress(pieces))
-    windows = windows.astype(np.int64)
-    ends = np.cumsum(windows + LENGTH - 1)
-    keys = hash_windows(np.frombuffer(text, np.uint8), LENGTH)[_ranges(ends - windows - LENGTH + 1, windows)]
-    return keys, np.repeat(np.cumsum(docs), windows), _ranges(starts.astype(np.int64), windows)
+    if kind == "windows":
+        return sent
+    docs, starts, windows, text = sent
+    return _piece_windows(np.frombuffer(text, np.uint8), np.cumsum(docs), starts.astype(np.int64),
+                          windows.astype(np.int64))
+
+
+def _unpack(pieces: bytes) -> tuple:
+    return pickle.loads(zstandard.ZstdDecompressor().decompress(pieces))
+
+
+def _run_batch(runs: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in runs], names=["doc", "first", "stop"])
 
 
 def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = ((part, pieces) for b in batches for part, pieces in zip(b["part"].to_pylist(), b["pieces"].to_pylist()))
     for _, own in groupby(rows, key=lambda r: r[0]):
-        sent = [pieces for _, pieces in own]
-        index = SuffixLevels()
-        for pieces in sent:
-            index.add(_windows(pieces)[0])
+        sent, index = [], SuffixLevels()
+        for _, pieces in own:
+            row = _unpack(pieces)
+            if row[0] == "runs":
+                yield _run_batch(row[1:])
+            else:
+                sent.append(pieces)
+                index.add(_windows(*row)[0])
         repeats = index.repeats()
         if not len(repeats):
             continue
@@ -203,7 +303,7 @@ def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         least = np.full(len(repeats), np.iinfo(np.int64).max)
         found = []
         for pieces in sent:
-            keys, docs, places = _windows(pieces)
+            keys, docs, places = _windows(*_unpack(pieces))
             near = np.flatnonzero(likely[keys >> np.uint64(64 - _TABLE)])
             at = np.minimum(np.searchsorted(repeats, keys[near]), len(repeats) - 1)
             same = repeats[at] == keys[near]
@@ -212,22 +312,21 @@ def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             found.append((at, docs[near], places[near]))
         for at, docs, places in found:
             hit = least[at] < docs
-            docs, places = docs[hit], places[hit]
-            first = np.flatnonzero(np.append(True, (docs[1:] != docs[:-1]) | (places[1:] != places[:-1] + 1))[:len(docs)])
-            last = np.append(first[1:], len(docs))[:len(first)] - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs[first]), pa.array(places[first]), pa.array(places[last] + LENGTH)],
-                names=["doc", "first", "stop"])
+            yield _run_batch(_runs(docs[hit], places[hit]))
+
+
+def deal_texts(texts: DataFrame) -> DataFrame:
+    """Rows (part, pieces) of (doc_id, text), in which equal strings of LENGTH bytes have the same part."""
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    parts, common = size // PART_BYTES + 1, common_anchors(texts)
+    return texts.mapInArrow(lambda b: _cut_batches(b, parts, common), "part long, pieces binary")
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Byte runs (doc, first, stop) that repeat text of documents with a smaller id; they may overlap."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where(
         F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    parts = size // PART_BYTES + 1
-    return (texts.mapInArrow(lambda b: _cut_batches(b, parts), "part long, pieces binary")
-            .repartition("part").sortWithinPartitions("part")
+    return (deal_texts(texts).repartition("part").sortWithinPartitions("part")
             .mapInArrow(_repeated_batches, "doc long, first long, stop long"))
 
 

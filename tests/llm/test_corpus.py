@@ -118,8 +118,11 @@ def test_components_of_a_chain_and_a_hub(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in (*range(100, 150), 500)}
 
 
-def test_repeated_passages_match_all_substrings(docs, none, monkeypatch):
+@pytest.mark.parametrize("common", [32, 1])
+def test_repeated_passages_match_all_substrings(docs, none, monkeypatch, common):
     monkeypatch.setattr(suffix_dedup, "_SLICE", 900)
+    monkeypatch.setattr(suffix_dedup, "SAMPLE", 2)
+    monkeypatch.setattr(suffix_dedup, "COMMON", common)
     first: dict[bytes, int] = {}
     raw = [(t or "").encode() for t in texts()]
     n = suffix_dedup.LENGTH
@@ -138,6 +141,22 @@ def test_repeated_passages_match_all_substrings(docs, none, monkeypatch):
     assert suffix_dedup.remove_repeats(none).count() == 0
 
 
+def test_a_common_passage_does_not_fill_a_part(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SAMPLE", 4)
+    monkeypatch.setattr(suffix_dedup, "PART_BYTES", 1 << 14)
+    passage = " ".join(sentence(99, 20))
+    rows = [(i, " ".join([*sentence(1000 + i, 12), passage, *sentence(9000 + i, 12)])) for i in range(2000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    sizes = {}
+    for part, pieces in suffix_dedup.deal_texts(texts).collect():
+        kind, *row = suffix_dedup._unpack(pieces)
+        if kind != "runs":
+            sizes[part] = sizes.get(part, 0) + len(suffix_dedup._windows(kind, *row)[0])
+    assert max(sizes.values()) < 4 * np.mean(list(sizes.values()))
+    found = {r.doc for r in suffix_dedup.repeated_runs(texts).collect()}
+    assert found == set(range(1, 2000))
+
+
 @pytest.mark.parametrize("items", [
     [(1, " ".join(sentence(99, 30)).upper()), (20, "two, WORDS"), (3, None), (4, "...")], []])
 def test_contamination_matches_all_windows(spark, docs, items):
