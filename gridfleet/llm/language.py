@@ -205,8 +205,13 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.5, id_col: str = "doc_id",
                          text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without texts in no known language, or of one that scores below ``least_score``."""
+    """``docs`` without texts in no known language, or of one that scores below ``least_score``.
+
+    If no document is labelled, no language is known, and all texts with a letter stay.
+    """
     model = fit_languages(docs, id_col, text_col, lang_col)
+    if model is None:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     known = predict_languages(docs, model, id_col, text_col).where(
         (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score))
     return keep_rows(docs, known.select("doc_id"), id_col)

@@ -214,6 +214,12 @@ def test_texts_without_letters_have_no_language(spark, docs, none):
     assert {r.lang_pred for r in language.predict_languages(docs, None).collect()} == {"und"}
 
 
+def test_unlabelled_texts_with_letters_stay(docs):
+    kept = language.keep_known_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in enumerate(texts()) if any(c.isalpha() for c in t or "")}
+
+
 def test_rules_and_aliases_decide_addresses(spark):
     urls = ["http://shop.example.com/en/1", "HTTP://WWW.Example.com/en/1?x", "https://a.net/es/9", "a.net/es/9", None,
             "http://b.org", "http://c.org/x#f", "http://www.d.org/y.html", "https://d.org/y/", "http://net/fr/?q"]
