@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfleet.llm.tables import keep_rows, read_corpus
+from gridfleet.llm.tables import broadcast_if_small, read_corpus
 from gridfleet.session import cut_lineage
 
 #: Counters of each Misra-Gries summary; a summary undercounts by at most rows / (COUNTERS + 1).
@@ -30,6 +30,11 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def text_digest(text: Column) -> Column:
+    """The SHA-256 of the normalised text."""
+    return F.unhex(F.sha2(normalised(text), 256))
+
+
 def summarise(batches: Iterator[pa.RecordBatch], counters: int = COUNTERS) -> Iterator[pa.RecordBatch]:
     """The Misra-Gries summary (digest, at_least) of one partition's ``digest`` column."""
     held: Counter = Counter()
@@ -67,7 +72,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     digests = cut_lineage(docs.select(
         F.col(id_col).alias("doc_id"),
-        F.unhex(F.sha2(normalised(F.col(text_col)), 256)).alias("digest")))
+        text_digest(F.col(text_col)).alias("digest")))
     winner = [F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")]
     heavy = cut_lineage(digests.join(F.broadcast(frequent_digests(digests)), "digest", "left_semi")
                         .groupBy("digest").agg(*winner))
@@ -80,8 +85,25 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts; columns unchanged."""
-    return keep_rows(docs, find_copies(docs, id_col, text_col).where("kept").select("doc_id"), id_col)
+    """``docs`` with one row of each group of equal texts; columns unchanged.
+
+    It is a row with the group's smallest id, any one if several have it.
+    """
+    winners = cut_lineage(find_copies(docs, id_col, text_col).where("kept")
+                          .groupBy("doc_id", "digest").agg(F.count("*").alias("n_rows")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
+                       text_digest(F.col(text_col)).alias("digest"))
+
+    def rows_of(wanted: DataFrame) -> DataFrame:
+        return rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["doc_id"]) & (rows["digest"] == wanted["digest"]),
+                         "left_semi")
+
+    kept = rows_of(winners.where("n_rows = 1").hint("shuffle_hash")).select("row.*")
+    repeated = winners.where("n_rows > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(rows_of(broadcast_if_small(repeated)).groupBy("digest")
+                            .agg(F.first("row").alias("row")).select("row.*"))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -86,6 +86,14 @@ def test_exact_copies(docs, none):
     assert exact_dedup.find_copies(none).count() == 0
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (0, "b"), (None, "c"), (None, "c"), (None, "a"), (2, "d"), (None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("digest", F.lit("clash"))
+    kept = exact_dedup.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == [("a", 1), ("b", 0), ("c", None), ("d", 2), ("e", None)]
+
+
 def test_summaries_never_miss_a_frequent_digest(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "HEAVY_SHARE", 10)
     rows = spark.range(20_000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
