@@ -23,14 +23,13 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfleet.llm.tables import BROADCAST_ROWS, read_corpus
+from gridfleet.llm.tables import BROADCAST_ROWS, read_corpus, small_batches
 from gridfleet.session import job_dir
 
 RANKS, PIECES = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
 #: How the byte-level vocabulary splits a text before it merges.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_SLICE = 1 << 20
 #: Counted pairs that are sent to all tasks; 16 bytes each.
 PAIRS_SENT = 20 * BROADCAST_ROWS
 
@@ -131,17 +130,6 @@ def align_texts(texts: Sequence[str | None], files: Vocabularies) -> Alignment:
     return Alignment(*counts, groups, links, regular)
 
 
-def _small_batches(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Runs of rows with about _SLICE bytes of text."""
-    sizes = np.cumsum([len(v.as_buffer()) if v.is_valid else 0 for v in batch[column].cast(pa.large_binary())])
-    start = 0
-    while start < batch.num_rows:
-        before = sizes[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(sizes, before + _SLICE, side="right")))
-        yield batch.slice(start, stop - start)
-        start = stop
-
-
 def load_vocabularies(first: str | None = None, second: str | None = None) -> Vocabularies:
     """Both vocabulary files; by default those in the folder TOKENIZER_DIR."""
     def read(path: str | None, name: str) -> bytes:
@@ -172,7 +160,7 @@ def align_documents(docs: DataFrame, files: Vocabularies, id_col: str = "doc_id"
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(_tokenizers(sent.value).b.token)
         for batch in batches:
-            for rows in _small_batches(batch, "text"):
+            for rows in small_batches(batch):
                 found = align_texts(rows["text"].to_pylist(), sent.value)
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], *map(pa.array, found[:3]), pa.array(found.groups, pa.binary()).cast(pa.string()),

@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridfleet.llm.tables import read_corpus
+from gridfleet.llm.tables import read_corpus, small_batches
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -37,8 +37,10 @@ _SIGNS = re.compile("[\x1c-\x1f]")
 _BETWEEN = regex.compile(r"\s+")
 _NEVER = np.iinfo(np.int64).max
 
-#: Characters of text looked at together, and remembered words per Python worker.
-_SLICE, _REMEMBERED = 1_000_000, 1_000_000
+#: Characters of text looked at together.
+_SLICE = 1_000_000
+#: Words that a Python worker remembers; longer ones than _SHORT characters are encoded each time.
+_REMEMBERED, _SHORT = 200_000, 40
 #: Longer words (in bytes) are merged one by one.
 _ROW = 64
 
@@ -289,23 +291,24 @@ def _pieces(text: str | None, special: re.Pattern) -> Iterator[tuple[str | None,
     yield from ((None, _chunks(s)) for s in _slices(text[at:] if at else text))
 
 
-def encode_texts(texts: Sequence[str | None], vocabulary: bytes) -> list[tuple[bytes, str]]:
-    """(packed ids, decoded text) of each whole text, in order; new words of all texts are encoded together."""
+def encode_texts(texts: Sequence[str | None], vocabulary: bytes) -> list[bytes]:
+    """Packed ids of each whole text, in order; new words of all texts are encoded together."""
     encoder, known = _encoder(vocabulary)
     special = re.compile("|".join(map(re.escape, encoder.special)) or "(?!)")
     if len(known) > _REMEMBERED:
         known.clear()
     new = {c for text in texts for _, chunks in _pieces(text, special) for c in chunks if c not in known}
-    if new:
-        known.update(encoder.encode_chunks(list(new)))
+    found = encoder.encode_chunks(list(new)) if new else {}
+    known.update((c, ids) for c, ids in found.items() if len(c) <= _SHORT)
+    found = {c: ids for c, ids in found.items() if len(c) > _SHORT}
 
     out = []
     for text in texts:
         packed: list[bytes] = []
         for mark, chunks in _pieces(text, special):
-            packed += [np.uint32(encoder.special[mark]).tobytes()] if mark else map(known.__getitem__, chunks)
-        ids = b"".join(packed)
-        out.append((ids, encoder.decode(ids)))
+            packed += [np.uint32(encoder.special[mark]).tobytes()] if mark else [
+                known[c] if c in known else found[c] for c in chunks]
+        out.append(b"".join(packed))
     return out
 
 
@@ -315,14 +318,14 @@ def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            rows = batch.slice(start, 500)
-            packed, decoded = zip(*encode_texts(rows["text"].to_pylist(), vocabulary.value))
-            yield pa.RecordBatch.from_arrays(
-                [rows["doc_id"], pa.array(packed, pa.binary()), pa.array(decoded, pa.string())],
-                names=["doc_id", "packed_ids", "decoded"])
+def _encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast,
+                    decode: bool) -> Iterator[pa.RecordBatch]:
+    for rows in (rows for batch in batches for rows in small_batches(batch)):
+        packed = encode_texts(rows["text"].to_pylist(), vocabulary.value)
+        columns = {"doc_id": rows["doc_id"], "packed_ids": pa.array(packed, pa.binary())}
+        if decode:
+            columns["decoded"] = pa.array(map(_encoder(vocabulary.value)[0].decode, packed), pa.string())
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -339,15 +342,16 @@ def _map(df: DataFrame, step: Callable, vocabulary: Broadcast, columns: str) ->
 
 
 def encode_documents(docs: DataFrame, vocabulary: Broadcast, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """One row per input row: (doc_id, packed_ids, decoded).
+                     text_col: str = "text", decode: bool = True) -> DataFrame:
+    """One row per input row: (doc_id, packed_ids, decoded), the last only if ``decode``.
 
     ``packed_ids`` holds the token ids as little-endian unsigned 32-bit integers,
     ready for a training file, and ``decoded`` the text that they stand for. Null
     and blank texts have no tokens. Repeated rows are encoded each.
     """
     return _map(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")),
-                _encode_batches, vocabulary, "packed_ids binary, decoded string")
+                partial(_encode_batches, decode=decode), vocabulary,
+                "packed_ids binary" + ", decoded string" * decode)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Broadcast) -> DataFrame:

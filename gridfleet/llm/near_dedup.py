@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridfleet.llm.components import connected_components
 from gridfleet.llm.shingles import mix, shingle_sets
-from gridfleet.llm.tables import broadcast_if_small, keep_rows, read_corpus
+from gridfleet.llm.tables import broadcast_if_small, keep_rows, read_corpus, small_batches
 from gridfleet.session import cut_lineage
 
 #: Two documents at the threshold of 0.75 share no bucket with a chance of 5 in a million.
@@ -58,8 +58,8 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = shingle_sets(batch["text"])
+    for rows in (rows for batch in batches for rows in small_batches(batch, size=4 << 20)):
+        sets = shingle_sets(rows["text"])
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         some = np.flatnonzero(sizes)
         keys = band_keys(np.array([signature(sets[i]) for i in some], np.uint64).reshape(-1, BINS)).ravel()
@@ -67,43 +67,42 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Equal sets are told by two sums over their hashes.
         sums = [[int(f(s).sum(dtype=np.uint64).view(np.int64)) for s in sets] for f in (np.array, mix)]
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(sizes), *map(pa.array, sums),
+            [rows["doc_id"], pa.array(sizes), *map(pa.array, sums),
              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))],
             names=["doc_id", "n_shingles", "set_a", "set_b", "buckets"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    last: tuple[int | None, np.ndarray] = (None, np.zeros(0, np.uint64))
+    """The similar pairs; each centre's own text (without ``doc``) comes before those of its partners."""
+    centre = np.zeros(0, np.uint64)
     for batch in batches:
-        linked = []
-        for start in range(0, batch.num_rows, 200):
-            rows = batch.slice(start, 200)
-            for own, centre, place in zip(shingle_sets(rows["text"]), rows["centre"].to_pylist(), range(rows.num_rows)):
-                if last[0] != centre:  # pairs come sorted by their centre
-                    last = (centre, shingle_sets(rows["centre_text"].slice(place, 1))[0])
-                small, large = sorted((own, last[1]), key=len)
+        for rows in small_batches(batch):
+            linked = []
+            for own, doc in zip(shingle_sets(rows["text"]), rows["doc"].to_pylist()):
+                if doc is None:
+                    centre = own
+                small, large = sorted((own, centre), key=len)
                 shared = 0
-                if 100 * len(small) >= percent * len(large):
+                if doc is not None and 100 * len(small) >= percent * len(large):
                     at = np.minimum(np.searchsorted(large, small), len(large) - 1)
                     shared = int((large[at] == small).sum())
-                linked.append(100 * shared >= percent * (len(own) + len(last[1]) - shared))
-        kept = batch.select(["doc", "centre"]).filter(pa.array(linked, pa.bool_()))
-        yield kept
+                linked.append(doc is not None and 100 * shared >= percent * (len(own) + len(centre) - shared))
+            yield rows.select(["doc", "centre"]).filter(pa.array(linked, pa.bool_()))
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of the (doc, centre) ``pairs`` that are similar, by the full texts (doc_id, text)."""
     wanted = pairs.select("doc").union(pairs.select("centre")).distinct().toDF("doc_id")
     texts = texts.join(broadcast_if_small(cut_lineage(wanted)), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    # A centre with many partners is dealt out over several tasks, each with its own copy of its text.
+    # A centre with many partners is dealt out over several tasks, each with one copy of its text.
     tasks = pairs.groupBy("centre").agg((F.floor(F.count("*") / PAIRS_PER_TASK) + 1).alias("tasks"))
-    dealt = pairs.join(tasks, "centre").withColumn("task", F.pmod(F.xxhash64("doc"), F.col("tasks"))).drop("tasks")
-    centres = (tasks.join(texts, tasks["centre"] == texts["doc_id"])
-               .select("centre", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"),
-                       F.col("text").alias("centre_text")))
-    return (dealt.join(texts, dealt["doc"] == texts["doc_id"]).drop("doc_id")
-            .join(centres.hint("merge"), ["centre", "task"])
-            .select("doc", "centre", "text", "centre_text")
+    partners = (pairs.join(tasks, "centre")
+                .select("centre", F.pmod(F.xxhash64("doc"), F.col("tasks")).alias("task"), "doc", F.col("doc").alias("of")))
+    centres = tasks.select("centre", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"),
+                           F.lit(None).cast("long").alias("doc"), F.col("centre").alias("of"))
+    return (partners.unionByName(centres).join(texts, F.col("of") == F.col("doc_id"))
+            .select("centre", "task", "doc", "text")
+            .repartition("centre", "task").sortWithinPartitions("centre", "task", F.asc_nulls_first("doc"))
             .mapInArrow(lambda batches: _confirm(batches, percent), "doc long, centre long"))
 
 
@@ -115,7 +114,7 @@ def find_near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     distinct shingles; ``component_id`` is the smallest id that links lead to.
     Ids are whole numbers. A text with under five words is one shingle; texts
     without words and null texts are linked with nothing. Rows that repeat an id
-    are one document, and rows without an id stand alone.
+    are one document, and so are all rows without an id, which are linked with nothing.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = cut_lineage(texts.mapInArrow(
@@ -124,8 +123,12 @@ def find_near_copies(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     # Documents with one and the same set need no comparison: the smallest id stands for all.
     same = ["n_shingles", "set_a", "set_b"]
     worded = sketches.where("n_shingles > 0 and doc_id is not null")
-    first = worded.groupBy(*same).agg(F.min("doc_id").alias("first"))
-    equal = cut_lineage(worded.select("doc_id", *same).join(first, same).select("doc_id", "first"))
+    first = cut_lineage(worded.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
+    # Sets with over a thousandth of all rows, at most a thousand, reach their many copies without a shuffle.
+    often = F.broadcast(first.where(F.col("copies") > sketches.count() / 1000))
+    copies = worded.select("doc_id", *same)
+    equal = cut_lineage(copies.join(often, same).select("doc_id", "first").union(
+        copies.join(often, same, "left_anti").join(first, same).select("doc_id", "first")))
 
     distinct = sketches.join(first.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
     places = distinct.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("doc"))

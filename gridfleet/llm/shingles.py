@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed together.
-_SLICE = 1 << 21
+_SLICE = 1 << 20
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE_FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,17 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(batch: pa.RecordBatch, column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in runs with about ``size`` bytes of text; a longer text is a run of its own."""
+    limits = np.frombuffer(batch[column].cast(pa.large_binary()).buffers()[1], np.int64)
+    limits = limits[batch[column].offset:][:batch.num_rows + 1] if batch.num_rows else limits[:0]
+    start = 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(limits, limits[start] + size, side="right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def ascii_lower(c: Column) -> Column:
     """Lower-case A-Z only; all other characters stay as they are."""
     return F.translate(c, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
