@@ -39,7 +39,7 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, packed as in a training file."""
-    return encode_documents(docs, load_vocabulary(spark)).select("doc_id", "packed_ids")
+    return encode_documents(docs, load_vocabulary(spark), decode=False)
 
 
 STAGES = [
