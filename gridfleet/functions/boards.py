@@ -61,3 +61,8 @@ def admission_error(p: Column, board: Column) -> Column:
 def board_json(board: Column) -> Column:
     """Canonical JSON text of a grid: rows as arrays, no white space."""
     return F.to_json(board)
+
+
+def unflatten(cells: Column, n: Column) -> Column:
+    """The n rows of a board from its cells in row order."""
+    return F.transform(F.sequence(F.lit(0), n - 1), lambda r: F.slice(cells, r * n + 1, n))

@@ -34,6 +34,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridfleet.functions.boards import unflatten
 from gridfleet.operators.puzzles import conflict
 from gridfleet.session import cut_lineage
 
@@ -58,6 +59,11 @@ def _geometry(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _GEOMETRY[n]
 
 
+def board_units(n: int) -> np.ndarray:
+    """The cells of each row, column and box of an n x n board (3n x n), counted row by row."""
+    return _geometry(n)[0]
+
+
 def propagate(boards: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fill naked and hidden singles to a fixed point, for a (k, n*n) batch of boards.
 
@@ -149,10 +155,6 @@ def _transpose(board: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), n - 1), lambda c: F.transform(board, lambda row: F.get(row, c)))
 
 
-def _unflatten(flat: Column, n: Column) -> Column:
-    return F.transform(F.sequence(F.lit(0), n - 1), lambda r: F.slice(flat, r * n + 1, n))
-
-
 def solve_boards(
     puzzles: DataFrame,
     active: int = 8,
@@ -194,7 +196,7 @@ def solve_boards(
     spark = puzzles.sparkSession
     solved = _union(solved_parts, spark, "puzzle_id BIGINT, b ARRAY<INT>")
     answers = distinct.drop("n").join(solved.withColumnRenamed("b", "answer"), "puzzle_id").drop("puzzle_id")
-    grid = _unflatten(F.col("answer"), F.col("n"))
+    grid = unflatten(F.col("answer"), F.col("n"))
     solution = F.when(column_major, _transpose(grid)).otherwise(grid)
     result = prepared.join(answers, "b", "left")
     status = (

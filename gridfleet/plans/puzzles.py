@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfleet.functions.boards import board_json
+from gridfleet.operators import dancing_links as dl
 from gridfleet.operators import puzzles as pz
 from gridfleet.operators import requests as rq
 from gridfleet.operators import solver as sv
@@ -91,6 +92,20 @@ def puzzle_catalogue(spark: SparkSession, root: str) -> DataFrame:
         F.element_at(F.array(F.lit("none"), F.lit("one"), F.lit("several")), F.col("completions") + 1).alias("completions"))
 
 
+def dlx_last_solution(spark: SparkSession, root: str) -> DataFrame:
+    """For requests sent with DLX whose board has several solutions: the one that DLX answers with.
+
+    The strategies disagree on such boards. Equal boards are searched once.
+    """
+    asked = puzzles(spark, root).where("strategy = 'DLX'").select("puzzle_id", "n", "board")
+    boards = cut_lineage(asked.groupBy("n", "board").agg(F.min("puzzle_id").alias("puzzle_id")))
+    several = sv.count_completions(boards).where("completions > 1").select("puzzle_id")
+    answers = dl.last_solutions(cut_lineage(boards.join(several, "puzzle_id")))
+    return (asked.withColumnRenamed("puzzle_id", "request_id").join(boards.join(answers, "puzzle_id"), ["n", "board"])
+            .select("request_id", "n", board_json(F.col("board")).alias("board_text"),
+                    board_json(F.col("solution")).alias("solution_text")))
+
+
 _CELLS = ADMITTED_SQL + """
 , cells AS (SELECT puzzle_id, n, CAST(floor(sqrt(n)) AS INTEGER) AS bs, pos, flatten(board)[pos + 1] AS digit
             FROM (SELECT puzzle_id, n, board, unnest(range(n * n)) AS pos FROM adm)),
