@@ -13,6 +13,8 @@ computed over the whole table, whatever the arrival order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -191,3 +193,47 @@ def fleet_cpu_percentiles_approx(samples: DataFrame, accuracy: int = 10000) -> D
         .select("fleet_id", "day", "n", F.col("q")[0].alias("p50"),
                 F.col("q")[1].alias("p95"), F.col("q")[2].alias("p99"))
     )
+
+
+def _mean(peaks: Column) -> Column:
+    return F.aggregate(peaks, F.lit(0.0), lambda total, x: total + x) / F.size(peaks)
+
+
+#: Ways of turning an instance's peaks in one window, an ascending array, into its utilisation.
+REDUCERS: dict[str, Callable[[Column], Column]] = {
+    "median": lambda peaks: F.get(peaks, F.floor((F.size(peaks) - 1) / 2).cast("int")),
+    "average": _mean,
+    "percentile": lambda peaks: F.get(peaks, (F.ceil(F.size(peaks) * 3 / 4) - 1).cast("int")),
+    "trimmed": lambda peaks: _mean(F.slice(peaks, F.lit(2), F.greatest(F.size(peaks) - 2, F.lit(0)))),
+}
+
+
+def compare_reducers(samples: DataFrame, reducers: dict[str, Callable[[Column], Column]] | None = None,
+                     low: float = 40.0, high: float = 60.0, min_n: int = 1, max_n: int = 5,
+                     period: int = 60, lookback: int = 360, step: int = 120, min_peaks: int = 5) -> DataFrame:
+    """One row per reducer and fleet: its votes by action, and how many differ from those of the lower median.
+
+    A reducer takes the column of a window's peaks, an ascending array of doubles, and returns a
+    number: built-in functions, or a ``pandas_udf`` of one's own. A null keeps the instance from
+    both sides of the vote. Windows are formed once for all reducers.
+    """
+    rules = REDUCERS if reducers is None else reducers
+    windows = _windowed(period_peaks(samples, period), lookback, step, period, max(1, min_peaks),
+                        F.array_sort(F.collect_list("peak")), "peaks")
+    reduced = windows.select(*INSTANCE, "eval_ts", REDUCERS["median"](F.col("peaks")).alias("usual"),
+                             *[rule(F.col("peaks")).cast("double").alias(f"own {i}") for i, rule in enumerate(rules.values())])
+    kinds = F.array(F.struct(F.lit(None).cast("string").alias("reducer"), F.col("usual").alias("utilisation")), *[
+        F.struct(F.lit(name).alias("reducer"), F.col(f"own {i}").alias("utilisation")) for i, name in enumerate(rules)])
+    u = F.col("utilisation")
+    state = F.when(u >= high, "overloaded").when(u <= low, "underloaded").otherwise("normal")
+    counts = (reduced.select("fleet_id", "eval_ts", F.inline(kinds)).withColumn("state", state)
+              .groupBy("fleet_id", "eval_ts", "reducer").agg(*vote_counts()))
+    votes = vote(counts.withColumn("eval_ts", F.struct("eval_ts", "reducer")), min_n, max_n)
+    # All reducers' votes of a fleet at one time, a handful, meet in one row.
+    together = votes.groupBy("fleet_id", "eval_ts.eval_ts").agg(
+        F.max(F.when(F.col("eval_ts.reducer").isNull(), F.col("action"))).alias("usual"),
+        F.collect_list(F.when(F.col("eval_ts.reducer").isNotNull(), F.struct("eval_ts.reducer", "action"))).alias("own"))
+    actions = [F.count_if(F.col("action") == a).alias(f"n_{a}") for a in ("out", "in", "hold")]
+    return (together.select("fleet_id", "usual", F.inline("own")).groupBy("reducer", "fleet_id")
+            .agg(F.count("*").alias("n_votes"), *actions,
+                 F.count_if(F.col("action") != F.col("usual")).alias("n_differ")))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridfleet.operators import queue as qu
+from gridfleet.operators.incidents import incidents
 from gridfleet.plans.common import table, write_result
 from gridfleet.session import job_dir
+from gridfleet.sources.log_files import read_log_files
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +44,11 @@ def backlog_alerts(spark: SparkSession, root: str) -> DataFrame:
     return qu.backlog_alerts(records(spark, root), table(spark, root, "workers"))
 
 
+def log_incidents(spark: SparkSession, files: str) -> DataFrame:
+    """Every failure in a folder of log files, with its whole stack trace; written as the incidents table."""
+    return write_result(incidents(read_log_files(spark, files)), "log_incidents")
+
+
 _LINE = r"^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3})\] \[(info|erro)\] (?:\[([^\]]*)\] )?(.*)$"
 _TAG = r"^\[[^\]]*\] \[[a-z]{4}\] \[[^\]]*\] "
 _QUEUE = r"^(Enqueued|Dequeued) request \[value=([+-]?\d+)\], pending ([+-]?\d+)$"

@@ -72,6 +72,11 @@ def scale_in_candidate(spark: SparkSession, root: str) -> DataFrame:
     return tm.scale_in_candidate(states, advice, load)
 
 
+def scaling_rule_comparison(spark: SparkSession, root: str, reducers=None) -> DataFrame:
+    """How the scaling votes would have gone under other ways of reducing CPU peaks, your own included."""
+    return tm.compare_reducers(samples(spark, root), reducers)
+
+
 def fleet_cpu_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return tm.fleet_cpu_percentiles_approx(samples(spark, root))
 
@@ -136,6 +141,28 @@ SELECT fleet_id, to_timestamp(t) AS eval_ts, n_workers, n_over, n_under,
 FROM votes
 """
 
+SCALING_RULE_COMPARISON_SQL = _WINDOWS_SQL + """
+, sorted AS (
+  SELECT fleet_id, instance_id, t, count(*) AS m, list_sort(list(peak)) AS p
+  FROM win GROUP BY 1, 2, 3 HAVING count(*) >= 5
+), used AS (
+  SELECT fleet_id, t, 'median' AS reducer, p[(m + 1) // 2] AS u FROM sorted
+  UNION ALL SELECT fleet_id, t, 'average', list_sum(p) / m FROM sorted
+  UNION ALL SELECT fleet_id, t, 'percentile', p[(3 * m + 3) // 4] FROM sorted
+  UNION ALL SELECT fleet_id, t, 'trimmed', list_sum(p[2:m - 1]) / (m - 2) FROM sorted
+), sums AS (
+  SELECT reducer, fleet_id, t, count(*) AS n, count_if(u >= 60) AS o, count_if(u <= 40) AS d FROM used GROUP BY 1, 2, 3
+), acts AS (
+  SELECT reducer, fleet_id, t,
+         CASE WHEN o > d AND n < 5 THEN 'out' WHEN d > o AND n > 1 THEN 'in' ELSE 'hold' END AS action FROM sums
+)
+SELECT a.reducer, a.fleet_id, count(*) AS n_votes, CAST(count_if(a.action = 'out') AS BIGINT) AS n_out,
+       CAST(count_if(a.action = 'in') AS BIGINT) AS n_in, CAST(count_if(a.action = 'hold') AS BIGINT) AS n_hold,
+       CAST(count_if(a.action <> b.action) AS BIGINT) AS n_differ
+FROM acts a JOIN acts b ON b.fleet_id = a.fleet_id AND b.t = a.t AND b.reducer = 'median'
+GROUP BY 1, 2
+"""
+
 
 def _hourly_sql(p: float) -> str:
     return f"""
