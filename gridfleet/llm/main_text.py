@@ -50,10 +50,21 @@ _OWN_TEXT = re.compile(
     r"(?!(?:no|has|with|without|hide|show)[_-])(?:.*[_-])?(?:ads?|advert\w*|comments?|commentlist|consent|cookies?|disqus|"
     r"gdpr|login|modal|newsletter|notices?|popup|promo\w*|related|replies|respond|signup|sponsor\w*|subscribe)$", re.I)
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+_TAG_START = re.compile(r"<(?=[a-zA-Z/!?])")
+#: A tag whose quoted values may hold '>', and one that ends at the next '>'.
+_TAG, _PLAIN_TAG = (re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({inner})>|<[!?/][^>]*+>", re.S) for inner in (
+    r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+""", "[^>]*+"))
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
-_CUT_TAG = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: What may follow an unwanted word in an id. Other ids, like 'related-work', are made from headings.
+_ID_REST = re.compile(
+    r"(?:[_-](?:area|articles?|bar|block|box|buttons?|container|content|form|holder|inner|items?|links?|list|news|notice|panel|"
+    r"posts?|section|stories|thread|title|widget|wrap|wrapper|\d+))*$", re.I)
+_TEXT_ELEMENTS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+#: Names by which an article element is one reader's comment.
+_COMMENT = re.compile(r"(?!(?:no|has|with|without|hide|show)[_-])(?:.*[_-])?(?:comments?|replies|disqus)$", re.I)
+#: Elements nested deeper count as neighbours, which keeps the work for broken pages in proportion to their length.
+_DEEPEST = 128
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 #: Points of a paragraph by itself, and for each so many characters up to a limit.
@@ -61,18 +72,19 @@ _BASE, _PER_CHARS, _MOST_LENGTH = 1.0, 100, 3.0
 #: Points from which comments or notices can be all the text that a page has.
 _LEAST_ALONE = 10.0
 _SEMANTIC = {"article": 25.0, "main": 15.0}
-#: Elements whose class and id tell nothing about their text.
+#: Elements whose class and id tell nothing about their text, comments aside.
 _UNMARKED = frozenset(("html", "body", "article", "main"))
 #: Containers that are never an article by themselves.
 _PARTS = frozenset("blockquote dl li ol table tbody td tr ul".split())
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "points", "length", "linked", "dropped", "marks")
+    __slots__ = ("tag", "parent", "points", "length", "linked", "dropped", "marks", "depth")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool,
                  marks: frozenset[str] = frozenset()) -> None:
         self.tag, self.parent, self.dropped, self.marks = tag, parent, dropped, marks
+        self.depth = parent.depth + 1 if parent else 0
         self.points, self.length, self.linked = _SEMANTIC.get(tag, 0.0), 0, 0
 
     def score(self) -> float:
@@ -98,10 +110,33 @@ def _never_article(tag: str, attributes: str, parent: _Element) -> bool:
 
 def _marks(tag: str, attributes: str) -> frozenset[str]:
     """The unwanted names in class, id and role, each up to its unwanted word."""
-    if not attributes or tag in _UNMARKED:
-        return frozenset()
-    found = ("".join(names) for names in _NAMES.findall(attributes))
-    return frozenset(names[:m.end()].split()[-1].lower() for names in found for m in UNWANTED.finditer(names))
+    marks = set()
+    for kind, *values in _NAMES.findall(attributes) if attributes else ():
+        names = "".join(values)
+        for word in UNWANTED.finditer(names):
+            mark = names[:word.end()].split()[-1].lower()
+            if kind.lower() == "id" and (tag in _TEXT_ELEMENTS or not _ID_REST.match(names, word.end())):
+                continue
+            if tag not in _UNMARKED or (tag == "article" and _COMMENT.match(mark)):
+                marks.add(mark)
+    return frozenset(marks)
+
+
+def _next_tag(html: str, at: int, plain: bool) -> tuple[int, re.Match | None, int, bool]:
+    """(start, tag, end, plain) of the next tag or comment; at a page's end, or if it breaks off in a tag, no tag.
+
+    Once a quote has no end, the tags that follow are ``plain``.
+    """
+    start = _TAG_START.search(html, at)
+    if start is None:
+        return len(html), None, len(html), plain
+    if html.startswith("<!--", start.start()):
+        stop = html.find("-->", start.end())
+        return start.start(), None, stop + 3 if stop >= 0 else len(html), plain
+    tag = None if plain else _TAG.match(html, start.start())
+    if tag is None:
+        plain, tag = True, _PLAIN_TAG.match(html, start.start())
+    return start.start(), tag, tag.end() if tag else len(html), plain
 
 
 def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
@@ -137,12 +172,14 @@ def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
             texts.append(html[end:stop])
             linked += (stop - end) * bool(links)
 
-    while mark := _TAG.search(html, end):
-        closing, tag = mark[1], (mark[2] or "").lower()
-        text_until(mark.start())
-        end = mark.end()
-        if not tag:
+    plain = False
+    while end < len(html):
+        start, mark, after, plain = _next_tag(html, end, plain)
+        text_until(start)
+        end = after
+        if mark is None or not mark[2]:
             continue
+        closing, tag = mark[1], mark[2].lower()
         if tag == "a":
             links = 0 if closing else 1
         elif tag in VOID:
@@ -159,6 +196,7 @@ def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
                     leave(CLOSES[tag], frozenset(("ul", "ol", "dl", "table", "select")))
                 links = 0
                 if not mark[3].endswith("/") or tag not in RAW:
+                    at = at.parent if at.depth >= _DEEPEST else at
                     dropped = at.dropped or _never_article(tag, mark[3], at)
                     at = _Element(tag, at, dropped, frozenset() if dropped else _marks(tag, mark[3]))
                     if tag in RAW:
@@ -172,8 +210,6 @@ def _blocks(html: str) -> tuple[_Element, list[tuple[_Element, str, int]]]:
         elif closing and at.tag == tag:
             close_block()
             at = at.parent or root
-    cut = _CUT_TAG.search(html, end)  # a page may break off inside a tag
-    text_until(cut.start() if cut else len(html))
     close_block()
     return root, blocks
 
@@ -219,15 +255,17 @@ def _wanted(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str
 
 
 def _whole_article(best: _Element) -> _Element:
-    """The article or main element around ``best``; without one, the widest container of the same text.
+    """The outermost article or main element around ``best``; without one, the widest container of the same text.
 
     A list, table or quotation is only part of an article, so its container counts.
     """
     at: _Element | None = best
+    whole = None
     while at is not None:
-        if at.tag in _SEMANTIC:
-            return at
+        whole = at if at.tag in _SEMANTIC else whole
         at = at.parent
+    if whole is not None:
+        return whole
     while best.parent is not None and (best.tag in _PARTS or best.parent.length == best.length):
         best = best.parent
     return best

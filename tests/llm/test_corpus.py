@@ -9,6 +9,7 @@ import datetime as dt
 import hashlib
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -322,6 +323,40 @@ def test_long_comments_do_not_replace_a_short_article():
     assert main_text.extract_main_text(f"<div><p>Short, but whole.</p></div>{comments}") == "Short, but whole."
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<main><h1>Title</h1><p>Intro.</p><article><p>One, two, three, four.</p></article><p>The end.</p></main>",
+     "Title Intro. One, two, three, four. The end."),
+    ("<article><p>Short.</p></article>" + '<article class="comment"><p>I, too, say, this, and, much, more.</p></article>' * 9,
+     "Short."),
+    ('<article><section id="related-work"><h2 id="social">Others</h2><p id="share-prices">Fell.</p></section>'
+     '<div id="related-posts"><p>More, of, this.</p></div><p class="ad">Buy.</p></article>', "Others Fell."),
+    ("<p>a</p><p title='1 > 0'>b</p><p title=\">c</p><p>d</p>", "a b c d"),
+    ("<p>a</p><!-- <p>no</p>", "a"),
+])
+def test_main_text_keeps_all_of_the_article(page, text):
+    assert main_text.extract_main_text(f"<body>{page}</body>") == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<div>a ", "<p '", "<!-", "</", "<span class=x>", '<a "> '])
+def test_broken_pages_take_time_in_proportion(part):
+    def seconds(times: int) -> float:
+        start = time.process_time()
+        main_text.extract_main_text(part * times)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(32_000) < 16 * seconds(4_000) + 0.5
+
+
+def test_odd_page_tables(spark):
+    rows = [(1, "u", "<p>a</p>", "x"), (1, "u", "<p>a</p>", "x"), (2, None, None, "x"), (None, "", "", None),
+            (3, "u", "<p>word, " * 100_000, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    got = sorted((r.page_id or 0, r.url, len(r.text)) for r in main_text.main_texts(pages).collect() if r.url)
+    assert got == [(1, "u", 1), (1, "u", 1), (3, "u", 599_999)]
+    assert main_text.main_texts(pages.where("false")).count() == 0
+
+
 def test_main_text_of_all_pages(spark, sf001):
     rows = main_text.page_texts(spark, sf001).collect()
     assert len(rows) == 250 and all(r.n_chars == len(r.text) > 0 for r in rows)
