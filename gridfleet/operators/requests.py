@@ -157,18 +157,26 @@ def solve_time_percentiles(assignments: DataFrame, requests: DataFrame) -> DataF
             .select("g.strategy", "g.n1", "n", "p50_ms", "p90_ms", "p99_ms"))
 
 
-def request_trace(requests: DataFrame, waits: DataFrame, assignments: DataFrame) -> DataFrame:
-    """One record per request: admission, queue wait, dispatches, answering worker and times in ms.
+def answers(assignments: DataFrame) -> DataFrame:
+    """Dispatches per request, and the one that answered it: ``a`` (end_ts, recent, instance_id, start_ts) or null.
 
     The dispatch that ended first gave the answer; of several, the one that
-    started last, then the lowest instance. ``waits`` comes from ``queue_wait``.
-    Dispatches and waits of unknown requests give no row.
+    started last, then the lowest instance.
     """
-    key = ["fleet_id", "request_id"]
     # Struct order: earliest end, then latest start, then lowest instance.
     ended = F.when(F.col("end_ts").isNotNull(), F.struct(
         "end_ts", (-F.unix_micros("start_ts")).alias("recent"), "instance_id", "start_ts"))
-    sent = assignments.groupBy(*key).agg(F.count("*").alias("attempts"), F.min(ended).alias("a"))
+    return assignments.groupBy("fleet_id", "request_id").agg(F.count("*").alias("attempts"), F.min(ended).alias("a"))
+
+
+def request_trace(requests: DataFrame, waits: DataFrame, assignments: DataFrame) -> DataFrame:
+    """One record per request: admission, queue wait, dispatches, answering worker and times in ms.
+
+    ``answers`` tells which dispatch gave the answer. ``waits`` comes from ``queue_wait``.
+    Dispatches and waits of unknown requests give no row.
+    """
+    key = ["fleet_id", "request_id"]
+    sent = answers(assignments)
     asked = admitted(requests).select(*key, "ts", "error")
     outcome = (F.when(F.col("a").isNotNull(), "answered").when(F.col("attempts") > 0, "unfinished")
                .otherwise("not_dispatched"))

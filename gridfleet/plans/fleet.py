@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridfleet.operators import fleet as fl
 from gridfleet.operators import health as hl
+from gridfleet.operators import planning
 from gridfleet.operators.fleet_size import replay_fleet_size, scaling_decisions
 from gridfleet.plans.common import instant, midpoint, table, write_result
 from gridfleet.plans.logs import backlog_alerts
@@ -72,6 +73,17 @@ def worker_failure_retries(spark: SparkSession, root: str, write: bool = True) -
     return write_result(retries, "worker_failure_retries") if write else retries
 
 
+def worker_idle_time(spark: SparkSession, root: str) -> DataFrame:
+    """Life, busy time and work of each instance, to find machine time paid for nothing."""
+    tables = [table(spark, root, name) for name in ("cpu_samples", "pings", "assignments", "cost_log")]
+    return planning.worker_idle_time(*tables)
+
+
+def capacity_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Workers per fleet and hour that would have served every request without a queue."""
+    return planning.capacity_plan(*[table(spark, root, name) for name in ("requests", "assignments", "workers")])
+
+
 _AT_SQL = "at_ AS (SELECT (min(epoch_us(start_ts)) + max(epoch_us(start_ts))) // 2 AS t FROM assignments)"
 _TAGGED = "len(list_filter(tags, lambda t: t.key = 'type' AND t.value = 'worker')) > 0"
 
@@ -166,3 +178,38 @@ SELECT c.fleet_id, c.day, c.n_probes, c.n_no_reply, c.n_slow, c.n_refused,
        CAST(coalesce(f.n_failures, 0) AS BIGINT) AS n_failures
 FROM c LEFT JOIN f USING (fleet_id, day)
 """
+
+WORKER_IDLE_TIME_SQL = """
+WITH s AS (SELECT instance_id, ts FROM cpu_samples UNION ALL SELECT instance_id, ts FROM pings WHERE ok),
+l AS (SELECT instance_id, min(ts) AS first_ts, max(ts) AS last_ts FROM s GROUP BY 1),
+i AS (SELECT instance_id, greatest(epoch_us(start_ts), epoch_us(first_ts)) AS b,
+             least(epoch_us(coalesce(end_ts, last_ts)), epoch_us(last_ts)) AS e FROM assignments JOIN l USING (instance_id)),
+r AS (SELECT *, max(e) OVER (PARTITION BY instance_id ORDER BY b, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS p
+      FROM i WHERE b < e),
+u AS (SELECT instance_id, sum(greatest(e - greatest(b, coalesce(p, b)), 0)) / 1e6 AS busy FROM r GROUP BY 1),
+c AS (SELECT instance_id, count(*) AS n, sum(cost) AS cost
+      FROM (SELECT DISTINCT ON (seq) * FROM cost_log) GROUP BY 1),
+a AS (SELECT *, (epoch_us(last_ts) - epoch_us(first_ts)) / 1e6 AS alive FROM l)
+SELECT instance_id, first_ts, last_ts, alive AS alive_s, coalesce(busy, 0) AS busy_s,
+       CASE WHEN alive > 0 THEN 1 - coalesce(busy, 0) / alive END AS idle_share,
+       coalesce(n, 0) AS n_solved, CAST(coalesce(cost, 0) AS BIGINT) AS cost
+FROM a LEFT JOIN u USING (instance_id) LEFT JOIN c USING (instance_id)
+"""
+
+CAPACITY_PLAN_SQL = f"""
+WITH a AS (SELECT fleet_id, request_id, epoch_us(end_ts) - epoch_us(start_ts) AS took FROM assignments
+           WHERE end_ts IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY fleet_id, request_id ORDER BY end_ts, start_ts DESC, instance_id) = 1),
+d AS (SELECT r.fleet_id, epoch_us(r.ts) AS b, epoch_us(r.ts) + took AS e
+      FROM (SELECT DISTINCT ON (request_id) * FROM requests) r JOIN a USING (fleet_id, request_id) WHERE took > 0),
+t AS (SELECT fleet_id, b AS t FROM d
+      UNION SELECT fleet_id, unnest(generate_series((b // 3600000000 + 1) * 3600000000, e - 1, 3600000000)) FROM d),
+n AS (SELECT t.fleet_id, t.t, count(*) AS held FROM t JOIN d ON d.fleet_id = t.fleet_id AND d.b <= t.t AND t.t < d.e
+      GROUP BY 1, 2),
+p AS (SELECT * FROM n QUALIFY row_number() OVER (PARTITION BY fleet_id, t // 3600000000 ORDER BY held DESC, t) = 1),
+w AS (SELECT fleet_id, max(cores * coalesce(threads_per_core, 1)) AS top FROM workers
+      WHERE state = 'running' AND {_TAGGED} GROUP BY 1)
+SELECT fleet_id, make_timestamptz(t // 3600000000 * 3600000000) AS hour, held AS peak_slots, make_timestamptz(t) AS peak_ts,
+       CASE WHEN top > 0 THEN CAST(ceil(held / top) AS BIGINT) END AS workers_needed
+FROM p LEFT JOIN w USING (fleet_id)
+"""

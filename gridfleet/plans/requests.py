@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridfleet.functions.timeutil import utc_day
+from gridfleet.operators import planning
 from gridfleet.operators import requests as rq
 from gridfleet.operators.queue import parse_service_log, queue_wait
 from gridfleet.plans.common import table, write_result
@@ -52,6 +53,11 @@ def request_trace(spark: SparkSession, root: str) -> DataFrame:
                         "request_trace")
 
 
+def answer_cache_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Solving time per fleet and day that a cache of answered puzzles would have saved."""
+    return planning.answer_cache_savings(requests(spark, root), table(spark, root, "assignments"))
+
+
 def ingest_requests(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Distinct requests with their verdict; admitted ones stored by UTC date, rejected ones quarantined.
 
@@ -174,3 +180,17 @@ SELECT v.request_id, v.fleet_id, v.ts, v.verdict AS error, w.wait_ms, coalesce(a
 FROM verdict v LEFT JOIN w ON w.fleet_id = v.fleet_id AND w.request_id = v.request_id
 LEFT JOIN a ON a.fleet_id = v.fleet_id AND a.request_id = v.request_id AND a.place = 1
 """
+
+ANSWER_CACHE_SAVINGS_SQL = f"WITH {_DISTINCT}, {_PIECES}" + _BOARDS + """
+, a AS (SELECT fleet_id, request_id, start_ts, end_ts FROM assignments WHERE end_ts IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY fleet_id, request_id ORDER BY end_ts, start_ts DESC, instance_id) = 1),
+x AS (SELECT v.fleet_id, v.request_id, v.ts, v.strategy, v.board, a.end_ts,
+             (epoch_us(a.end_ts) - epoch_us(a.start_ts)) / 1000.0 AS ms
+      FROM verdict v JOIN a USING (fleet_id, request_id) WHERE v.verdict IS NULL),
+h AS (SELECT x.*, EXISTS (SELECT 1 FROM x y WHERE y.fleet_id = x.fleet_id AND y.strategy = x.strategy
+                          AND y.board = x.board AND y.request_id <> x.request_id AND y.end_ts <= x.ts) AS hit FROM x)
+SELECT fleet_id, CAST(to_timestamp(epoch_us(ts) // 1000000) AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(*) AS n_requests, count_if(hit)::BIGINT AS n_hits, sum(ms) AS solve_ms,
+       coalesce(sum(ms) FILTER (hit), 0) AS saved_ms
+FROM h GROUP BY 1, 2
+"""

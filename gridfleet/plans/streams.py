@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridfleet.plans.common import table
 from gridfleet.session import job_dir
+from gridfleet.streaming import corrections as sc
 from gridfleet.streaming import jobs as sj
 
 
@@ -38,3 +39,9 @@ def stream_backlog_alerts(spark: SparkSession, root: str, out: str | None = None
 def stream_upsert_costs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     o, ck = _dirs(spark, "stream_upsert_costs", out)
     return sj.stream_upsert_costs(spark, sj.source_of(spark, root, "cost_log"), o, ck)
+
+
+def stream_scaling_corrections(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The scaling votes in force: of each vote and its corrections, the last one."""
+    o, ck = _dirs(spark, "stream_scaling_corrections", out)
+    return sc.latest_votes(sc.stream_scaling_corrections(spark, sj.source_of(spark, root, "cpu_samples"), o, ck))
