@@ -9,7 +9,7 @@ anchor (the smallest hash of their short substrings) and so meet in the same
 part, wherever they stand. A part is indexed like a log: each incoming batch of
 pieces becomes a sorted array, arrays of similar size are merged, and the arrays
 are scanned in order for the smallest document of each suffix. Memory holds one
-part's distinct suffixes and one batch, and parts stay small as data grow.
+part's suffixes, eight bytes each, and parts stay small as data grow.
 
 Anchors of very common passages would fill a part. A sample of the documents
 names them, and their suffixes are dealt out one by one, by fingerprint. Of each,
@@ -117,12 +117,16 @@ def _deal_pieces(data: np.ndarray, pieces: tuple[np.ndarray, ...], parts: int) -
     return part[order], docs, places, windows, data[_ranges(start, windows + LENGTH - 1)]
 
 
+def _piece_keys(text: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Suffix keys of pieces whose bytes follow each other in ``text``."""
+    ends = np.cumsum(windows + LENGTH - 1)
+    return hash_windows(text, LENGTH)[_ranges(ends - windows - LENGTH + 1, windows)]
+
+
 def _piece_windows(text: np.ndarray, docs: np.ndarray, places: np.ndarray,
                    windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(suffix keys, their docs, their places in the docs) of pieces whose bytes follow each other in ``text``."""
-    ends = np.cumsum(windows + LENGTH - 1)
-    keys = hash_windows(text, LENGTH)[_ranges(ends - windows - LENGTH + 1, windows)]
-    return keys, np.repeat(docs, windows), _ranges(places, windows)
+    return _piece_keys(text, windows), np.repeat(docs, windows), _ranges(places, windows)
 
 
 def _runs(docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -267,12 +271,12 @@ class SuffixLevels:
 
 
 def _windows(kind: str, *sent: np.ndarray | bytes) -> tuple[np.ndarray, ...]:
-    """(suffix keys, their docs, their places in the docs) of one sent row."""
+    """(suffix keys, docs, places, number of windows) of one sent row; the last three are by piece."""
     if kind == "windows":
-        return sent
+        return *sent, np.ones(len(sent[0]), np.int64)
     docs, starts, windows, text = sent
-    return _piece_windows(np.frombuffer(text, np.uint8), np.cumsum(docs), starts.astype(np.int64),
-                          windows.astype(np.int64))
+    windows = windows.astype(np.int64)
+    return (_piece_keys(np.frombuffer(text, np.uint8), windows), np.cumsum(docs), starts.astype(np.int64), windows)
 
 
 def _unpack(pieces: bytes) -> tuple:
@@ -292,9 +296,10 @@ def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if row[0] == "runs":
                 yield _run_batch(row[1:])
             else:
-                sent.append(pieces)
-                index.add(_windows(*row)[0])
+                sent.append(_windows(*row))
+                index.add(sent[-1][0])
         repeats = index.repeats()
+        del index
         if not len(repeats):
             continue
         # Most suffixes occur once; a small table tells most of them without a search.
@@ -302,14 +307,15 @@ def _repeated_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         likely[repeats >> np.uint64(64 - _TABLE)] = True
         least = np.full(len(repeats), np.iinfo(np.int64).max)
         found = []
-        for pieces in sent:
-            keys, docs, places = _windows(*_unpack(pieces))
+        for keys, docs, places, windows in sent:
             near = np.flatnonzero(likely[keys >> np.uint64(64 - _TABLE)])
             at = np.minimum(np.searchsorted(repeats, keys[near]), len(repeats) - 1)
             same = repeats[at] == keys[near]
             near, at = near[same], at[same]
-            np.minimum.at(least, at, docs[near])
-            found.append((at, docs[near], places[near]))
+            ends = np.cumsum(windows)
+            piece = np.searchsorted(ends, near, side="right")
+            np.minimum.at(least, at, docs[piece])
+            found.append((at, docs[piece], places[piece] + near - (ends - windows)[piece]))
         for at, docs, places in found:
             hit = least[at] < docs
             yield _run_batch(_runs(docs[hit], places[hit]))
