@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridfleet.llm.tables import broadcast_if_small, drop_rows, read_corpus
+from gridfleet.llm.tables import BROADCAST_ROWS, drop_rows, read_corpus
 from gridfleet.session import cut_lineage
 
 WINDOW = 10
@@ -43,6 +43,10 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW, id_col: str = "i
             .select(F.xxhash64("window").alias("hash"), "window", "items"))
 
 
+def _second_hash(window: Column) -> Column:
+    return F.xxhash64(F.lit("second"), window)
+
+
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: (doc_id, n_words, n_hit, items, spans).
@@ -54,7 +58,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
     """
     windows = cut_lineage(benchmark_windows(benchmark, size, text_col="text"))
     lengths = sorted(r[0] for r in windows.select(F.size("window")).distinct().collect())  # at most `size`
-    table = broadcast_if_small(windows.toDF("hash", "window", "items"))
+    table = windows.toDF("hash", "window", "items")
+    small = table.count() <= BROADCAST_ROWS
 
     texts = docs.select(
         F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"),
@@ -63,9 +68,17 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = WINDO
     found = None
     for n in lengths or [size]:
         window = F.slice("w", F.col("at") + 1, n)
+        if small:
+            looked_up = scan.withColumn("key", F.when(F.col("at") + n <= F.col("n_words"), F.xxhash64(window))).join(
+                F.broadcast(table), (F.col("key") == F.col("hash")) & (window == F.col("window")), "left")
+        else:
+            sized = table.where(F.size("window") == n)  # the last slices of a text are shorter, and fit none of these
+            looked_up = (scan.select("doc_id", "text_key", "n_words", "at", F.xxhash64(window).alias("key"),
+                                     _second_hash(window).alias("check"))
+                         .join(sized.select("hash", "items", _second_hash(F.col("window")).alias("same")),
+                               F.expr("key = hash and check = same"), "left"))
         # The row of the first word stays without a hit too, to carry the document through.
-        hits = (scan.withColumn("key", F.when(F.col("at") + n <= F.col("n_words"), F.xxhash64(window)))
-                .join(table, (F.col("key") == F.col("hash")) & (window == F.col("window")), "left")
+        hits = (looked_up
                 .where("hash is not null or coalesce(at, 0) = 0")
                 .select("doc_id", "text_key", "n_words", "items",
                         F.when(F.col("hash").isNotNull(), F.col("at")).alias("first"),

@@ -66,9 +66,9 @@ def canonical_address(url: Column) -> Column:
     """The address that sites usually redirect variants of ``url`` to.
 
     Scheme, ``www.`` and ``m.`` prefixes, fragment, tracking parameters, ``.html``
-    and closing slashes make no difference.
+    and closing slashes make no difference. ``www.org`` and ``m.org`` are hosts of their own.
     """
-    host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
+    host = F.regexp_replace(host_of(url), r"^(www|m)\.(?=[^.]+\.)", "")
     path = F.regexp_replace(path_of(url), r"(/index)?(\.html?)?/*$", "")
     query = F.regexp_replace(F.regexp_extract(url, _PARTS, 3), r"(?<=[?&])(utm_\w+|ref|fbclid|gclid)=[^&]*&?", "")
     return F.concat(F.lit("https://"), host, path, F.regexp_replace(query, r"[?&]+$", ""))

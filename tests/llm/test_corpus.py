@@ -166,9 +166,12 @@ def test_a_common_passage_does_not_fill_a_part(spark, monkeypatch):
     assert found == set(range(1, 2000))
 
 
+@pytest.mark.parametrize("held", [200_000, 0], ids=["small", "large"])
 @pytest.mark.parametrize("items", [
     [(1, " ".join(sentence(99, 30)).upper()), (20, "two, WORDS"), (3, None), (4, "...")], []])
-def test_contamination_matches_all_windows(spark, docs, items):
+def test_contamination_matches_all_windows(spark, docs, items, held, monkeypatch):
+    """Also for a benchmark with more windows than a task holds."""
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", held)
     def words(t):
         return re.findall(r"[0-9a-z\x80-\U0010ffff]+", "".join(c.lower() if c.isascii() else c for c in t or ""))
 
@@ -246,6 +249,12 @@ def test_rules_and_aliases_decide_addresses(spark):
         8: ("d.org", "/y/", None, "allow"), 9: ("net", "/fr/", "net/fr/", "block")}
 
 
+def test_short_hosts_are_not_prefixes(spark):
+    urls = ["http://www.org/a", "http://m.org/a", "http://www.m.org/a"]
+    found = spark.createDataFrame([(u,) for u in urls], "url string").select(url_filter.canonical_address(F.col("url")))
+    assert [r[0] for r in found.collect()] == ["https://www.org/a", "https://m.org/a", "https://m.org/a"]
+
+
 def test_declared_addresses_are_aliases(spark):
     html = '<link href="https://a.org/x" rel="canonical"><meta http-equiv="refresh" content="0;url=https://b.org/">'
     pages = spark.createDataFrame([("http://www.a.org/1.html?utm_source=f", html), (None, None), ("", html)],
