@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridfleet.functions.boards import box_side
+from gridfleet.functions.boards import box_side, unflatten
 from gridfleet.session import cut_lineage
 
+#: Digits of a board that are gathered as one row.
+_STRETCH = 32
+
 
 def _bsz(n: Column) -> Column:
     return box_side(n)
@@ -35,18 +38,17 @@ def board_cells(puzzles: DataFrame) -> DataFrame:
 def assemble_boards(cells: DataFrame) -> DataFrame:
     """Grids from long-form cells (the inverse of ``board_cells``).
 
-    Gathering the cells of one board is bounded by the board.
+    Cells first become stretches of ``_STRETCH`` digits, one column each: aggregates of
+    fixed width stay small in memory, where lists of single cells would be sorted and spilled.
     """
-    grouped = cells.groupBy("puzzle_id").agg(
-        F.max("n").alias("n"),
-        F.array_sort(F.collect_list(F.struct("r", "c", "digit"))).alias("cs"),
-    )
-    digits = F.transform("cs", lambda x: x["digit"])
-    rows = F.transform(
-        F.sequence(F.lit(0), F.col("n") - 1),
-        lambda r: F.slice(digits, r * F.col("n") + 1, F.col("n")),
-    )
-    return grouped.select("puzzle_id", rows.alias("board"))
+    pos = F.col("r") * F.col("n") + F.col("c")
+    stretches = cells.select("puzzle_id", "n", "digit", F.floor(pos / _STRETCH).cast("int").alias("part"),
+                             (pos % _STRETCH).alias("at")).groupBy("puzzle_id", "part").agg(
+        F.max("n").alias("n"), *[F.max(F.when(F.col("at") == k, F.col("digit"))).alias(f"d{k}") for k in range(_STRETCH)])
+    digits = F.array(*[f"d{k}" for k in range(_STRETCH)]).alias("digits")
+    grouped = stretches.groupBy("puzzle_id").agg(
+        F.max("n").alias("n"), F.array_sort(F.collect_list(F.struct("part", digits))).alias("parts"))
+    return grouped.select("puzzle_id", unflatten(F.flatten("parts.digits"), F.col("n")).alias("board"))
 
 
 def with_units(puzzles: DataFrame) -> DataFrame:

@@ -193,3 +193,23 @@ def test_puzzle_catalogue(spark, sf0001):
     for r in rows:
         cells = [d for line in json.loads(r.board_text) for d in line]
         assert (r.n ** 2, r.blanks) == (len(cells), cells.count(0)) and 1 <= r.n_names <= r.n_requests
+
+
+def _boards(spark):
+    """Boards of three sizes, with some cells left blank."""
+    def board(side, shift):
+        n = side * side
+        return [[0 if (r * 7 + c * 3 + shift) % 5 == 0 else (r % side * side + r // side + c + shift) % n + 1
+                 for c in range(n)] for r in range(n)]
+
+    rows = [(i, side * side, board(side, i)) for i, side in enumerate((3, 4, 3, 6, 4, 3))]
+    return spark.createDataFrame(rows, "puzzle_id long, n int, board array<array<int>>")
+
+
+def test_boards_are_assembled_without_lists_of_cells(spark):
+    puzzles = _boards(spark)
+    boards = pz.assemble_boards(pz.board_cells(puzzles).repartition(5, "digit"))
+    assert {r.puzzle_id: r.board for r in boards.collect()} == {r.puzzle_id: r.board for r in puzzles.collect()}
+    plan = boards._jdf.queryExecution().executedPlan().toString().splitlines()
+    over_cells = [line.lstrip(" :+-") for line in plan if "Aggregate(" in line][-1]
+    assert over_cells.startswith("HashAggregate(")  # lists would need an ObjectHashAggregate, which sorts and spills
