@@ -8,6 +8,10 @@ of any size, and only results are unnested. Nothing here shuffles but
 
 from __future__ import annotations
 
+from math import isqrt
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,8 @@ from gridfleet.session import cut_lineage
 
 #: Digits of a board that are gathered as one row.
 _STRETCH = 32
+#: Boards whose choices are worked out together, times the third power of their side.
+_TOGETHER = 1 << 18
 
 
 def _bsz(n: Column) -> Column:
@@ -114,13 +120,44 @@ def _constraints(digit: Column) -> Column:
     return F.array(3 * n * d + r, 3 * n * d + n + c, 3 * n * d + 2 * n + box, 3 * n * n + c + n * r)
 
 
+def _cover(boards: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices of a (k, n*n) batch of boards: which board each belongs to, its id and its four constraints."""
+    side, cell = isqrt(n), np.arange(n * n)
+    r, c = np.divmod(cell, n)
+    units = np.stack([r, n + c, 2 * n + r // side * side + c // side], axis=1)
+    k, at = np.nonzero(boards)
+    digit = boards[k, at] - 1
+    taken = np.zeros((len(boards), 3 * n, n), dtype=bool)
+    for unit in units.T:
+        taken[k, unit[at], digit] = True
+    open_ = ~(taken[:, units[:, 0]] | taken[:, units[:, 1]] | taken[:, units[:, 2]])
+    open_ &= (boards == 0)[:, :, None]
+    open_[k, at, digit] = True
+    k, at, digit = np.nonzero(open_)
+    met = np.column_stack([(3 * n * digit)[:, None] + units[at], 3 * n * n + at])
+    return k, at + n * n * digit, met
+
+
+def _cover_batches(batches):
+    """mapInArrow step of ``exact_cover``: boards of one size are worked out together."""
+    for batch in batches:
+        sizes = batch["n"].to_numpy()
+        for n in map(int, np.unique(sizes)):
+            rows = np.flatnonzero(sizes == n)
+            cells = batch["b"].take(pa.array(rows)).flatten().to_numpy().reshape(-1, n * n)
+            step = max(1, _TOGETHER // n**3)  # keeps the arrays of large boards small
+            for start in range(0, len(rows), step):
+                k, choice, met = _cover(cells[start:start + step], n)
+                ids = batch["puzzle_id"].take(pa.array(np.repeat(rows[start + k], 4)))
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(np.repeat(choice, 4)), pa.array(met.ravel())],
+                    names=["puzzle_id", "choice_id", "constraint_id"])
+
+
 def exact_cover(puzzles: DataFrame) -> DataFrame:
     """The exact-cover relation of each board: clues and open candidates, four constraints each."""
-    choices = cell_digits(puzzles).select("puzzle_id", "n", "r", "c", F.explode("digits").alias("digit"))
-    n = F.col("n").cast("bigint")
-    choice = F.col("c") + n * F.col("r") + n * n * (F.col("digit") - 1)
-    return choices.select("puzzle_id", choice.alias("choice_id"),
-                          F.explode(_constraints(F.col("digit"))).alias("constraint_id"))
+    return puzzles.select("puzzle_id", "n", F.flatten("board").alias("b")).mapInArrow(
+        _cover_batches, "puzzle_id BIGINT, choice_id BIGINT, constraint_id BIGINT")
 
 
 def tightest_constraint(puzzles: DataFrame) -> DataFrame:

@@ -213,3 +213,19 @@ def test_boards_are_assembled_without_lists_of_cells(spark):
     plan = boards._jdf.queryExecution().executedPlan().toString().splitlines()
     over_cells = [line.lstrip(" :+-") for line in plan if "Aggregate(" in line][-1]
     assert over_cells.startswith("HashAggregate(")  # lists would need an ObjectHashAggregate, which sorts and spills
+
+
+def test_exact_cover_works_out_boards_together(spark):
+    puzzles = _boards(spark)
+    cover = pz.exact_cover(puzzles)
+    want = set()
+    clues = pz.board_cells(puzzles).where("digit > 0").select("puzzle_id", "r", "c", "digit")
+    sizes = {r.puzzle_id: r.n for r in puzzles.collect()}
+    for i, r, c, digit in clues.union(pz.cell_candidates(puzzles)).collect():
+        n, d = sizes[i], digit - 1
+        side = int(n ** 0.5)
+        for met in (3 * n * d + r, 3 * n * d + n + c, 3 * n * d + 2 * n + r // side * side + c // side, 3 * n * n + c + n * r):
+            want.add((i, c + n * r + n * n * d, met))
+    got = [tuple(row) for row in cover.collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert "Generate" not in cover._jdf.queryExecution().executedPlan().toString()  # no step for each single cell
