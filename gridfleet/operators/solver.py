@@ -105,33 +105,37 @@ def _children(b: np.ndarray, cand: np.ndarray, n: int) -> list[np.ndarray]:
     return out
 
 
-def search(board: np.ndarray, cand: np.ndarray, n: int, budget: int,
-           wanted: int = 1) -> list[tuple[np.ndarray, bool]]:
-    """Depth-first search below one propagated board, smallest branch first, for at most ``budget`` expansions.
+def search(boards: np.ndarray, cand: np.ndarray, n: int, budget: int,
+           wanted: int = 1) -> list[list[tuple[np.ndarray, bool]]]:
+    """Depth-first search below each propagated board, smallest branch first, for at most ``budget`` expansions each.
 
-    Returns (completion, True) for the ``wanted`` smallest completions below the
-    board. If fewer are found, all are returned; when the budget ran out, the
+    Gives for each board (completion, True) for the ``wanted`` smallest completions
+    below it. If fewer are found, all are returned; when the budget ran out, the
     boards not yet expanded (all larger than everything explored) follow as
-    (board, False).
+    (board, False). The searches advance side by side, so that each step
+    propagates one board of every search together.
     """
-    stack = list(reversed(_children(board, cand, n)))
-    spent, found = 0, []
-    while stack and spent < budget:
-        b, alive, c = propagate(stack.pop()[None, :], n)
-        spent += 1
-        if not alive[0]:
-            continue
-        if not (b[0] == 0).any():
-            found.append((b[0], True))
-            if len(found) == wanted:
-                return found
-        else:
-            stack.extend(reversed(_children(b[0], c[0], n)))
-    return found + [(x, False) for x in stack]
+    stacks = [list(reversed(_children(b, c, n))) for b, c in zip(boards, cand)]
+    found: list[list[tuple[np.ndarray, bool]]] = [[] for _ in stacks]
+    going = [i for i, stack in enumerate(stacks) if stack]
+    while going and budget > 0:
+        budget -= 1
+        b, alive, c = propagate(np.stack([stacks[i].pop() for i in going]), n)
+        still_open = (b == 0).any(axis=1)
+        for k in np.flatnonzero(alive):
+            i = going[k]
+            if still_open[k]:
+                stacks[i].extend(reversed(_children(b[k], c[k], n)))
+            else:
+                found[i].append((b[k], True))
+                if len(found[i]) == wanted:
+                    stacks[i] = []
+        going = [i for i in going if stacks[i]]
+    return [done + [(x, False) for x in stack] for done, stack in zip(found, stacks)]
 
 
 def expand_with(budget: int, wanted: int = 1):
-    """mapInPandas step: propagate a batch of boards together, then search each open one a bounded amount."""
+    """mapInPandas step: propagate a batch of boards together, then search the open ones a bounded amount."""
     def expand(batches):
         for pdf in batches:
             out = []
@@ -142,10 +146,11 @@ def expand_with(budget: int, wanted: int = 1):
                 step = max(1, _TOGETHER // n**4)  # keeps the arrays of large boards small
                 for start in range(0, len(boards), step):
                     b, alive, cand = propagate(boards[start:start + step], n)
-                    for i in np.nonzero(alive)[0]:
-                        open_board = (b[i] == 0).any()
-                        for node, complete in search(b[i], cand[i], n, budget, wanted) if open_board else [(b[i], True)]:
-                            out.append((ids[start + i], n, node.astype(np.int32), complete))
+                    blank = (b == 0).any(axis=1)
+                    out += [(ids[start + i], n, b[i].astype(np.int32), True) for i in np.flatnonzero(alive & ~blank)]
+                    below = np.flatnonzero(alive & blank)
+                    for i, nodes in zip(below, search(b[below], cand[below], n, budget, wanted)):
+                        out += [(ids[start + i], n, node.astype(np.int32), complete) for node, complete in nodes]
             yield pd.DataFrame(out, columns=["puzzle_id", "n", "b", "complete"])
     return expand
 
@@ -163,13 +168,13 @@ def solve_boards(
     """(puzzle_id, strategy, n, board) -> (puzzle_id, strategy, status, solution)."""
     column_major = F.col("strategy") == "CP"
     prepared = cut_lineage(
-        conflict(puzzles).select(
-            "puzzle_id", "strategy", "n", "board", "conflict",
+        puzzles.select(
+            "puzzle_id", "strategy", "n", "board",
             F.flatten(F.when(column_major, _transpose(F.col("board"))).otherwise(F.col("board"))).alias("b"),
         )
     )
     # Popular boards are sent again and again; each is searched once per cell order.
-    distinct = cut_lineage(prepared.where(~F.col("conflict")).groupBy("n", "b").agg(F.min("puzzle_id").alias("puzzle_id")))
+    distinct = cut_lineage(prepared.groupBy("n", "b").agg(F.min("puzzle_id").alias("puzzle_id")))
     frontier = distinct.select("puzzle_id", "n", "b", F.lit(False).alias("complete"), F.lit(True).alias("active"))
     by_puzzle = Window.partitionBy("puzzle_id")
     ranked_w = by_puzzle.orderBy("b")
@@ -198,18 +203,12 @@ def solve_boards(
     answers = distinct.drop("n").join(solved.withColumnRenamed("b", "answer"), "puzzle_id").drop("puzzle_id")
     grid = unflatten(F.col("answer"), F.col("n"))
     solution = F.when(column_major, _transpose(grid)).otherwise(grid)
-    result = prepared.join(answers, "b", "left")
-    status = (
-        F.when(F.col("conflict"), "conflict")
-        .when(F.col("answer").isNotNull(), "solved")
-        .otherwise("unsolvable")
-    )
-    sol = (
-        F.when(F.col("conflict"), F.col("board"))
-        .when(F.col("answer").isNotNull(), solution)
-        .otherwise(F.col("board"))
-    )
-    return result.select("puzzle_id", "strategy", status.alias("status"), sol.alias("solution"))
+    # Boards whose clues repeat have no completion, so only boards without one are looked through for repeats.
+    result = conflict(prepared.join(answers, "b", "left"))
+    answered = F.col("answer").isNotNull()
+    status = F.when(answered, "solved").when(F.col("conflict"), "conflict").otherwise("unsolvable")
+    return result.select("puzzle_id", "strategy", status.alias("status"),
+                         F.when(answered, solution).otherwise(F.col("board")).alias("solution"))
 
 
 def count_completions(puzzles: DataFrame, enough: int = 2, active: int = 8, search_budget: int = 256) -> DataFrame:

@@ -77,10 +77,10 @@ def solve_requests(spark: SparkSession, root: str, out: str | None = None) -> Da
         F.when(F.col("ok"), F.col("status")).otherwise("rejected").alias("status"),
         F.when(F.col("ok"), board_json(F.col("solution"))).alias("answer_json"),
     )
-    answers.write.mode("errorifexists").parquet(f"{base}/answers")
+    answers = write_result(answers, "solve_requests", path=f"{base}/answers")
     answers.select("answer_json").where(F.col("answer_json").isNotNull()).write.mode("errorifexists").text(
         f"{base}/answers_json")
-    return spark.read.parquet(f"{base}/answers")
+    return answers
 
 
 def puzzle_catalogue(spark: SparkSession, root: str) -> DataFrame:

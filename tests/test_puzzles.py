@@ -6,6 +6,7 @@ import itertools
 import json
 import random
 
+import pandas as pd
 import pytest
 
 from gridfleet.operators import puzzles as pz
@@ -229,3 +230,14 @@ def test_exact_cover_works_out_boards_together(spark):
     got = [tuple(row) for row in cover.collect()]
     assert len(got) == len(want) and set(got) == want
     assert "Generate" not in cover._jdf.queryExecution().executedPlan().toString()  # no step for each single cell
+
+
+def test_searches_advance_together(monkeypatch):
+    calls = []
+    propagate = sv.propagate
+    monkeypatch.setattr(sv, "propagate", lambda boards, n: calls.append(len(boards)) or propagate(boards, n))
+    board = [d for row in _grid(AMBIGUOUS) for d in row]
+    rows = pd.DataFrame({"puzzle_id": range(20), "n": 9, "b": [board] * 20})
+    (found,) = sv.expand_with(256)([rows])
+    assert found["complete"].all() and {"".join(map(str, b)) for b in found["b"]} == {FULL}
+    assert len(found) == 20 and set(calls) == {20}
