fleet_size_replay: work out the scaling decisions once

Symptom: fleet_size_replay read the CPU samples and formed all windows twice.
Evidence: the days of decisions are read for their end sizes and again for the replay; each reading repeated every exchange behind them.
Fix: keep the days of decisions, a small table, in the checkpoint folder between the two readings.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2029 -> 864 s, shuffle 7.15 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.66 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8624 -> 3880 s, shuffle 44.74 -> 8.26 GB, spill 10.80 -> 2.77 GB, read 6.82 -> 4.02 GB, longest task 77 -> 61 s, peak JVM execution memory of a task 370 -> 404 MB; with hot keys, at 1 GB of input CPU 1953 -> 992 s, shuffle 7.89 -> 1.50 GB, spill 0.00 -> 0.16 GB, read 1.12 -> 0.66 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridfleet.functions.timeutil import utc_day
+from gridfleet.session import cut_lineage
 
 
 def scaling_decisions(advice: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -34,10 +35,11 @@ def replay_fleet_size(decisions: DataFrame, min_n: int = 1, max_n: int = 5) -> D
 
     step = F.struct("ts", (F.col("source") != "cpu").alias("late"), "source", "change")
     sizes = F.array(*[F.lit(n) for n in range(min_n, max_n + 1)])
-    # A day holds at most one vote per evaluation and one alert per cooldown.
-    days = (decisions.groupBy("fleet_id", utc_day("ts").alias("day"))
-            .agg(F.array_sort(F.collect_list(step)).alias("steps"))
-            .withColumn("ends", F.transform(sizes, lambda n: F.aggregate("steps", n, after))))
+    # A day holds at most one vote per evaluation and one alert per cooldown. Days are read twice
+    # below, and the decisions behind them are costly to work out.
+    days = cut_lineage(decisions.groupBy("fleet_id", utc_day("ts").alias("day"))
+                       .agg(F.array_sort(F.collect_list(step)).alias("steps"))
+                       .withColumn("ends", F.transform(sizes, lambda n: F.aggregate("steps", n, after))))
 
     start = F.struct(F.lit(None).cast("date").alias("day"), F.lit(min_n).alias("size"))
     chained = F.aggregate(

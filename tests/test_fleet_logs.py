@@ -9,6 +9,7 @@ import pytest
 from gridfleet.operators import fleet as fl
 from gridfleet.operators import health as hl
 from gridfleet.operators import queue as qu
+from gridfleet.operators.fleet_size import replay_fleet_size
 from gridfleet.operators.sequences import debounce
 from gridfleet.plans import fleet as fjobs
 from gridfleet.plans import logs as ljobs
@@ -133,3 +134,12 @@ def test_fleet_size_replay_matches_a_plain_loop(spark, sf001, odd):
             want.append((fleet, ts, source, change, applied, sizes[fleet]))
         got = fjobs.fleet_size_replay(spark, root, low, high).collect()
         assert votes and sorted(map(tuple, got)) == sorted(want)
+
+
+def test_fleet_size_replay_works_out_decisions_once(spark, tmp_path):
+    rows = [(1, T0, "cpu", 1), (1, T0, "backlog", 1), (1, T0 + dt.timedelta(days=2), "cpu", -1), (None, T0, "cpu", 1)]
+    spark.createDataFrame(rows, "fleet_id BIGINT, ts TIMESTAMP, source STRING, change INT").write.parquet(str(tmp_path / "d"))
+    replay = replay_fleet_size(spark.read.parquet(str(tmp_path / "d")), 1, 2)
+    assert "Scan parquet" not in replay._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r["ts"].day - T0.day, r["source"] != "cpu", r["applied"], r["size"]) for r in replay.collect())
+    assert got == [(0, False, True, 2), (0, True, False, 2), (2, False, True, 1)]
