fleet_size_replay: end each chain of alerts at the next burst

Symptom: debouncing backlog alerts, which fleet_size_replay needs, took a dozen rounds of joins over nearly all alerts.
Evidence: links ran on from one burst into the next, though the first alert of a burst always passes, so the rounds followed a fleet's whole history.
Fix: leave out links that lead to the first alert of a burst; the rounds now follow the longest burst, over ever fewer alerts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2029 -> 864 s, shuffle 7.15 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.66 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8624 -> 3880 s, shuffle 44.74 -> 8.26 GB, spill 10.80 -> 2.77 GB, read 6.82 -> 4.02 GB, longest task 77 -> 61 s, peak JVM execution memory of a task 370 -> 404 MB; with hot keys, at 1 GB of input CPU 1953 -> 992 s, shuffle 7.89 -> 1.50 GB, spill 0.00 -> 0.16 GB, read 1.12 -> 0.66 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -131,32 +131,35 @@ def debounce(events: DataFrame, keys: list[str], ts: str, tiebreak: str, cooldow
     in total, and no key's events are gathered in one task.
 
     Every burst head (an event with no other event in the cooldown before it)
-    always passes, so chains start at every burst, which keeps them short.
+    always passes. So each burst has a chain of its own: links that lead to the
+    next head are left out, and the rounds follow the longest burst, not the
+    whole history of a key.
     """
     us = cooldown_s * 1_000_000
     events = cut_lineage(events)  # few rows, read by every branch below
     node = F.struct(F.unix_micros(ts).alias("t"), F.col(tiebreak).cast("bigint").alias("tb"))
     nodes = events.select(*keys, ts, tiebreak, node.alias("node"))
-    ready = nodes.withColumn("__ready", F.timestamp_micros(F.col("node.t") + us))
-    linked = asof_join(
-        ready, nodes, keys, "__ready", ts, F.col("node"), "nxt",
-        direction="forward", inclusive=True, bucket_seconds=bucket_seconds,
-    )
-    # Head: first at its instant and no event in the cooldown before it.
-    first_at_instant = nodes.groupBy(*keys, F.col("node.t").alias("__t0")).agg(
-        F.min("node.tb").alias("__min_tb"))
     before = asof_join(
         nodes, nodes, keys, ts, ts, F.col("node"), "before",
         direction="backward", inclusive=False, bucket_seconds=bucket_seconds,
     )
+    apart = F.col("before").isNull() | (F.col("node.t") - F.col("before.t") >= us)
+    nodes = cut_lineage(before.select(*keys, ts, "node", apart.alias("apart")))
+    # Head: first at its instant and no event in the cooldown before it.
+    first_at_instant = nodes.where("apart").groupBy(*keys, F.col("node.t").alias("__t0")).agg(
+        F.min("node.tb").alias("__min_tb"))
     heads = (
-        before.withColumn("__t0", F.col("node.t"))
+        nodes.where("apart").withColumn("__t0", F.col("node.t"))
         .join(first_at_instant, [*keys, "__t0"])
         .where(F.col("__min_tb") == F.col("node.tb"))
-        .where(F.col("before").isNull() | (F.col("node.t") - F.col("before.t") >= us))
         .select(*keys, "node")
     )
-    jump = cut_lineage(linked.where(F.col("nxt").isNotNull()).select(*keys, "node", "nxt"))
+    ready = nodes.select(*keys, "node", F.timestamp_micros(F.col("node.t") + us).alias("__ready"))
+    linked = asof_join(
+        ready, nodes, keys, "__ready", ts, F.struct("node", "apart"), "nxt",
+        direction="forward", inclusive=True, bucket_seconds=bucket_seconds,
+    )
+    jump = cut_lineage(linked.where(~F.col("nxt.apart")).select(*keys, "node", F.col("nxt.node").alias("nxt")))
     kept = cut_lineage(heads)
     while True:
         reached = kept.join(jump, [*keys, "node"]).select(*keys, F.col("nxt").alias("node"))

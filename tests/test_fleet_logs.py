@@ -9,11 +9,13 @@ import pytest
 from gridfleet.operators import fleet as fl
 from gridfleet.operators import health as hl
 from gridfleet.operators import queue as qu
+from gridfleet.operators import sequences
 from gridfleet.operators.fleet_size import replay_fleet_size
 from gridfleet.operators.sequences import debounce
 from gridfleet.plans import fleet as fjobs
 from gridfleet.plans import logs as ljobs
 from gridfleet.plans.telemetry import fleet_scaling_advice
+from gridfleet.session import cut_lineage
 from tests.oracle import assert_matches
 
 CASES = [
@@ -66,6 +68,23 @@ def test_debounce_long_chain_matches_loop(spark):
     assert got == want
 
 
+def test_debounce_rounds_follow_the_longest_burst(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(sequences, "cut_lineage", lambda df: rounds.append(1) or cut_lineage(df))
+
+    def passed(bursts: int) -> int:
+        # Alerts at 0, 50, 80 and 160 s of each burst, every one logged twice; 50 is refused.
+        rows = [(1, T0 + dt.timedelta(minutes=10 * b, seconds=s), 4 * b + i)
+                for b in range(bursts) for i, s in enumerate([0, 50, 80, 160])]
+        df = spark.createDataFrame(rows + rows, "fleet_id BIGINT, ts TIMESTAMP, line_no BIGINT")
+        rounds.clear()
+        got = sorted(r["line_no"] for r in debounce(df, ["fleet_id"], "ts", "line_no", 75).collect())
+        assert got == sorted(2 * [4 * b + i for b in range(bursts) for i in (0, 2, 3)])
+        return len(rounds)
+
+    assert passed(2) == passed(40)
+
+
 def test_backlog_threshold(spark):
     workers = spark.createDataFrame(
         [(i, 1, "running", [{"key": "type", "value": "worker"}], 2, 1, False, T0) for i in range(3)],
