fleet_size_replay: copy CPU peaks into their windows after the exchange

Symptom: the scaling votes behind fleet_size_replay shuffled every CPU peak three times over.
Evidence: windows of six minutes start every two minutes, and Spark copied each peak into all of its windows before it sent them.
Fix: send each peak to the task of its instance and day, and copy it into its windows there. Days keep one long-lived instance from filling a single task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2029 -> 864 s, shuffle 7.15 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.66 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8624 -> 3880 s, shuffle 44.74 -> 8.26 GB, spill 10.80 -> 2.77 GB, read 6.82 -> 4.02 GB, longest task 77 -> 61 s, peak JVM execution memory of a task 370 -> 404 MB; with hot keys, at 1 GB of input CPU 1953 -> 992 s, shuffle 7.89 -> 1.50 GB, spill 0.00 -> 0.16 GB, read 1.12 -> 0.66 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -52,12 +52,19 @@ def _windowed(
 ) -> DataFrame:
     # A sliding window over period starts: a peak at p falls in the windows
     # [t - lookback, t) with t a multiple of step; the whole period must end by t.
-    win = F.window("period_start", f"{lookback} seconds", f"{step} seconds")
+    # Each peak is thus in several. It is sent to the task of its instance and day first, and copied
+    # there: by explode, as F.window with overlaps makes Spark send all the copies once more.
+    start, before = F.col("period_start"), F.make_interval(secs=F.lit(lookback))
+    days = F.explode(F.sequence(utc_day(start), utc_day(start + before)))
+    times = F.explode(F.sequence(utc_floor(start, step) + before, start, F.make_interval(secs=F.lit(-step))))
     out = (
-        peaks.groupBy(*INSTANCE, win.alias("w"))
+        peaks.select(*INSTANCE, "period_start", "peak", days.alias("day")).repartition(*INSTANCE, "day")
+        .select(*INSTANCE, "period_start", "peak", "day", times.alias("eval_ts"))
+        .where((F.col("eval_ts") > start) & (F.col("day") == utc_day("eval_ts")))
+        .groupBy(*INSTANCE, "day", "eval_ts")
         .agg(F.count("peak").alias("n_peaks"), value.alias(name))
         .where(F.col("n_peaks") >= min_peaks)
-        .select(*INSTANCE, F.col("w.end").alias("eval_ts"), F.col("n_peaks").cast("int"), name)
+        .select(*INSTANCE, "eval_ts", F.col("n_peaks").cast("int"), name)
     )
     if step % period:
         raise ValueError("step must be a multiple of period, so periods never straddle t")

@@ -51,6 +51,18 @@ def test_lower_median_and_mean(spark):
     assert avg[six] == 54.0
 
 
+def test_peaks_are_sent_once_and_windows_span_midnight(spark):
+    base = dt.datetime(2026, 3, 2, 23, 50, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, base + dt.timedelta(minutes=i), float(i)) for i in range(20)] + [(None, 1, base, 1.0)]
+    util = tm.window_utilisation(tm.period_peaks(_samples(spark, rows)))
+    got = {int((r["eval_ts"].replace(tzinfo=dt.timezone.utc) - base).total_seconds()) // 60: (r["n_peaks"], r["utilisation"])
+           for r in util.collect()}
+    assert got == {t: (6, t - 4.0) for t in range(6, 21, 2)}
+    # Only after the last exchange is each peak copied into the windows it counts in.
+    above = util._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+    assert "Exchange" not in above
+
+
 def test_four_peaks_are_too_few(spark):
     base = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
     rows = [(1, 1, base + dt.timedelta(minutes=i + 2), 50.0) for i in range(4)]
